@@ -7,16 +7,45 @@ common horizon of the stored feeds, i.e. the last day all of them cover.
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from .plans import ingest, ledger, triage
+from . import schemas
+from .plans import adhoc, branches, forecast, hours, ingest, ledger, orders, rejection, replenishment, sales, stock, triage
 from .sources.inputs import Inputs
+from .sources.tables import TableStore
+
+# Link template of the service desk; ``{}`` takes the ticket id.
+DEFAULT_TICKET_LINK = "https://servicedesk.example/incident?id={}"
 
 
 def _horizon(inp: Inputs):
     return ledger.common_horizon(inp.orders, inp.deliveries, inp.expense)
 
 
+def store_root(spark: SparkSession) -> str:
+    """Where runs keep their stored tables: ``outletflow.store.dir``, else the session's warehouse."""
+    root = spark.conf.get("outletflow.store.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
+    return root.rstrip("/")
+
+
+def new_store(spark: SparkSession, job: str) -> TableStore:
+    """A fresh, empty table store for one run of ``job``."""
+    return TableStore(spark, f"{store_root(spark)}/outletflow/{job}-{uuid.uuid4().hex[:12]}")
+
+
+def _store_with_feeds(spark: SparkSession, inp: Inputs, job: str) -> TableStore:
+    """A fresh store holding the ingested orders, deliveries and expense tables."""
+    store = new_store(spark, job)
+    store.write("orders", inp.orders)
+    store.write("deliveries", inp.deliveries)
+    store.write("expense", inp.expense)
+    return store
+
+
 # -- ingest ------------------------------------------------------------------
 def run_ingest_order_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Inputs(spark, tables_dir).orders
@@ -97,3 +126,264 @@ def run_latest_delivery_per_outlet(spark: SparkSession, tables_dir: str) -> Data
 def run_outlet_sales_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
     inp = Inputs(spark, tables_dir)
     return triage.outlet_sales_buckets(inp.expense, as_of=_horizon(inp))
+
+
+# -- ledger analytics ------------------------------------------------------------
+def _default_ledger(inp: Inputs):
+    end = _horizon(inp)
+    return ledger.stock_ledger(inp.orders, inp.deliveries, inp.expense, end=end), end
+
+
+def run_stockout_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    book, _ = _default_ledger(Inputs(spark, tables_dir))
+    return stock.stockout_days(book)
+
+
+def run_days_of_cover(spark: SparkSession, tables_dir: str) -> DataFrame:
+    book, end = _default_ledger(Inputs(spark, tables_dir))
+    return stock.days_of_cover(book, end)
+
+
+def run_monthly_outlet_movements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    inp = Inputs(spark, tables_dir)
+    book, _ = _default_ledger(inp)
+    return stock.monthly_outlet_movements(book, inp.orders)
+
+
+def run_reported_vs_computed_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
+    book, _ = _default_ledger(Inputs(spark, tables_dir))
+    return stock.reported_vs_computed_stock(book)
+
+
+# -- sales analytics -------------------------------------------------------------
+def run_daily_outlet_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales.daily_outlet_sales(Inputs(spark, tables_dir).table("retail_operations"))
+
+
+def run_employee_sales_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales.employee_sales_ranking(Inputs(spark, tables_dir).table("retail_operations"))
+
+
+def run_sales_yoy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales.sales_yoy(Inputs(spark, tables_dir).expense)
+
+
+def run_top_outlets_by_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales.top_outlets_by_sales(Inputs(spark, tables_dir).expense)
+
+
+def run_approx_distinct_employees(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales.approx_distinct_employees(Inputs(spark, tables_dir).table("retail_operations"))
+
+
+def run_approx_daily_sales_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales.approx_daily_sales_quantiles(Inputs(spark, tables_dir).table("retail_operations"))
+
+
+def run_approx_top_outlets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales.heavy_outlets(Inputs(spark, tables_dir).table("retail_operations"))
+
+
+def run_daily_sales_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    inp = Inputs(spark, tables_dir)
+    origin = inp.expense.agg(F.max("dt")).first()[0]
+    return forecast.daily_sales_forecast(inp.expense, origin)
+
+
+def run_reload_sales_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reload the last 14 days of an expense table that was loaded up to 45 days before the last sale."""
+    ops = Inputs(spark, tables_dir).table("retail_operations")
+    last = ops.agg(F.max("date_report")).first()[0]
+    stored = ingest.expense_batch(ops.where(F.col("date_report") < F.lit(last - dt.timedelta(days=45))), since=ingest.DEFAULT_SALES_START)
+    return ingest.load_sales(stored, ops)
+
+
+# -- orders and deliveries ---------------------------------------------------------
+def run_order_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return orders.order_reason_counts(Inputs(spark, tables_dir).table("order_tickets"))
+
+
+def run_ticket_export_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return orders.ticket_export_history(Inputs(spark, tables_dir).table("order_tickets"))
+
+
+def run_ticket_status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return orders.ticket_status_transitions(Inputs(spark, tables_dir).table("order_tickets"))
+
+
+def run_quarantine_bad_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _, bad = orders.split_tickets(Inputs(spark, tables_dir).table("order_tickets"))
+    return bad
+
+
+def run_reorder_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return orders.reorder_intervals(Inputs(spark, tables_dir).orders)
+
+
+def run_urgent_fulfilment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    inp = Inputs(spark, tables_dir)
+    return orders.urgent_fulfilment(inp.table("order_tickets"), inp.urgent_batch)
+
+
+def run_ticket_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return orders.ticket_links(Inputs(spark, tables_dir).orders, DEFAULT_TICKET_LINK)
+
+
+def run_delivery_fulfilment_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return orders.delivery_fulfilment_rate(Inputs(spark, tables_dir).deliveries)
+
+
+def run_division_monthly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    inp = Inputs(spark, tables_dir)
+    return orders.division_monthly_summary(inp.orders, inp.deliveries, inp.expense)
+
+
+def run_supply_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    inp = Inputs(spark, tables_dir)
+    return orders.supply_kpis(inp.orders, inp.deliveries, inp.expense, as_of=_horizon(inp))
+
+
+def run_outlet_key_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    inp = Inputs(spark, tables_dir)
+    return orders.outlet_key_map(
+        inp.table("order_tickets"), inp.table("auto_deliveries"), inp.table("retail_operations"),
+        inp.table("branch_plan"), inp.table("branch_registry"), inp.table("hours_raw"),
+    )
+
+
+def run_order_rejection_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    inp = Inputs(spark, tables_dir)
+    return rejection.order_rejection_model(inp.orders, inp.deliveries, inp.expense)
+
+
+# -- branches ----------------------------------------------------------------------
+def _branch_inputs(spark, tables_dir):
+    inp = Inputs(spark, tables_dir)
+    return inp, inp.table("branch_plan"), inp.table("branch_registry")
+
+
+def run_branch_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    inp, plan, reg = _branch_inputs(spark, tables_dir)
+    return branches.branch_reconciliation(plan, reg, inp.table("divisions"))
+
+
+def run_registry_plan_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _, plan, reg = _branch_inputs(spark, tables_dir)
+    return branches.registry_plan_diff(plan, reg)
+
+
+def run_duplicate_outlet_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _, plan, reg = _branch_inputs(spark, tables_dir)
+    return branches.duplicate_outlet_codes(plan, reg)
+
+
+def run_nearest_outlet_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _, _, reg = _branch_inputs(spark, tables_dir)
+    return branches.nearest_outlet_links(reg)
+
+
+def run_branch_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _, _, reg = _branch_inputs(spark, tables_dir)
+    return branches.branch_clusters(reg, checkpoint_dir=f"{store_root(spark)}/outletflow/checkpoints")
+
+
+def run_division_branch_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    inp, plan, reg = _branch_inputs(spark, tables_dir)
+    return branches.division_branch_summary(plan, reg, inp.table("divisions"))
+
+
+def run_orphan_outlet_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    inp, _, reg = _branch_inputs(spark, tables_dir)
+    return branches.orphan_outlet_keys(inp.orders, inp.deliveries, inp.expense, reg)
+
+
+def run_outlet_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    inp, plan, reg = _branch_inputs(spark, tables_dir)
+    closing = ledger.closing_balance_snapshot(inp.orders, inp.deliveries, inp.expense)
+    return branches.outlet_profile(inp.orders, inp.deliveries, inp.expense, plan, reg, closing)
+
+
+def run_address_check_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _, plan, reg = _branch_inputs(spark, tables_dir)
+    return branches.address_check_cases(plan, reg)
+
+
+# -- opening hours -------------------------------------------------------------------
+def run_regional_hours_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return hours.regional_hours_report(Inputs(spark, tables_dir).table("hours_schedule"))
+
+
+def run_hours_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
+    inp = Inputs(spark, tables_dir)
+    return hours.hours_enriched(inp.table("hours_raw"), inp.table("branch_registry"))
+
+
+def run_hours_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return hours.hours_coverage(Inputs(spark, tables_dir).table("hours_schedule"))
+
+
+def run_hours_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    inp = Inputs(spark, tables_dir)
+    return hours.hours_conflicts(inp.table("hours_schedule"), inp.table("hours_raw"))
+
+
+def run_hours_report_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return hours.hours_report_period(Inputs(spark, tables_dir).table("hours_schedule"))
+
+
+# -- ad-hoc table work ----------------------------------------------------------------
+def run_preview_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    inp = Inputs(spark, tables_dir)
+    store = _store_with_feeds(spark, inp, "preview")
+    store.write("balances", inp.balances)
+    adhoc.register_views(store)
+    return adhoc.preview_query(spark, "SELECT * FROM orders ORDER BY dttm DESC NULLS LAST, id")
+
+
+def run_templated_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    inp = Inputs(spark, tables_dir)
+    inp.expense.createOrReplaceTempView("expense")
+    since = inp.expense.agg(F.max("dt")).first()[0] - dt.timedelta(days=ingest.SALES_RELOAD_DAYS)
+    text = "SELECT vsp, dt, sum(expense_cnt) AS sales FROM expense WHERE dt >= {since} GROUP BY vsp, dt"
+    return adhoc.templated_query(spark, text, {"since": since})
+
+
+def run_create_table_as(spark: SparkSession, tables_dir: str) -> DataFrame:
+    inp = Inputs(spark, tables_dir)
+    store = new_store(spark, "create")
+    urgent_open = inp.orders.where((F.col("order_type") == 0) & F.col("status").isNotNull())
+    return adhoc.create_table(store, "urgent_orders", urgent_open)
+
+
+def run_insert_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    inp = Inputs(spark, tables_dir)
+    store = new_store(spark, "insert")
+    store.write("balances", inp.balances)
+    rows = inp.balances.where(F.col("dt") == F.lit(ledger.DEFAULT_SNAPSHOT_DATE))
+    return adhoc.insert_rows(store, "balances", rows)
+
+
+def run_update_where(spark: SparkSession, tables_dir: str) -> DataFrame:
+    inp = Inputs(spark, tables_dir)
+    store = new_store(spark, "update")
+    store.write("orders", inp.orders)
+    return adhoc.update_where(store, "orders", "status = 'Назначено'", {"status": "'В работе'"})
+
+
+def run_delete_where(spark: SparkSession, tables_dir: str) -> DataFrame:
+    inp = Inputs(spark, tables_dir)
+    store = new_store(spark, "delete")
+    store.write("orders", inp.orders)
+    return adhoc.delete_where(store, "orders", "status = 'Закрыто'")
+
+
+def run_list_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    inp = Inputs(spark, tables_dir)
+    store = _store_with_feeds(spark, inp, "catalog")
+    store.write("balances", ledger.closing_balance_snapshot(inp.orders, inp.deliveries, inp.expense))
+    return adhoc.list_catalog(store, ["orders", "deliveries", "expense", "balances"])
+
+
+def run_replenishment_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    store = new_store(spark, "replenishment")
+    return replenishment.replenishment_run(Inputs(spark, tables_dir), store, report_path=f"{store.root}/reports/triage")
