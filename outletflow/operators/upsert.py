@@ -15,11 +15,14 @@ from pyspark.sql import functions as F
 def upsert_by_key(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Replace whole rows of ``target`` whose key occurs in ``batch``; add new keys.
 
+    Keys compare NULL-safely, so a NULL key part is a key value like any other.
     ``batch`` must hold one row per key.  Rerunning with the same batch leaves
     the result unchanged.
     """
     keys = list(keys)
-    kept = target.join(batch.select(*keys), on=keys, how="left_anti")
+    incoming = batch.select(*[F.col(k).alias(f"_key_{k}") for k in keys])
+    cond = [target[k].eqNullSafe(incoming[f"_key_{k}"]) for k in keys]
+    kept = target.join(incoming, on=cond, how="left_anti")
     return kept.unionByName(batch.select(*target.columns))
 
 

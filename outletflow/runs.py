@@ -387,3 +387,41 @@ def run_list_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_replenishment_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = new_store(spark, "replenishment")
     return replenishment.replenishment_run(Inputs(spark, tables_dir), store, report_path=f"{store.root}/reports/triage")
+
+
+# -- streaming ---------------------------------------------------------------------------
+def _stream_store(spark: SparkSession, job: str):
+    from .streaming import jobs as streams
+
+    store = new_store(spark, job)
+    return streams, store, f"{store.root}/_checkpoints"
+
+
+def run_stream_ticket_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    streams, store, ckpt = _stream_store(spark, "stream-tickets")
+    return streams.maintain_orders(spark, tables_dir, store, ckpt)
+
+
+def run_stream_delivery_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    streams, store, ckpt = _stream_store(spark, "stream-deliveries")
+    return streams.maintain_deliveries(spark, tables_dir, store, ckpt)
+
+
+def run_stream_expense_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    streams, store, ckpt = _stream_store(spark, "stream-expense")
+    return streams.maintain_expense(spark, tables_dir, store, ckpt)
+
+
+def run_stream_daily_outlet_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    streams, store, ckpt = _stream_store(spark, "stream-daily-sales")
+    return streams.maintain_daily_outlet_sales(spark, tables_dir, store, ckpt)
+
+
+def run_stream_repeat_order_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    streams, store, ckpt = _stream_store(spark, "stream-alerts")
+    return streams.maintain_repeat_order_alerts(spark, tables_dir, store, ckpt)
+
+
+def run_stream_supply_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    streams, store, ckpt = _stream_store(spark, "stream-kpis")
+    return streams.maintain_supply_kpis(spark, tables_dir, store, ckpt)

@@ -10,6 +10,8 @@ Old versions are kept (one writer per table is assumed).
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -22,6 +24,9 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Streams of one driver update tables from several callback threads;
+        # a read-modify-write of a table holds this lock.
+        self.lock = threading.RLock()
         jvm = spark._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         conf = spark._jsparkSession.sessionState().newHadoopConf()
@@ -86,16 +91,3 @@ class TableStore:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         return path
-
-    def write_if_changed(self, name: str, df: DataFrame) -> str | None:
-        """Write a new version only when the content differs from the current one."""
-        if self.exists(name):
-            cur = self.read(name)
-            if cur.schema == schemas.conform(df, cur.schema).schema and _same_rows(cur, schemas.conform(df, cur.schema)):
-                return None
-        return self.write(name, df)
-
-
-def _same_rows(a: DataFrame, b: DataFrame) -> bool:
-    """Multiset equality of two DataFrames, computed on the cluster."""
-    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
