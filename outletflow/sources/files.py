@@ -68,6 +68,8 @@ def write_ticket_export(df: DataFrame, path: str) -> str:
         .option("quote", '"')
         .option("escape", '"')
         .option("quoteAll", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
     return path
