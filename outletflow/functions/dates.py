@@ -29,32 +29,32 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _group(c: Column, pattern: str, i: int) -> Column:
-    return F.nullif(F.regexp_extract(c, pattern, i), F.lit("")).cast("int")
-
-
 def _from_parts(c: Column, pattern: str, order: tuple[int, int, int]) -> Column:
-    y, m, d = (_group(c, pattern, i) for i in order)
-    hh = F.coalesce(_group(c, pattern, 4), F.lit(0))
-    mi = F.coalesce(_group(c, pattern, 5), F.lit(0))
-    ss = F.coalesce(_group(c, pattern, 6), F.lit(0))
-    ts = F.try_make_timestamp_ntz(y, m, d, hh, mi, ss)
-    return F.when(c.rlike(pattern), ts)
+    """Validate with one regex, split the digits apart with one more, build the timestamp.
+
+    ``try_make_timestamp_ntz`` turns impossible dates (31.02) into NULL.
+    """
+    parts = F.when(c.rlike(pattern), F.split(c, "[^0-9]+"))
+    y, m, d = (F.get(parts, i).cast("int") for i in order)
+    hh = F.coalesce(F.get(parts, 3).cast("int"), F.lit(0))
+    mi = F.coalesce(F.get(parts, 4).cast("int"), F.lit(0))
+    ss = F.coalesce(F.get(parts, 5).cast("int"), F.lit(0))
+    return F.try_make_timestamp_ntz(y, m, d, hh, mi, ss)
 
 
 def parse_dayfirst_timestamp(c) -> Column:
     """``d.M.yyyy H:mm[:ss]`` -> TIMESTAMP_NTZ; anything else (including a bare date) -> NULL."""
-    return _from_parts(py_trim(c), _DAYFIRST_TS, (3, 2, 1))
+    return _from_parts(py_trim(c), _DAYFIRST_TS, (2, 1, 0))
 
 
 def parse_dayfirst_date(c) -> Column:
     """``d.M.yyyy`` with an optional time -> DATE; otherwise NULL."""
-    return F.to_date(_from_parts(py_trim(c), _DAYFIRST_DATE, (3, 2, 1)))
+    return F.to_date(_from_parts(py_trim(c), _DAYFIRST_DATE, (2, 1, 0)))
 
 
 def parse_iso_date(c) -> Column:
     """ISO date, optionally with a time -> DATE; ``-``, junk or impossible dates -> NULL."""
-    return F.to_date(_from_parts(py_trim(c), _ISO_DATE, (1, 2, 3)))
+    return F.to_date(_from_parts(py_trim(c), _ISO_DATE, (0, 1, 2)))
 
 
 def py_trim(c) -> Column:

@@ -1,9 +1,10 @@
-"""Latest row per key, as an aggregate.
+"""Latest row per key.
 
-``groupBy(key).agg(max_by(row, ordering))`` aggregates partially on the map
-side, so a key that holds a large share of the rows is reduced to one row per
-input partition before the shuffle -- unlike ``row_number()`` over a window,
-which moves every row of the key into one task.
+``row_number() = 1`` over the key is planned with a *partial* window-group
+limit before the shuffle (Spark 3.5+): every input partition keeps only its
+best row per key, so a key that holds a large share of the rows reaches the
+shuffle as one row per partition -- the same map-side reduction a partial
+aggregate gives, without aggregating wide rows in a sort-based aggregate.
 """
 
 from __future__ import annotations
@@ -25,12 +26,13 @@ def latest_per_key(
     NULL orders lowest in every position.  Remaining columns break any tie,
     so the choice is deterministic even between rows that differ only there.
     """
+    from pyspark.sql import Window
+
     columns = list(columns) if columns is not None else [c for c in df.columns if c not in keys]
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     tie_break = [F.col(c) for c in columns]
-    ordering = F.struct(*[c.alias(f"_o{i}") for i, c in enumerate(order_cols + tie_break)])
-    payload = F.struct(*[F.col(c) for c in columns])
-    return df.groupBy(*keys).agg(F.max_by(payload, ordering).alias("_row")).select(*keys, "_row.*")
+    w = Window.partitionBy(*keys).orderBy(*[c.desc_nulls_last() for c in order_cols + tie_break])
+    return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).select(*keys, *columns)
 
 
 def top_n_per_key(

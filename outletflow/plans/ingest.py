@@ -36,20 +36,29 @@ def latest_tickets(tickets: DataFrame) -> DataFrame:
 
 
 def parse_tickets(tickets: DataFrame) -> DataFrame:
-    """Parse raw ticket rows (already one per ticket) into the orders shape."""
+    """Parse raw ticket rows (already one per ticket) into the orders shape.
+
+    The regex fields are extracted in a first projection and derived in a
+    second, so each pattern runs once per row even where a field is used
+    several times.
+    """
     f = text.ticket_fields("description")
-    return tickets.select(
+    fields = tickets.select(
+        "ticket_id", "registered", "dep_id", "short_desc", "status", "client",
+        *[c.alias(name) for name, c in f.items() if name != "reason"],
+    )
+    return fields.select(
         F.col("ticket_id").alias("id"),
         dates.parse_dayfirst_timestamp("registered").alias("dttm"),
         F.col("dep_id"),
-        keys.key_from_dash(f["vsp_src"]).alias("vsp"),
-        text.digits_or_zero(f["order_count_raw"]).alias("order_count"),
-        text.digits_or_zero(f["balance_raw"]).alias("balance"),
+        keys.key_from_dash("vsp_src").alias("vsp"),
+        text.digits_or_zero("order_count_raw").alias("order_count"),
+        text.digits_or_zero("balance_raw").alias("balance"),
         text.order_type("short_desc").alias("order_type"),
         F.col("status"),
-        f["address"].alias("address"),
+        F.col("address"),
         text.client_short_name("client").alias("client_short"),
-        f["phone"].alias("phone"),
+        F.col("phone"),
     )
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import schemas
+from ..operators.latest import latest_per_key
 from ..operators.ledger import floored_running_balance
 
 # History starts after this day unless an opening snapshot is used.
@@ -82,12 +83,12 @@ def ledger_movements(
         .agg(F.sum_distinct("delivery_cnt").alias("delivery"))
     )
     day = F.to_date("dttm")
-    reported = (
-        orders.where(F.col("vsp").isNotNull() & _in_range(day, start, end))
-        .groupBy("vsp", day.alias("dt"))
-        .agg(F.max_by("balance", F.struct("dttm", "id")).alias("order_balance"))
-        .withColumn("is_order_balance", F.lit(1))
-    )
+    reported = latest_per_key(
+        orders.where(F.col("vsp").isNotNull() & _in_range(day, start, end)).select(
+            "vsp", day.alias("dt"), "dttm", "id", F.col("balance").alias("order_balance")
+        ),
+        ["vsp", "dt"], ["dttm", "id"], ["order_balance"],
+    ).withColumn("is_order_balance", F.lit(1))
     parts = [sales, delivered, reported]
     if opening is not None:
         parts.append(opening.select("vsp", F.lit(start).cast("date").alias("dt"), "opening"))

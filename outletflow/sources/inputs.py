@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from .. import schemas
@@ -19,11 +20,22 @@ def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 class Inputs:
-    """Lazy access to the raw tables of one folder and to the feeds the ingest jobs build from them."""
+    """Lazy access to the raw tables of one folder and to the feeds the ingest jobs build from them.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    A job usually needs a feed several times (the ledger horizon, the ledger
+    itself, the triage look-ups), and the feeds come out of a parse and a
+    shuffle.  With ``reuse`` on, each feed is persisted (memory, spilling to
+    disk) the first time it is computed; lost blocks are recomputed from the
+    lineage, so this is only a cache.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, reuse: bool = True):
         self.spark = spark
         self.folder = folder
+        self.reuse = reuse
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        return df.persist(StorageLevel.MEMORY_AND_DISK) if self.reuse else df
 
     def table(self, name: str) -> DataFrame:
         return read_input(self.spark, self.folder, name)
@@ -38,7 +50,7 @@ class Inputs:
     def orders(self) -> DataFrame:
         from ..plans import ingest
 
-        return ingest.order_tickets_batch(self.table("order_tickets"))
+        return self._keep(ingest.order_tickets_batch(self.table("order_tickets")))
 
     @cached_property
     def auto_batch(self) -> DataFrame:
@@ -56,13 +68,13 @@ class Inputs:
     def deliveries(self) -> DataFrame:
         from ..plans import ingest
 
-        return ingest.deliveries_table(self.auto_batch, self.urgent_batch)
+        return self._keep(ingest.deliveries_table(self.auto_batch, self.urgent_batch))
 
     @cached_property
     def expense(self) -> DataFrame:
         from ..plans import ingest
 
-        return ingest.expense_batch(self.table("retail_operations"), since=ingest.DEFAULT_SALES_START)
+        return self._keep(ingest.expense_batch(self.table("retail_operations"), since=ingest.DEFAULT_SALES_START))
 
     @cached_property
     def balances(self) -> DataFrame:
