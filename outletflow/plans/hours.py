@@ -137,3 +137,19 @@ def hours_conflicts(schedule: DataFrame, hours_raw: DataFrame) -> DataFrame:
     return both.where(~(S == R)).select(
         "vsp_mod", "dt", F.array_join(S, "|").alias("sched"), F.array_join(R, "|").alias("raw"), kind.alias("kind")
     )
+
+
+def publish_regional_reports(
+    schedule: DataFrame,
+    path: str,
+    regions: Sequence[tuple[str, str]] = DEFAULT_REGIONS,
+    metro_region: str = DEFAULT_METRO_REGION,
+    with_vip: bool = True,
+    with_ul: bool = True,
+) -> str:
+    """Write one ordered CSV report per region slug, captioned with the whole schedule's period."""
+    from ..sources.export import export_by_region
+
+    caption = hours_report_period(schedule).first()["caption"]
+    report = regional_hours_report(schedule, regions, metro_region, with_vip, with_ul)
+    return export_by_region(report, path, caption=caption)

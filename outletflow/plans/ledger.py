@@ -200,3 +200,11 @@ def balance_asof(ledger: DataFrame, asof) -> DataFrame:
         .agg(F.max("dt").alias("last_dt"), F.max_by("balance", "dt").alias("balance"))
         .select("vsp", F.lit(asof).cast("date").alias("asof"), "last_dt", F.col("balance").cast(DEC))
     )
+
+
+def save_closing_snapshot(store, orders: DataFrame, deliveries: DataFrame, expense: DataFrame, end=None) -> DataFrame:
+    """Store the ledger-end closing balances in ``balances``, replacing earlier rows of that date."""
+    end = default_end(orders, deliveries, expense, end)
+    snapshot = closing_balance_snapshot(orders, deliveries, expense, end)
+    store.write("balances", replace_snapshot(store.read("balances"), snapshot, end))
+    return store.read("balances").where(F.col("dt") == F.lit(end))

@@ -13,9 +13,6 @@ from . import ingest
 
 DEC = "decimal(18,2)"
 
-# Whole hours between two export times.
-_SECONDS_PER_HOUR = 3600
-
 
 def order_reason_counts(tickets: DataFrame) -> DataFrame:
     """Stated order reasons per region and month, from the newest export of every ticket."""
@@ -64,9 +61,9 @@ def ticket_status_transitions(tickets: DataFrame) -> DataFrame:
         F.col("exported_at").alias("_t1"),
         (F.row_number().over(w) > 1).alias("_has_prev"),
     )
+    # whole hours between the exports, counted on the wall clock (no time-zone shifts)
     moves = stepped.where(F.col("_has_prev") & ~F.col("from_status").eqNullSafe(F.col("to_status"))).withColumn(
-        "hours",
-        F.floor((F.unix_timestamp(F.col("_t1").cast("timestamp")) - F.unix_timestamp(F.col("_t0").cast("timestamp"))) / _SECONDS_PER_HOUR),
+        "hours", F.timestamp_diff("HOUR", F.col("_t0"), F.col("_t1"))
     )
     counts = moves.groupBy("from_status", "to_status").agg(
         F.count(F.lit(1)).cast("bigint").alias("n"), F.countDistinct("ticket_id").cast("bigint").alias("n_tickets")
@@ -249,3 +246,11 @@ def outlet_key_map(
 
 def stored_orders(tickets: DataFrame) -> DataFrame:
     return schemas.conform(ingest.parse_tickets(ingest.latest_tickets(tickets)), schemas.ORDERS)
+
+
+def quarantine_tickets(tickets: DataFrame, store, clean_table: str = "ticket_rows", quarantine_table: str = "ticket_quarantine") -> DataFrame:
+    """Store clean ticket rows onward and unreadable ones in a quarantine table; returns the quarantine."""
+    clean, bad = split_tickets(tickets)
+    store.write(clean_table, clean)
+    store.write(quarantine_table, bad)
+    return store.read(quarantine_table, bad.schema)
