@@ -110,14 +110,20 @@ def ledger_movements(
     )
 
 
-def ledger_from_movements(movements: DataFrame) -> DataFrame:
-    """Floored balance and unfloored expected balance over movement rows."""
-    with_change = movements.withColumn(
-        "_change", F.col("delivery") - F.col("sales") + F.col("opening")
+def ledger_from_movements(movements: DataFrame, delivery_after_report: bool = False) -> DataFrame:
+    """Floored balance and unfloored expected balance over movement rows.
+
+    On a report day the reported stock replaces the day's movements; with
+    ``delivery_after_report`` a delivery of that day is counted on top of it
+    (the count was taken before the delivery arrived).
+    """
+    reset = F.col("order_balance") + (F.col("delivery") if delivery_after_report else F.lit(0))
+    with_change = movements.withColumns(
+        {"_change": F.col("delivery") - F.col("sales") + F.col("opening"), "_reset": reset}
     )
     bal = floored_running_balance(
         with_change, key="vsp", order="dt", change="_change", is_reset="is_order_balance",
-        reset_value="order_balance",
+        reset_value="_reset",
     )
     w = Window.partitionBy("vsp").orderBy("dt")
     out = bal.withColumn(
@@ -136,13 +142,14 @@ def stock_ledger(
     expense: DataFrame,
     start=DEFAULT_START,
     end=None,
+    delivery_after_report: bool = False,
 ) -> DataFrame:
     """Daily ledger from the start of history (``start`` exclusive) to ``end``.
 
     ``end`` defaults to the common horizon of the three feeds.
     """
     end = default_end(orders, deliveries, expense, end)
-    return ledger_from_movements(ledger_movements(orders, deliveries, expense, start, end))
+    return ledger_from_movements(ledger_movements(orders, deliveries, expense, start, end), delivery_after_report)
 
 
 def snapshot_openings(balances: DataFrame, snapshot_date) -> DataFrame:

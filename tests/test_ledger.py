@@ -119,3 +119,11 @@ def test_asof_lookups(spark):
     assert per == {("A", _day(5)): Decimal("50.00"), ("A", _day(8)): Decimal("30.00"), ("A", _day(1)): None, ("Z", _day(3)): None}
     grouped = {r.vsp: r.calc for r in latest_before_per_key(probes, facts, "vsp", "dt", "dt", "balance", "calc").collect()}
     assert grouped == {"A": Decimal("30.00"), "Z": None}
+
+
+def test_delivery_after_report_option(spark):
+    orders, dl, expense = _feeds(spark, [("A", 3, 5)], [("A", 2, 40)], [("A", 2, 20)])
+    plain = ledger.stock_ledger(orders, dl, expense, start=D0, end=_day(5)).orderBy("dt").collect()
+    late = ledger.stock_ledger(orders, dl, expense, start=D0, end=_day(5), delivery_after_report=True).orderBy("dt").collect()
+    assert [float(r.balance) for r in plain] == [20.0, 15.0]
+    assert [float(r.balance) for r in late] == [60.0, 55.0]
