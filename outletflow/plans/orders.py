@@ -9,6 +9,7 @@ from .. import schemas
 from ..functions import dates, keys, text
 from ..functions.keys import py_strip
 from ..operators.median import lower_median
+from ..operators.nearby import predecessor
 from . import ingest
 
 DEC = "decimal(18,2)"
@@ -104,8 +105,8 @@ def split_tickets(tickets: DataFrame) -> tuple[DataFrame, DataFrame]:
 def reorder_intervals(orders: DataFrame) -> DataFrame:
     """Days between consecutive urgent orders of each outlet."""
     urgent = orders.where((F.col("order_type") == 0) & F.col("vsp").isNotNull() & F.col("dttm").isNotNull())
-    w = Window.partitionBy("vsp").orderBy("dttm", "id")
-    gaps = urgent.withColumn("gap", F.datediff(F.to_date("dttm"), F.lag(F.to_date("dttm")).over(w)))
+    prev = predecessor(urgent.select("vsp", "dttm", "id"), "vsp", "dttm", "id", "_prev")
+    gaps = prev.withColumn("gap", F.datediff(F.to_date("dttm"), F.to_date(F.col("_prev")["t"])))
     return gaps.groupBy("vsp").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_orders"),
         F.count("gap").cast("bigint").alias("n_gaps"),
