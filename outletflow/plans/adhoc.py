@@ -89,3 +89,13 @@ def list_catalog(store: TableStore, names: Sequence[str] | None = None) -> DataF
         for i, f in enumerate(store.read(n).schema.fields, start=1):
             rows.append((n.lower(), f.name, i, f.dataType.simpleString().upper()))
     return store.spark.createDataFrame(rows, "table_name STRING, column_name STRING, position INT, data_type STRING")
+
+
+def add_columns(store: TableStore, name: str, columns: Mapping[str, str]) -> DataFrame:
+    """Add NULL columns of the given SQL types to ``name`` (``ALTER TABLE ... ADD COLUMNS``)."""
+    current = store.read(name)
+    clash = [c for c in columns if c in current.columns]
+    if clash:
+        raise ValueError(f"columns already present: {clash}")
+    store.write(name, current.withColumns({c: F.lit(None).cast(t) for c, t in columns.items()}))
+    return store.read(name)

@@ -215,3 +215,24 @@ def save_closing_snapshot(store, orders: DataFrame, deliveries: DataFrame, expen
     snapshot = closing_balance_snapshot(orders, deliveries, expense, end)
     store.write("balances", replace_snapshot(store.read("balances"), snapshot, end))
     return store.read("balances").where(F.col("dt") == F.lit(end))
+
+
+def snapshot_drift(orders: DataFrame, deliveries: DataFrame, expense: DataFrame, balances: DataFrame,
+                   snapshot_date=DEFAULT_SNAPSHOT_DATE) -> DataFrame:
+    """Stored snapshot balance per outlet against the balance a full-history ledger gives for that day.
+
+    A resumed ledger equals the full one only when the snapshot is right, so
+    this shows which outlets would carry an error forward.
+    """
+    stored = snapshot_openings(balances, snapshot_date).withColumnRenamed("opening", "stored_balance")
+    computed = closing_balances(
+        stock_ledger(orders, deliveries, expense, end=snapshot_date), snapshot_date
+    ).select("vsp", F.col("balance").alias("computed_balance"))
+    both = stored.join(computed, on="vsp", how="full")
+    return both.select(
+        "vsp",
+        F.lit(snapshot_date).cast("date").alias("dt"),
+        F.col("stored_balance").cast(DEC),
+        F.col("computed_balance").cast(DEC),
+        (F.col("stored_balance") - F.col("computed_balance")).cast(DEC).alias("diff"),
+    )

@@ -425,3 +425,8 @@ def run_stream_repeat_order_alerts(spark: SparkSession, tables_dir: str) -> Data
 def run_stream_supply_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     streams, store, ckpt = _stream_store(spark, "stream-kpis")
     return streams.maintain_supply_kpis(spark, tables_dir, store, ckpt)
+
+
+def run_snapshot_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    inp = Inputs(spark, tables_dir)
+    return ledger.snapshot_drift(inp.orders, inp.deliveries, inp.expense, inp.balances)

@@ -66,10 +66,10 @@ class TableStore:
 
     # -- read / write -----------------------------------------------------
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
-        """Current version of ``name``; an absent table reads as empty with its declared schema."""
+        """Current version of ``name``; an absent table reads as empty with the given or declared schema."""
         path = self.current_path(name)
-        schema = schema or schemas.STORED.get(name.lower())
         if path is None:
+            schema = schema or schemas.STORED.get(name.lower())
             if schema is None:
                 raise FileNotFoundError(f"table {name!r} does not exist under {self.root}")
             return self.spark.createDataFrame([], schema)
@@ -84,7 +84,8 @@ class TableStore:
         nxt = (versions[-1][0] + 1) if versions else 1
         path = f"{self._table_dir(name)}/v={nxt:08d}"
         schema = schemas.STORED.get(name.lower())
-        if schema is not None:
+        if schema is not None and set(df.columns) == set(schema.fieldNames()):
+            # the declared column order and types of a known table
             df = schemas.conform(df, schema)
         writer = df.write.mode("errorifexists")
         if partition_by:

@@ -127,3 +127,13 @@ def test_delivery_after_report_option(spark):
     late = ledger.stock_ledger(orders, dl, expense, start=D0, end=_day(5), delivery_after_report=True).orderBy("dt").collect()
     assert [float(r.balance) for r in plain] == [20.0, 15.0]
     assert [float(r.balance) for r in late] == [60.0, 55.0]
+
+
+def test_snapshot_drift_is_zero_for_a_true_snapshot(spark):
+    sales = [("A", 2, 30), ("A", 12, 20), ("B", 11, 3)]
+    orders, dl, expense = _feeds(spark, sales, [("A", 1, 100), ("B", 1, 10)], [])
+    snap_day = _day(10)
+    true = ledger.closing_balances(ledger.stock_ledger(orders, dl, expense, start=D0, end=snap_day), snap_day)
+    wrong = true.withColumn("balance", F.when(F.col("vsp") == "B", F.col("balance") + 5).otherwise(F.col("balance")))
+    drift = {r.vsp: float(r.diff) for r in ledger.snapshot_drift(orders, dl, expense, wrong, snapshot_date=snap_day).collect()}
+    assert drift == {"A": 0.0, "B": 5.0}

@@ -96,3 +96,11 @@ def test_sales_reload_matches_full_load(spark, data_dir):
     assert _rows(twice) == _rows(full)
     # ... and a rerun of the same reload changes nothing
     assert _rows(ingest.load_sales(reloaded, ops, days=14)) == _rows(reloaded)
+
+
+def test_add_columns(spark, scratch_dir):
+    store = TableStore(spark, os.path.join(scratch_dir, "alter"))
+    store.write("balances", spark.createDataFrame([("a", dt.date(2020, 1, 1), Decimal("1.00"))], schemas.BALANCES))
+    store.write("notes", store.read("balances"))
+    out = adhoc.add_columns(store, "notes", {"comment": "string", "checked": "boolean"})
+    assert out.columns == ["vsp", "dt", "balance", "comment", "checked"] and out.first().comment is None
