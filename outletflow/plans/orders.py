@@ -14,6 +14,9 @@ from . import ingest
 
 DEC = "decimal(18,2)"
 
+# Service-desk link used when no template is given; ``{}`` takes the ticket id.
+DEFAULT_TICKET_LINK = "https://servicedesk.example/incident?id={}"
+
 
 def order_reason_counts(tickets: DataFrame) -> DataFrame:
     """Stated order reasons per region and month, from the newest export of every ticket."""

@@ -18,8 +18,7 @@ from .plans import adhoc, branches, forecast, hours, ingest, ledger, orders, rej
 from .sources.inputs import Inputs
 from .sources.tables import TableStore
 
-# Link template of the service desk; ``{}`` takes the ticket id.
-DEFAULT_TICKET_LINK = "https://servicedesk.example/incident?id={}"
+DEFAULT_TICKET_LINK = orders.DEFAULT_TICKET_LINK
 
 
 def _horizon(inp: Inputs):
