@@ -258,3 +258,27 @@ def quarantine_tickets(tickets: DataFrame, store, clean_table: str = "ticket_row
     store.write(clean_table, clean)
     store.write(quarantine_table, bad)
     return store.read(quarantine_table, bad.schema)
+
+
+def delivery_lead_times(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Per outlet: urgent orders, how many were delivered, and the lower-median and longest lead in days.
+
+    An urgent order's delivery is the delivery with the same id; the lead is
+    its delivery day minus the order day, over delivered orders with a date.
+    """
+    urgent = orders.where((F.col("order_type") == 0) & F.col("vsp").isNotNull() & F.col("dttm").isNotNull()).select(
+        "id", "vsp", F.to_date("dttm").alias("day")
+    )
+    dl = deliveries.where(F.col("delivery_type") == 1).select("id", F.col("dt").alias("ddt"), "is_delivered")
+    joined = urgent.join(dl, on="id", how="left").withColumn(
+        "lead", F.when((F.col("is_delivered") == 1) & F.col("ddt").isNotNull(), F.datediff("ddt", "day"))
+    )
+    agg = joined.groupBy("vsp").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_urgent"),
+        F.count_if(F.col("is_delivered") == 1).cast("bigint").alias("n_delivered"),
+        F.max("lead").cast("int").alias("lead_days_max"),
+    )
+    med = lower_median(joined, ["vsp"], "lead", out="lead_days_median")
+    return agg.join(med, on="vsp", how="left").select(
+        "vsp", "n_urgent", "n_delivered", F.col("lead_days_median").cast("int"), "lead_days_max"
+    )

@@ -429,3 +429,8 @@ def run_stream_supply_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_snapshot_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     inp = Inputs(spark, tables_dir)
     return ledger.snapshot_drift(inp.orders, inp.deliveries, inp.expense, inp.balances)
+
+
+def run_delivery_lead_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    inp = Inputs(spark, tables_dir)
+    return orders.delivery_lead_times(inp.orders, inp.deliveries)
