@@ -69,26 +69,36 @@ def start_ticket_upsert(store: TableStore, tickets: DataFrame, checkpoint: str,
         raw_schema = schemas.ORDER_TICKETS
         store.write("ticket_latest", upsert_by_key(store.read("ticket_latest", raw_schema), batch.select(*raw_schema.fieldNames()), ["ticket_id"]))
         parsed = schemas.conform(ingest.parse_tickets(batch), schemas.ORDERS)
-        store.write("orders", upsert_by_key(store.read("orders"), parsed, ["id"]))
+        before = store.read("orders")
+        store.write("orders", upsert_by_key(before, parsed, ["id"]))
         if after is not None:
-            after(store)
+            after(store, parsed, before)
 
     return _start(latest, "ticket_upsert", checkpoint, handler, trigger, store)
 
 
 # -- deliveries ---------------------------------------------------------------------
-def refresh_deliveries(store: TableStore) -> None:
-    """Rebuild ``deliveries`` from the newest raw delivery rows and the current orders.
+def refresh_deliveries(store: TableStore, ids: DataFrame | None = None) -> None:
+    """Re-derive ``deliveries`` rows from the newest raw delivery rows and the current orders.
 
-    Urgent deliveries take outlet and department from the orders table at
-    refresh time, so an order that arrives after its delivery still fills them.
+    With ``ids`` (a one-column frame of delivery ids) only those rows are
+    recomputed and upserted; urgent deliveries take outlet and department from
+    the orders table at that moment, so an order that arrives after its
+    delivery still fills them when its id is refreshed.
     """
     auto = store.read("auto_latest", schemas.AUTO_DELIVERIES)
     urgent = store.read("urgent_latest", schemas.URGENT_DELIVERIES)
-    table = ingest.deliveries_table(
+    if ids is not None:
+        ids = ids.select(F.col(ids.columns[0]).alias("_id")).distinct()
+        auto = auto.join(ids, auto.request_id == ids._id, "left_semi")
+        urgent = urgent.join(ids, urgent.order_no == ids._id, "left_semi")
+    rows = ingest.deliveries_table(
         ingest.auto_deliveries_batch(auto), ingest.urgent_deliveries_batch(urgent, store.read("orders"))
     )
-    store.write("deliveries", table)
+    if ids is None:
+        store.write("deliveries", rows)
+    else:
+        store.write("deliveries", upsert_by_key(store.read("deliveries"), rows, ["id"]))
 
 
 def start_delivery_upsert(store: TableStore, auto: DataFrame, urgent: DataFrame, checkpoint: str, trigger: dict) -> list[StreamingQuery]:
@@ -99,12 +109,12 @@ def start_delivery_upsert(store: TableStore, auto: DataFrame, urgent: DataFrame,
     def on_auto(batch: DataFrame, batch_id: int) -> None:
         cols = schemas.AUTO_DELIVERIES.fieldNames()
         store.write("auto_latest", upsert_by_key(store.read("auto_latest", schemas.AUTO_DELIVERIES), batch.select(*cols), ["request_id"]))
-        refresh_deliveries(store)
+        refresh_deliveries(store, batch.select("request_id"))
 
     def on_urgent(batch: DataFrame, batch_id: int) -> None:
         cols = schemas.URGENT_DELIVERIES.fieldNames()
         store.write("urgent_latest", upsert_by_key(store.read("urgent_latest", schemas.URGENT_DELIVERIES), batch.select(*cols), ["order_no"]))
-        refresh_deliveries(store)
+        refresh_deliveries(store, batch.select("order_no"))
 
     return [
         _start(a, "auto_delivery_upsert", f"{checkpoint}/auto", on_auto, trigger, store),
@@ -184,8 +194,36 @@ def repeat_order_alerts(orders_table: DataFrame) -> DataFrame:
     return urgent.join(prev, on="id").where(F.col("id_prev").isNotNull()).select("id", "dttm", "vsp", "dep_id", "id_prev")
 
 
-def refresh_alerts(store: TableStore) -> None:
-    store.write("repeat_order_alerts", repeat_order_alerts(store.read("orders")))
+def _sharing(orders_table: DataFrame, vsps: DataFrame, deps: DataFrame) -> DataFrame:
+    by_vsp = orders_table.join(vsps, on="vsp", how="left_semi")
+    by_dep = orders_table.join(deps, on="dep_id", how="left_semi")
+    return by_vsp.unionByName(by_dep).distinct()
+
+
+def refresh_alerts(store: TableStore, changed: DataFrame | None = None, before: DataFrame | None = None) -> None:
+    """Bring ``repeat_order_alerts`` up to date.
+
+    Only orders that share an outlet or department with a changed order (old
+    or new values) can change their answer.  Their answers are recomputed over
+    every order that shares a key with them, which holds all their candidates,
+    and replace the earlier alerts of those orders.
+    """
+    current = store.read("orders")
+    if changed is None or not store.exists("repeat_order_alerts"):
+        store.write("repeat_order_alerts", repeat_order_alerts(current))
+        return
+    touched = changed.select("id", "vsp", "dep_id")
+    if before is not None:
+        touched = touched.unionByName(before.join(changed.select("id"), on="id", how="left_semi").select("id", "vsp", "dep_id"))
+    affected = _sharing(current, touched.select("vsp").where(F.col("vsp").isNotNull()).distinct(),
+                        touched.select("dep_id").where(F.col("dep_id").isNotNull()).distinct())
+    affected = affected.unionByName(current.join(touched.select("id"), on="id", how="left_semi")).distinct()
+    scope = _sharing(current, affected.select("vsp").where(F.col("vsp").isNotNull()).distinct(),
+                     affected.select("dep_id").where(F.col("dep_id").isNotNull()).distinct())
+    scope = scope.unionByName(affected).distinct()
+    fresh = repeat_order_alerts(scope).join(affected.select("id"), on="id", how="left_semi")
+    kept = store.read("repeat_order_alerts", ALERTS).join(affected.select("id"), on="id", how="left_anti")
+    store.write("repeat_order_alerts", kept.unionByName(fresh))
 
 
 def refresh_kpis(store: TableStore, as_of) -> None:
@@ -214,14 +252,17 @@ def maintain_orders(spark: SparkSession, folder: str, store: TableStore, checkpo
 
 def maintain_deliveries(spark: SparkSession, folder: str, store: TableStore, checkpoint: str, trigger=None, max_files=None) -> DataFrame:
     trigger = trigger or {"availableNow": True}
+    def after_orders(s: TableStore, changed: DataFrame, before: DataFrame) -> None:
+        if s.exists("urgent_latest") or s.exists("auto_latest"):
+            refresh_deliveries(s, changed.select("id"))
+
     qs = [start_ticket_upsert(store, read_stream(spark, folder, "order_tickets", max_files), f"{checkpoint}/tickets", trigger,
-                              after=lambda s: refresh_deliveries(s) if s.exists("urgent_latest") or s.exists("auto_latest") else None)]
+                              after=after_orders)]
     qs += start_delivery_upsert(
         store, read_stream(spark, folder, "auto_deliveries", max_files), read_stream(spark, folder, "urgent_deliveries", max_files),
         f"{checkpoint}/deliveries", trigger,
     )
     run_until_caught_up(qs)
-    refresh_deliveries(store)
     return store.read("deliveries")
 
 

@@ -69,3 +69,13 @@ def test_delivery_stream_fills_outlets_from_late_orders(spark, data_dir, scratch
     _split(spark, inp.table("order_tickets"), "order_tickets", feed, 2, seed=5)
     final = jobs.maintain_deliveries(spark, feed, store, ckpt, max_files=1)
     assert _rows(final) == _rows(inp.deliveries)
+
+
+def test_alert_stream_with_late_tickets_equals_batch(spark, data_dir, scratch_dir):
+    inp = Inputs(spark, os.path.join(data_dir, "odd"))
+    tickets = inp.table("order_tickets")
+    feed = os.path.join(scratch_dir, "feed")
+    _split(spark, tickets, "order_tickets", feed, 5, seed=9)
+    store = TableStore(spark, os.path.join(scratch_dir, "store"))
+    alerts = jobs.maintain_repeat_order_alerts(spark, feed, store, os.path.join(scratch_dir, "ckpt"), max_files=1)
+    assert _rows(alerts) == _rows(jobs.repeat_order_alerts(ingest.order_tickets_batch(tickets)))
