@@ -13,7 +13,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import schemas
 from .plans import adhoc, branches, forecast, hours, ingest, ledger, orders, rejection, replenishment, sales, stock, triage
 from .sources.inputs import Inputs
 from .sources.tables import TableStore

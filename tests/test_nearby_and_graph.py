@@ -3,7 +3,6 @@
 import datetime as dt
 import random
 
-from pyspark.sql import functions as F
 
 from outletflow.operators.components import connected_components
 from outletflow.operators.median import lower_median

@@ -1,7 +1,6 @@
 """Streams fed file by file in shuffled order, stopped and restarted, end where the batch jobs end."""
 
 import os
-import random
 
 from pyspark.sql import functions as F
 
