@@ -37,3 +37,12 @@ def data_dir():
 @pytest.fixture()
 def scratch_dir():
     return tempfile.mkdtemp(prefix="outletflow-run-")
+
+
+@pytest.fixture()
+def odd_dir(data_dir):
+    """The small tables with nulls, repeated rows and repeated keys, next to the scale folders."""
+    path = os.path.join(data_dir, "odd")
+    if not os.path.isdir(path):
+        pytest.skip("odd tables not present")
+    return path

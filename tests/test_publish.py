@@ -28,8 +28,8 @@ def test_regional_reports_one_ordered_file_per_region(spark, data_dir, scratch_d
         assert {r["caption"] for r in rows} == {caption}
 
 
-def test_quarantine_splits_every_row(spark, data_dir, scratch_dir):
-    tickets = Inputs(spark, os.path.join(data_dir, "odd")).table("order_tickets")
+def test_quarantine_splits_every_row(spark, odd_dir, scratch_dir):
+    tickets = Inputs(spark, odd_dir).table("order_tickets")
     store = TableStore(spark, os.path.join(scratch_dir, "store"))
     bad = orders.quarantine_tickets(tickets, store)
     assert store.read("ticket_rows", tickets.schema).count() + bad.count() == tickets.count()

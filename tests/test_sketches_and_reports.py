@@ -57,8 +57,8 @@ def test_heavy_outlets_threshold(spark, data_dir):
     assert all(w[v] >= 0.009 * total and abs(got[v] - w[v]) <= 0.001 * total for v in got)
 
 
-def test_regional_report_numbers_rows_contiguously(spark, data_dir):
-    report = runs.run_regional_hours_report(spark, os.path.join(data_dir, "odd")).collect()
+def test_regional_report_numbers_rows_contiguously(spark, odd_dir):
+    report = runs.run_regional_hours_report(spark, odd_dir).collect()
     by_slug = defaultdict(list)
     for r in report:
         by_slug[r.slug].append(r)
@@ -71,8 +71,8 @@ def test_regional_report_numbers_rows_contiguously(spark, data_dir):
             assert all(r.fa_metro is None for r in rows)
 
 
-def test_reconciliation_keeps_every_plan_row(spark, data_dir):
-    folder = os.path.join(data_dir, "odd")
+def test_reconciliation_keeps_every_plan_row(spark, odd_dir):
+    folder = odd_dir
     inp = Inputs(spark, folder)
     recon = runs.run_branch_reconciliation(spark, folder)
     cases = runs.run_address_check_cases(spark, folder)

@@ -70,8 +70,8 @@ def test_delivery_stream_fills_outlets_from_late_orders(spark, data_dir, scratch
     assert _rows(final) == _rows(inp.deliveries)
 
 
-def test_alert_stream_with_late_tickets_equals_batch(spark, data_dir, scratch_dir):
-    inp = Inputs(spark, os.path.join(data_dir, "odd"))
+def test_alert_stream_with_late_tickets_equals_batch(spark, odd_dir, scratch_dir):
+    inp = Inputs(spark, odd_dir)
     tickets = inp.table("order_tickets")
     feed = os.path.join(scratch_dir, "feed")
     _split(spark, tickets, "order_tickets", feed, 5, seed=9)
