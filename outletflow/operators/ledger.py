@@ -25,9 +25,15 @@ def floored_running_balance(
     is_reset: str,
     reset_value: str,
     out: str = "balance",
+    segment: str | None = None,
 ) -> DataFrame:
     """Add ``out``: per ``key`` in ``order``, reset to ``reset_value`` where ``is_reset`` = 1,
-    otherwise previous + ``change``; floored at 0 on every step."""
+    otherwise previous + ``change``; floored at 0 on every step.
+
+    With ``segment``, the segment number is kept in that column: ordering a
+    later window by (segment, order) matches the sort already done here, since
+    segments only grow along ``order``.
+    """
     by_key = Window.partitionBy(key).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     seg = df.withColumn("_seg", F.sum(F.col(is_reset)).over(by_key)).withColumn(
         "_x", F.when(F.col(is_reset) == 1, F.col(reset_value)).otherwise(F.col(change))
@@ -37,4 +43,5 @@ def floored_running_balance(
     )
     seg = seg.withColumn("_s", F.sum("_x").over(by_seg))
     seg = seg.withColumn("_m", F.min("_s").over(by_seg))
-    return seg.withColumn(out, F.col("_s") - F.least(F.lit(0), F.col("_m"))).drop("_seg", "_x", "_s", "_m")
+    seg = seg.withColumn(out, F.col("_s") - F.least(F.lit(0), F.col("_m"))).drop("_x", "_s", "_m")
+    return seg.withColumnRenamed("_seg", segment) if segment else seg.drop("_seg")

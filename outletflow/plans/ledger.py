@@ -123,9 +123,10 @@ def ledger_from_movements(movements: DataFrame, delivery_after_report: bool = Fa
     )
     bal = floored_running_balance(
         with_change, key="vsp", order="dt", change="_change", is_reset="is_order_balance",
-        reset_value="_reset",
+        reset_value="_reset", segment="_segment",
     )
-    w = Window.partitionBy("vsp").orderBy("dt")
+    # (segment, dt) is the same order as dt and reuses the balance windows' sort
+    w = Window.partitionBy("vsp").orderBy("_segment", "dt")
     out = bal.withColumn(
         "real_balance", F.lag("balance").over(w) - F.col("sales") + F.col("delivery")
     )
