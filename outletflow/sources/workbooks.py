@@ -120,43 +120,61 @@ def _number_text(v: str) -> str:
 
 
 def decode_rows(content: bytes, sheet) -> Iterator[dict[str, str | None]]:
-    """Rows of one sheet as ``{column letter: text}`` dicts (empty cells absent)."""
+    """Rows of one sheet as ``{column letter: text}`` dicts (empty cells absent).
+
+    The sheet XML is streamed with ``iterparse`` and each row is released once
+    read, so memory stays bounded by the shared-string table, not the sheet.
+    """
     with zipfile.ZipFile(io.BytesIO(content)) as z:
         shared = []
         if "xl/sharedStrings.xml" in z.namelist():
             sst = ET.fromstring(z.read("xl/sharedStrings.xml"))
             shared = [_text(si) for si in sst.findall("m:si", _NS)]
         dates = _date_styles(z)
-        root = ET.fromstring(z.read(_sheet_path(z, sheet)))
-    for row in root.iterfind("m:sheetData/m:row", _NS):
-        out: dict[str, str | None] = {}
-        for c in row.findall("m:c", _NS):
-            m = _CELL_REF.match(c.get("r", ""))
-            if not m:
-                continue
-            kind = c.get("t", "n")
-            v = c.find("m:v", _NS)
-            if kind == "inlineStr":
-                val = _text(c.find("m:is", _NS)) if c.find("m:is", _NS) is not None else None
-            elif v is None or v.text is None:
-                val = None
-            elif kind == "s":
-                val = shared[int(v.text)]
-            elif kind == "b":
-                val = "true" if v.text == "1" else "false"
-            elif kind in ("str", "e"):
-                val = v.text
-            elif int(c.get("s", "0")) in dates:
-                val = _serial_to_text(v.text)
-            else:
-                val = _number_text(v.text)
-            out[m.group(1)] = val
-        yield out
+        row_tag = f"{{{_NS['m']}}}row"
+        with z.open(_sheet_path(z, sheet)) as stream:
+            for _, row in ET.iterparse(stream, events=("end",)):
+                if row.tag != row_tag:
+                    continue
+                yield _row_values(row, shared, dates)
+                row.clear()
+
+
+def _row_values(row, shared: list[str], dates: set[int]) -> dict[str, str | None]:
+    out: dict[str, str | None] = {}
+    for c in row.findall("m:c", _NS):
+        m = _CELL_REF.match(c.get("r", ""))
+        if not m:
+            continue
+        kind = c.get("t", "n")
+        v = c.find("m:v", _NS)
+        if kind == "inlineStr":
+            val = _text(c.find("m:is", _NS)) if c.find("m:is", _NS) is not None else None
+        elif v is None or v.text is None:
+            val = None
+        elif kind == "s":
+            val = shared[int(v.text)]
+        elif kind == "b":
+            val = "true" if v.text == "1" else "false"
+        elif kind in ("str", "e"):
+            val = v.text
+        elif int(c.get("s", "0")) in dates:
+            val = _serial_to_text(v.text)
+        else:
+            val = _number_text(v.text)
+        out[m.group(1)] = val
+    return out
+
+
+# Rows per Arrow batch handed back to Spark.
+_BATCH_ROWS = 10_000
 
 
 def _decoder(names: list[str], sheet, by_letter: Mapping[str, str] | None, header: bool):
     import pyarrow as pa
 
+    schema = pa.schema([(n, pa.string()) for n in [*names, "_source"]])
+
     def decode(batches):
         for batch in batches:
             for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
@@ -169,18 +187,21 @@ def _decoder(names: list[str], sheet, by_letter: Mapping[str, str] | None, heade
                     head = next(rows, {})
                     wanted = set(names)
                     picks = {letter: text for letter, text in head.items() if text in wanted}
-                cols: dict[str, list] = {n: [] for n in names}
-                cols["_source"] = []
+                missing = [n for n in names if n not in picks.values()]
+                cols: dict[str, list] = {n: [] for n in [*names, "_source"]}
                 for r in rows:
                     if not r:
                         continue
                     for letter, name in picks.items():
                         cols[name].append(r.get(letter))
-                    for n in names:
-                        if n not in picks.values():
-                            cols[n].append(None)
+                    for n in missing:
+                        cols[n].append(None)
                     cols["_source"].append(path)
-                yield pa.RecordBatch.from_pydict(cols, schema=pa.schema([(n, pa.string()) for n in [*names, "_source"]]))
+                    if len(cols["_source"]) >= _BATCH_ROWS:
+                        yield pa.RecordBatch.from_pydict(cols, schema=schema)
+                        cols = {n: [] for n in [*names, "_source"]}
+                if cols["_source"]:
+                    yield pa.RecordBatch.from_pydict(cols, schema=schema)
 
     return decode
 

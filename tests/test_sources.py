@@ -62,3 +62,13 @@ def test_plan_workbook_by_letter(spark, scratch_dir):
     assert len(plan) == 1
     r = plan[0]
     assert (r.urf_code, r.gosb, r.vsp, r.city, r.kun, r.format) == ("038_12_345", 12, 345, "г. Тверь", "от 1.2.19", None)
+
+
+def test_large_sheet_comes_back_whole(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "big.xlsx")
+    rows = [["vsp_name", "work_time", "dt", "note"]] + [[f"ВСП_{i % 50}_{i}", "09:00-18:00", dt.date(2020, 4, 1), None] for i in range(25_000)]
+    write_xlsx(path, {"Лист1": rows})
+    df = workbooks.read_hours_raw_workbooks(spark, path)
+    assert df.count() == 25_000
+    assert df.where(df.dt == dt.date(2020, 4, 1)).count() == 25_000
+    assert df.select("vsp_name").distinct().count() == 25_000
