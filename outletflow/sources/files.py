@@ -110,16 +110,22 @@ def warehouse_sales_query(table: str, since) -> str:
 
 
 def read_warehouse_sales(
-    spark: SparkSession, url: str, table: str, since, properties: Mapping[str, str] | None = None, partitions: int = 16
+    spark: SparkSession,
+    url: str,
+    table: str,
+    since,
+    until,
+    properties: Mapping[str, str] | None = None,
+    partitions: int = 16,
 ) -> DataFrame:
     """SIM-sale operations from a warehouse over JDBC, in the raw operations shape.
 
     The product/operation/date filter and a first aggregation run in the
-    warehouse; the read is split on ``date_report`` into ``partitions`` ranges.
+    warehouse.  The read is split on ``date_report`` into ``partitions`` ranges
+    between ``since`` and ``until``; the bounds only set the split, rows
+    outside them are still read.
     """
-    import datetime as dt
-
-    end = dt.date.today() + dt.timedelta(days=1)
+    end = until
     props = dict(properties or {})
     df = spark.read.jdbc(
         url,
