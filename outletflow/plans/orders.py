@@ -81,12 +81,14 @@ def ticket_status_transitions(tickets: DataFrame) -> DataFrame:
 def ticket_checks(tickets: DataFrame) -> DataFrame:
     """Raw ticket rows with ``reasons``: comma-joined codes of the checks each row fails ('' if none)."""
     f = text.ticket_fields("description")
+    # extract once, then test: each pattern runs once per row
+    fields = tickets.withColumns({"_vsp_src": f["vsp_src"], "_count": f["order_count_raw"], "_balance": f["balance_raw"]})
     no_text = F.col("description").isNull()
     no_date = dates.parse_dayfirst_timestamp("registered").isNull()
-    outlet = keys.key_from_dash(f["vsp_src"])
-    no_outlet = f["vsp_src"].isNull() | ~F.coalesce(keys.is_canonical(outlet), F.lit(False))
-    no_count = f["order_count_raw"].isNull()
-    no_balance = f["balance_raw"].isNull()
+    outlet = keys.key_from_dash("_vsp_src")
+    no_outlet = F.col("_vsp_src").isNull() | ~F.coalesce(keys.is_canonical(outlet), F.lit(False))
+    no_count = F.col("_count").isNull()
+    no_balance = F.col("_balance").isNull()
     codes = [
         F.when(no_date, F.lit("no_date")),
         F.when(~no_text & no_outlet, F.lit("no_outlet")),
@@ -94,7 +96,7 @@ def ticket_checks(tickets: DataFrame) -> DataFrame:
         F.when(~no_text & no_balance, F.lit("no_balance")),
         F.when(no_text, F.lit("no_text")),
     ]
-    return tickets.withColumn("reasons", F.concat_ws(",", *codes))
+    return fields.withColumn("reasons", F.concat_ws(",", *codes)).drop("_vsp_src", "_count", "_balance")
 
 
 def split_tickets(tickets: DataFrame) -> tuple[DataFrame, DataFrame]:
