@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..operators.latest import top_n_per_key
 from . import ingest
 
 # Relative standard deviation of the distinct-count sketch (well inside a 5% bound).
@@ -51,12 +52,8 @@ def employee_sales_ranking(operations: DataFrame, top: int = 3) -> DataFrame:
     per_emp = by_name.groupBy("division", "month", "employee_id").agg(
         F.sum("q").cast("bigint").alias("sales"), F.min_by("fio", name_order).alias("fio")
     )
-    w = Window.partitionBy("division", "month").orderBy(F.col("sales").desc(), F.col("employee_id").asc())
-    return (
-        per_emp.withColumn("rank", F.row_number().over(w))
-        .where(F.col("rank") <= top)
-        .select("division", "month", F.col("rank").cast("int"), "employee_id", "fio", "sales")
-    )
+    ranked = top_n_per_key(per_emp, ["division", "month"], [F.col("sales").desc(), F.col("employee_id").asc()], top)
+    return ranked.select("division", "month", F.col("rank").cast("int"), "employee_id", "fio", "sales")
 
 
 def monthly_outlet_sales(expense: DataFrame) -> DataFrame:

@@ -80,6 +80,7 @@ def test_address_matches(spark):
 
 
 def test_ticket_fields_from_labelled_text(spark):
+    # made-up ticket text for the test (placeholder phone and address)
     desc = ("Количество СИМ-карт для заказа: 100 Причина подкрепления: рост продаж Остатки СИМ карт в ВСП на начало дня: 12 "
             "ТБ-ГОСБ-ВСП: 38-12-345 Мобильный номер телефона: 000-000 Здание: г. Тверь, ул. Новая, 5")
     crlf = desc.replace(" Причина", "\r\nПричина") + "\nЗаказ СИМ-карт Вектор: повтор"

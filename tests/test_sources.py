@@ -41,6 +41,7 @@ def test_cp1251_schedule_round_trip(spark, scratch_dir):
 
 
 def test_delivery_workbooks_by_header(spark, scratch_dir):
+    # made-up delivery rows for the test
     folder = os.path.join(scratch_dir, "auto")
     os.makedirs(folder)
     head = ["Дата поставки", "ВСП", "Кол-во доставл", "ID Обращения", "ID Организации ВК", "Статус", "Лишняя"]
