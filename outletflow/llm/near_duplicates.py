@@ -23,6 +23,7 @@ SHINGLE = 5
 BANDS, ROWS = 24, 5
 PARTNERS = 3
 MAX_ROUNDS = 6
+FEW_PAIRS = 100_000
 
 _UNIT = 2.0**-53
 
@@ -158,7 +159,7 @@ def _links(places: DataFrame, bags: DataFrame, similarity: float) -> DataFrame:
     is compared with a few that stand for its buckets, and what turns out connected needs no more
     comparisons.  When few pairs of different components are left, all of them are compared."""
     links, labels = None, places.select("row").distinct().withColumn("label", F.col("row"))
-    budget = 2 * places.count()
+    budget = max(FEW_PAIRS, 5 * places.count())
     for turn in range(MAX_ROUNDS + 1):
         labelled = places.join(labels, "row")
         sizes = labelled.groupBy("bucket", "label").agg(F.count("*").alias("n"))
