@@ -118,7 +118,7 @@ def near_duplicate_classes(docs: DataFrame, id: str = "doc_id", text: str = "tex
     least ``similarity`` alike, directly or through others.  ``class_id`` is the smallest id of the class;
     exactly one row of a class has ``row = class_row``.  Null texts and texts without words are classes of
     their own.  Rows that repeat an id, or have none, count as documents of their own."""
-    data = numbered(docs, id, text)
+    data, _ = numbered(docs, id, text)
     texts = data.select("row", F.col("text").cast("binary").alias("text"))
     signed = written(texts.mapInArrow(per_batch(_signed), "row bigint, key binary, bands array<bigint>"))
     first = signed.where("key is not null").groupBy("key").agg(F.min("row").alias("first"))

@@ -11,10 +11,11 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from outletflow.llm.scratch import numbered
+from outletflow.llm.scratch import named, numbered
 from outletflow.llm.words import mixed, per_batch, run_hashes, word_hashes
 
 #: Every difference modulo PERIOD is one of two members of COVER.
@@ -23,6 +24,10 @@ PERIOD, COVER = 13, (0, 1, 3, 9)
 BUCKETS, DOCS_PER_BUCKETS = 1024, 1_000_000
 
 _BLOB = "bucket bigint, hashes binary, rows binary, places binary, known binary"
+#: The arrays of a blob and how they are stored; differences of sorted rows are small and compress well.
+_ARRAYS = {"hashes": np.uint64, "rows": np.int64, "places": np.int32, "known": np.int8}
+#: A false match of anchors does no harm, so half of their bits will do.
+_ANCHOR_ARRAYS = _ARRAYS | {"hashes": np.uint32}
 _NOT_COVERED = np.array([p not in COVER for p in range(PERIOD)])
 
 
@@ -43,6 +48,18 @@ def _windows(hashes: np.ndarray, window: int, anchors: np.ndarray) -> tuple[np.n
     return full[starts], starts
 
 
+def _stored(parts: dict[str, np.ndarray]) -> list[bytes]:
+    compress = zstandard.ZstdCompressor(level=1).compress
+    return [compress(np.diff(x, prepend=0).tobytes() if name == "rows" else x.tobytes()) for name, x in parts.items()]
+
+
+def _loaded(table: pa.Table, kinds: dict) -> list[np.ndarray]:
+    restore = zstandard.ZstdDecompressor().decompress
+    parts = [[np.frombuffer(restore(x), kind) for x in table[name].to_pylist()] for name, kind in kinds.items()]
+    parts[1] = [np.cumsum(x) for x in parts[1]]
+    return [np.concatenate(x) for x in parts]
+
+
 def _deal(hashes: np.ndarray, rows: np.ndarray, places: np.ndarray, buckets: int, keep_first: bool) -> pa.RecordBatch:
     """One row per bucket of hashes.  Of equal hashes in a batch one is compared with other batches, and the
     rest, known to recur, go to buckets by chance: no bucket grows with the number of copies."""
@@ -54,22 +71,21 @@ def _deal(hashes: np.ndarray, rows: np.ndarray, places: np.ndarray, buckets: int
         known[:-1] += again[1:] & ~again[:-1]
     spread = mixed(np.where(again, rows.view(np.uint64) * np.uint64(31) + places.astype(np.uint64), hashes))
     bucket = (spread % np.uint64(buckets)).astype(np.int64)
+    if not keep_first:
+        hashes = (hashes >> np.uint64(32)).astype(np.uint32)
+    arrays = dict(zip(_ARRAYS, (np.where(known == 2, hashes.dtype.type(0), hashes), rows, places.astype(np.int32), known), strict=True))
     order = np.lexsort((rows, bucket))
-    cuts = np.flatnonzero(np.diff(bucket[order])) + 1
-    parts = [np.split(x[order], cuts) for x in (hashes, rows, places.astype(np.int32), known)]
-    first = bucket[order][np.append(0, cuts)] if len(order) else []
-    columns = [[x.tobytes() for x in part] for part in parts] if len(order) else [[]] * 4
-    return pa.RecordBatch.from_arrays([pa.array(first, pa.int64()), *(pa.array(c, pa.binary()) for c in columns)], ["bucket", "hashes", "rows", "places", "known"])
+    edges = np.flatnonzero(np.append(True, np.diff(bucket[order]) != 0)[: len(order)]).tolist() + [len(order)]
+    blobs = [_stored({name: x[order[a:b]] for name, x in arrays.items()}) for a, b in zip(edges, edges[1:], strict=False)]
+    columns = [pa.array(c, pa.binary()) for c in zip(*blobs, strict=True)] or [pa.array([], pa.binary())] * len(_ARRAYS)
+    return pa.RecordBatch.from_arrays([pa.array(bucket[order][edges[:-1]], pa.int64()), *columns], ["bucket", *_ARRAYS])
 
 
 def _recurring(blobs: DataFrame, keep_first: bool) -> DataFrame:
     """``row, places``: where a hash recurs, but for its first place if ``keep_first``."""
 
     def compare(table):
-        hashes, rows, places, known = (
-            np.frombuffer(b"".join(table[name].to_pylist()), kind)
-            for name, kind in (("hashes", np.uint64), ("rows", np.int64), ("places", np.int32), ("known", np.int8))
-        )
+        hashes, rows, places, known = _loaded(table, _ARRAYS if keep_first else _ANCHOR_ARRAYS)
         open_ = np.flatnonzero(known < 2)
         open_ = open_[np.lexsort((places[open_], rows[open_], hashes[open_]))]
         same = hashes[open_][1:] == hashes[open_][:-1]
@@ -107,7 +123,7 @@ def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text", wind
     no words.  Rows that repeat an id, or have none, follow each other in the order of their texts."""
     if window < PERIOD:
         raise ValueError(f"a window has at least {PERIOD} words")
-    data = numbered(docs, id, text)
+    data, own = numbered(docs, id, text)
     buckets = BUCKETS * (1 + docs.count() // DOCS_PER_BUCKETS)
     texts = data.select("row", F.col("text").cast("binary").alias("text")).where("row is not null")
 
@@ -131,12 +147,12 @@ def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text", wind
             counts.append(len(words))
             removed.append(len(words) - len(left))
             kept.append(b" ".join(left).decode("utf-8", "replace"))
-        return pa.RecordBatch.from_arrays([batch["id"], pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())], ["id", "n_words", "n_removed", "kept_text"])
+        return pa.RecordBatch.from_arrays([batch["row"], pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())], ["row", "n_words", "n_removed", "kept_text"])
 
     anchors = _recurring(texts.mapInArrow(_hashed(find_anchors, buckets, False), _BLOB), keep_first=False)
     around = texts.join(anchors.hint("shuffle_hash"), "row").select("row", "text", "places")
     repeats = _recurring(around.mapInArrow(_hashed(find_windows, buckets, True), _BLOB), keep_first=True)
-    rows = data.select("row", "id", F.col("text").cast("binary").alias("text")).join(repeats.hint("shuffle_hash"), "row", "left")
-    id_type = data.schema["id"].dataType.simpleString()
-    kept = rows.select("id", "text", "places").mapInArrow(per_batch(keep), f"id {id_type}, n_words bigint, n_removed bigint, kept_text string")
-    return kept.withColumnRenamed("id", id)
+    # Both joins deal out the same texts by row, so that Spark shuffles them once.
+    rows = texts.join(repeats.hint("shuffle_hash"), "row", "left").select("row", "text", "places")
+    kept = rows.mapInArrow(per_batch(keep), "row bigint, n_words bigint, n_removed bigint, kept_text string")
+    return named(kept, data, own).withColumnRenamed("id", id)

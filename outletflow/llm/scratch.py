@@ -40,12 +40,21 @@ def _delete(spark: SparkSession, path: str) -> None:
         target.getFileSystem(context._jsc.hadoopConfiguration()).delete(target, True)
 
 
-def numbered(docs: DataFrame, id: str, text: str) -> DataFrame:
+def numbered(docs: DataFrame, id: str, text: str) -> tuple[DataFrame, bool]:
     """``row, id, text`` with a whole number per row that is unique and rises with the id.
 
-    Unique integer ids serve as they are.  Otherwise rows are numbered by id (null last) and text."""
+    Unique integer ids serve as they are, which the flag says.  Otherwise rows are numbered by id (null
+    last) and text."""
     rows = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
     if rows.schema["id"].dataType.typeName() in ("long", "integer", "short", "byte"):
         if rows.groupBy("id").count().where("count > 1 or id is null").isEmpty():
-            return rows.select(F.col("id").cast("bigint").alias("row"), "id", "text")
-    return written(rows.orderBy(F.asc_nulls_last("id"), "text").select(F.monotonically_increasing_id().alias("row"), "id", "text"))
+            return rows.select(F.col("id").cast("bigint").alias("row"), "id", "text"), True
+    return written(rows.orderBy(F.asc_nulls_last("id"), "text").select(F.monotonically_increasing_id().alias("row"), "id", "text")), False
+
+
+def named(result: DataFrame, data: DataFrame, own: bool) -> DataFrame:
+    """``result`` with the ids of ``data`` in place of the row numbers that ``numbered`` gave."""
+    others = [F.col(c) for c in result.columns if c != "row"]
+    if own:
+        return result.select(F.col("row").cast(data.schema["id"].dataType).alias("id"), *others)
+    return result.join(data.select("row", "id"), "row").select("id", *others)
