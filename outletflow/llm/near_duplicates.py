@@ -24,6 +24,7 @@ BANDS, ROWS = 24, 5
 PARTNERS = 3
 MAX_ROUNDS = 6
 FEW_PAIRS = 100_000
+ELEMENTS_AT_ONCE = 100_000
 
 _UNIT = 2.0**-53
 
@@ -38,35 +39,37 @@ def _uniform(state: np.ndarray, salt: int) -> np.ndarray:
     return ((mixed(state + np.uint64(salt * 0x9E3779B97F4A7C15 & 0xFFFFFFFFFFFFFFFF)) >> np.uint64(11)) + 0.5) * _UNIT
 
 
-def bag_signature(elements: np.ndarray, weights: np.ndarray, size: int = BANDS * ROWS) -> np.ndarray:
-    """BagMinHash values: two bags agree in a value with the probability of their weighted Jaccard similarity.
+def bag_signatures(elements: np.ndarray, weights: np.ndarray, sizes: np.ndarray, size: int = BANDS * ROWS) -> np.ndarray:
+    """BagMinHash values, a row per bag: two bags agree in a value with the probability of their similarity.
 
-    Weights are positive.  The interval (2^(k-1), 2^k] of weights has a process of its own for each
-    element, with a rate of its width.  A point carries the weight at which it lies and counts for
-    elements that are at least as heavy.  Points come in order of time, so an element is done when its
-    next point is later than all values; time limits that double keep the points few."""
+    The bags follow each other in ``elements``, ``sizes`` of them each and none empty; weights are
+    positive.  The interval (2^(k-1), 2^k] of weights has a process of its own for each element, with a
+    rate of its width.  A point carries the weight at which it lies and counts for elements that are at
+    least as heavy.  Points come in order of time, so an element is done when its next point is later
+    than all values of its bag; time limits that double keep the points few."""
     top = np.maximum(np.ceil(np.log2(weights)), 0).astype(np.int64)
     element = np.repeat(np.arange(len(elements)), top + 1)
     level = np.arange(len(element)) - np.repeat(np.cumsum(top + 1) - top - 1, top + 1)
     floor = np.where(level == 0, 0.0, 2.0 ** (level - 1))
     width = np.where(level == 0, 1.0, floor)
-    weight = weights[element]
+    weight, bag = weights[element], np.repeat(np.arange(len(sizes)), sizes)[element]
     state = mixed(elements[element] + level.astype(np.uint64) * np.uint64(0xD1342543DE82EF95))
     at = -np.log(_uniform(state, 1)) / width
-    values = np.full(size, np.inf)
-    limit = size * (np.log(size) + 2) / weights.sum()
+    values = np.full((len(sizes), size), np.inf)
+    limit = size * (np.log(size) + 2) / np.add.reduceat(weights, np.cumsum(sizes) - sizes)
     while True:
-        live = np.flatnonzero(at <= limit)
+        live = np.flatnonzero(at <= limit[bag])
         while len(live):
             now = state[live]
             counts = floor[live] + width[live] * _uniform(now, 2) <= weight[live]
-            np.minimum.at(values, (_uniform(now, 3)[counts] * size).astype(np.int64), at[live][counts])
+            np.minimum.at(values.reshape(-1), (bag[live] * size + (_uniform(now, 3) * size).astype(np.int64))[counts], at[live][counts])
             state[live] = now = mixed(now + np.uint64(0xA0761D6478BD642F))
             at[live] -= np.log(_uniform(now, 1)) / width[live]
-            live = live[at[live] <= limit]
-        if values.max() <= limit:
+            live = live[at[live] <= limit[bag[live]]]
+        short = values.max(axis=1) > limit
+        if not short.any():
             return values
-        limit *= 2
+        limit = np.where(short, 2 * limit, limit)
 
 
 def packed_bag(text: bytes | None) -> bytes:
@@ -90,20 +93,29 @@ def _numbered_copies(bag: bytes) -> np.ndarray:
 
 
 def _signed(batch: pa.RecordBatch) -> pa.RecordBatch:
-    keys, bands = [], []
-    for text in batch["text"].to_pylist():
-        found = shingles(text)
-        if not len(found):
-            keys.append(None)
-            bands.append([])
-            continue
-        elements, counts = np.unique(found, return_counts=True)
-        values = bag_signature(elements, counts.astype(float)).view(np.uint64).reshape(BANDS, ROWS)
+    texts = batch["text"].to_pylist()
+    keys, bands = [None] * len(texts), [[]] * len(texts)
+    waiting: list[tuple[int, np.ndarray, np.ndarray]] = []
+
+    def sign() -> None:
+        rows, elements, counts = zip(*waiting, strict=True)
+        values = bag_signatures(np.concatenate(elements), np.concatenate(counts).astype(float), np.array([len(e) for e in elements]))
+        values = values.view(np.uint64).reshape(-1, BANDS, ROWS)
         band = np.arange(BANDS, dtype=np.uint64)
         for k in range(ROWS):
-            band = mixed(band + values[:, k])
-        keys.append(xxh3_128_digest(b" ".join(text.split())))
-        bands.append(band.view(np.int64))
+            band = mixed(band + values[:, :, k])
+        for row, found in zip(rows, band.view(np.int64), strict=True):
+            bands[row] = found
+        waiting.clear()
+
+    for i, text in enumerate(texts):
+        if len(found := shingles(text)):
+            keys[i] = xxh3_128_digest(b" ".join(text.split()))
+            waiting.append((i, *np.unique(found, return_counts=True)))
+            if sum(len(e) for _, e, _ in waiting[-64:]) > ELEMENTS_AT_ONCE or len(waiting) == 64:
+                sign()
+    if waiting:
+        sign()
     return pa.RecordBatch.from_arrays([batch["row"], pa.array(keys, pa.binary()), pa.array(bands, pa.list_(pa.int64()))], ["row", "key", "bands"])
 
 
@@ -132,7 +144,8 @@ def near_duplicate_classes(docs: DataFrame, id: str = "doc_id", text: str = "tex
     bags = written(texts.join(members, "row").mapInArrow(per_batch(_bags), "row bigint, bag binary"))
     links = _links(places, bags, similarity)
 
-    merged = connected_components(members.select(F.col("row").alias("node")), links).where("node != component")
+    linked = links.select(F.explode(F.array("src", "dst")).alias("node"))
+    merged = connected_components(linked, links).where("node != component")
     classes = copies.join(merged.select(F.col("node").alias("first"), "component"), "first", "left")
     classes = classes.select("row", F.coalesce("component", "first").alias("class_row"))
     ids = data.select("row", "id")
@@ -156,19 +169,21 @@ def _links(places: DataFrame, bags: DataFrame, similarity: float) -> DataFrame:
     """Enough links between alike documents to join all that are connected.
 
     Comparing all pairs of a bucket would take the square of its size.  In each round every document
-    is compared with a few that stand for its buckets, and what turns out connected needs no more
-    comparisons.  When few pairs of different components are left, all of them are compared."""
-    links, labels = None, places.select("row").distinct().withColumn("label", F.col("row"))
+    is compared with a few that stand for its buckets, and takes over the label of one that is alike.
+    Equal labels are connected and need no more comparisons.  When few pairs with different labels are
+    left, all of them are compared."""
+    links, labels = None, written(places.select("row").distinct().withColumn("label", F.col("row")))
     budget = max(FEW_PAIRS, 5 * places.count())
     for turn in range(MAX_ROUNDS + 1):
         labelled = places.join(labels, "row")
         sizes = labelled.groupBy("bucket", "label").agg(F.count("*").alias("n"))
-        mixed_up = sizes.groupBy("bucket").agg(F.count("*").alias("labels"), ((F.sum("n") ** 2 - F.sum(F.col("n") ** 2)) / 2).alias("pairs")).where("labels > 1")
-        left = mixed_up.agg(F.sum("pairs")).first()[0] or 0
+        open_buckets = sizes.groupBy("bucket").agg(F.count("*").alias("labels"), ((F.sum("n") ** 2 - F.sum(F.col("n") ** 2)) / 2).alias("pairs")).where("labels > 1")
+        left = open_buckets.agg(F.sum("pairs")).first()[0] or 0
         if not left:
             break
-        open_ = labelled.join(mixed_up.select("bucket"), "bucket")
-        if last := left <= budget or turn == MAX_ROUNDS:
+        open_ = labelled.join(open_buckets.select("bucket"), "bucket")
+        last = left <= budget or turn == MAX_ROUNDS
+        if last:
             other = open_.select("bucket", F.col("row").alias("dst"), F.col("label").alias("other"))
             pairs = open_.join(other, "bucket").where("label < other").select(F.col("row").alias("src"), "dst").distinct()
         else:
@@ -181,5 +196,7 @@ def _links(places: DataFrame, bags: DataFrame, similarity: float) -> DataFrame:
         links = found if links is None else links.union(found)
         if last:
             break
-        labels = connected_components(places.select(F.col("row").alias("node")), links).select(F.col("node").alias("row"), F.col("component").alias("label"))
+        taken = found.join(labels.select(F.col("row").alias("dst"), "label"), "dst").groupBy("src").agg(F.min_by("label", F.xxhash64(F.lit(turn), "label")).alias("new"))
+        labels = labels.join(taken.withColumnRenamed("src", "row"), "row", "left").select("row", F.coalesce("new", "label").alias("label"))
+        labels = written(labels)
     return links if links is not None else bags.select(F.col("row").alias("src"), F.col("row").alias("dst")).limit(0)
