@@ -24,7 +24,7 @@ BANDS, ROWS = 24, 5
 PARTNERS = 3
 MAX_ROUNDS = 6
 FEW_PAIRS = 100_000
-ELEMENTS_AT_ONCE = 100_000
+ELEMENTS_AT_ONCE = 400_000
 
 _UNIT = 2.0**-53
 
@@ -108,12 +108,15 @@ def _signed(batch: pa.RecordBatch) -> pa.RecordBatch:
             bands[row] = found
         waiting.clear()
 
+    held = 0
     for i, text in enumerate(texts):
         if len(found := shingles(text)):
             keys[i] = xxh3_128_digest(b" ".join(text.split()))
             waiting.append((i, *np.unique(found, return_counts=True)))
-            if sum(len(e) for _, e, _ in waiting[-64:]) > ELEMENTS_AT_ONCE or len(waiting) == 64:
+            held += len(waiting[-1][1])
+            if held > ELEMENTS_AT_ONCE:
                 sign()
+                held = 0
     if waiting:
         sign()
     return pa.RecordBatch.from_arrays([batch["row"], pa.array(keys, pa.binary()), pa.array(bands, pa.list_(pa.int64()))], ["row", "key", "bands"])
