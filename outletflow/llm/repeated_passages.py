@@ -89,7 +89,9 @@ def _recurring(blobs: DataFrame, keep_first: bool) -> DataFrame:
         open_ = np.flatnonzero(known < 2)
         open_ = open_[np.lexsort((places[open_], rows[open_], hashes[open_]))]
         same = hashes[open_][1:] == hashes[open_][:-1]
-        recurs = np.append(False, same) if keep_first else np.append(False, same) | np.append(same, False) | (known[open_] == 1)
+        recurs = np.append(False, same)[: len(open_)]
+        if not keep_first:
+            recurs |= np.append(same, False)[: len(open_)] | (known[open_] == 1)
         hit = np.concatenate([open_[recurs], np.flatnonzero(known == 2)])
         hit = hit[np.argsort(rows[hit], kind="stable")]
         starts = np.flatnonzero(np.append(True, rows[hit][1:] != rows[hit][:-1])[: len(hit)])
