@@ -152,6 +152,6 @@ def address_matches(address, city, house) -> Column:
 def ticket_link(c, template: str) -> Column:
     """Replace the single ``{}`` slot of a URL template with the id, verbatim."""
     head, sep, tail = template.partition("{}")
-    if not sep:
-        raise ValueError("template must contain '{}'")
+    if not sep or "{}" in tail:
+        raise ValueError("template must contain '{}' once")
     return F.concat(F.lit(head), _col(c), F.lit(tail))

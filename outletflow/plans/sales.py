@@ -9,7 +9,8 @@ from ..operators.latest import top_n_per_key
 from . import ingest
 
 # Relative standard deviation of the distinct-count sketch (well inside a 5% bound).
-DISTINCT_RSD = 0.01
+#: Sketches of 2^12 slots; small groups are counted exactly.
+DISTINCT_SKETCH_BITS = 12
 # Rank accuracy of the quantile sketch: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 # Heavy-hitter share of the total weight.
@@ -87,12 +88,12 @@ def top_outlets_by_sales(expense: DataFrame, top: int = 20) -> DataFrame:
 
 
 def approx_distinct_employees(operations: DataFrame) -> DataFrame:
-    """Distinct selling employees per outlet and month, estimated with HyperLogLog++."""
+    """Distinct selling employees per outlet and month, estimated with a HyperLogLog sketch."""
     return (
         kept_sales(operations)
         .where(F.col("employee_id").isNotNull())
         .groupBy("vsp", F.trunc("date_report", "month").alias("month"))
-        .agg(F.approx_count_distinct("employee_id", rsd=DISTINCT_RSD).cast("bigint").alias("n_employees"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("employee_id", DISTINCT_SKETCH_BITS)).cast("bigint").alias("n_employees"))
     )
 
 
@@ -121,5 +122,5 @@ def heavy_outlets(operations: DataFrame, share: float = HEAVY_SHARE) -> DataFram
         .groupBy("vsp")
         .agg(F.sum("quantity").alias("est"))
     )
-    total = weights.agg(F.sum("est")).first()[0] or 0
-    return weights.where(F.col("est") > F.lit(share * total)).select("vsp", F.col("est").cast("bigint"))
+    total = weights.agg(F.sum("est")).scalar()
+    return weights.where(F.col("est") > F.lit(share) * total).select("vsp", F.col("est").cast("bigint"))

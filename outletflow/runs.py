@@ -228,7 +228,8 @@ def run_ticket_links(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_delivery_fulfilment_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return orders.delivery_fulfilment_rate(Inputs(spark, tables_dir).deliveries)
+    inp = Inputs(spark, tables_dir)
+    return orders.delivery_fulfilment_rate(inp.auto_batch.unionByName(inp.urgent_batch))
 
 
 def run_division_monthly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

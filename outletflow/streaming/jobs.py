@@ -69,10 +69,9 @@ def start_ticket_upsert(store: TableStore, tickets: DataFrame, checkpoint: str,
         raw_schema = schemas.ORDER_TICKETS
         store.write("ticket_latest", upsert_by_key(store.read("ticket_latest", raw_schema), batch.select(*raw_schema.fieldNames()), ["ticket_id"]))
         parsed = schemas.conform(ingest.parse_tickets(batch), schemas.ORDERS)
-        before = store.read("orders")
-        store.write("orders", upsert_by_key(before, parsed, ["id"]))
+        store.write("orders", upsert_by_key(store.read("orders"), parsed, ["id"]))
         if after is not None:
-            after(store, parsed, before)
+            after(store, parsed)
 
     return _start(latest, "ticket_upsert", checkpoint, handler, trigger, store)
 
@@ -200,24 +199,26 @@ def _sharing(orders_table: DataFrame, vsps: DataFrame, deps: DataFrame) -> DataF
     return by_vsp.unionByName(by_dep).distinct()
 
 
-def refresh_alerts(store: TableStore, changed: DataFrame | None = None, before: DataFrame | None = None) -> None:
+def refresh_alerts(store: TableStore, changed: DataFrame | None = None) -> None:
     """Bring ``repeat_order_alerts`` up to date.
 
-    Only orders that share an outlet or department with a changed order (old
-    or new values) can change their answer.  Their answers are recomputed over
-    every order that shares a key with them, which holds all their candidates,
-    and replace the earlier alerts of those orders.
+    Only orders that share an outlet or department with a changed order, or
+    whose stored alert names one, can change their answer.  Their answers are
+    recomputed over every order that shares a key with them, which holds all
+    their candidates, and replace the earlier alerts of those orders.  Nothing
+    depends on the orders as they were, so a replayed batch mends what a stop
+    between the two tables left.
     """
     current = store.read("orders")
     if changed is None or not store.exists("repeat_order_alerts"):
         store.write("repeat_order_alerts", repeat_order_alerts(current))
         return
     touched = changed.select("id", "vsp", "dep_id")
-    if before is not None:
-        touched = touched.unionByName(before.join(changed.select("id"), on="id", how="left_semi").select("id", "vsp", "dep_id"))
     affected = _sharing(current, touched.select("vsp").where(F.col("vsp").isNotNull()).distinct(),
                         touched.select("dep_id").where(F.col("dep_id").isNotNull()).distinct())
-    affected = affected.unionByName(current.join(touched.select("id"), on="id", how="left_semi")).distinct()
+    named = store.read("repeat_order_alerts", ALERTS).join(touched.select(F.col("id").alias("id_prev")), on="id_prev", how="left_semi")
+    again = touched.select("id").unionByName(named.select("id"))
+    affected = affected.unionByName(current.join(again, on="id", how="left_semi")).distinct()
     scope = _sharing(current, affected.select("vsp").where(F.col("vsp").isNotNull()).distinct(),
                      affected.select("dep_id").where(F.col("dep_id").isNotNull()).distinct())
     scope = scope.unionByName(affected).distinct()
@@ -252,7 +253,7 @@ def maintain_orders(spark: SparkSession, folder: str, store: TableStore, checkpo
 
 def maintain_deliveries(spark: SparkSession, folder: str, store: TableStore, checkpoint: str, trigger=None, max_files=None) -> DataFrame:
     trigger = trigger or {"availableNow": True}
-    def after_orders(s: TableStore, changed: DataFrame, before: DataFrame) -> None:
+    def after_orders(s: TableStore, changed: DataFrame) -> None:
         if s.exists("urgent_latest") or s.exists("auto_latest"):
             refresh_deliveries(s, changed.select("id"))
 

@@ -10,27 +10,38 @@ from outletflow import schemas
 from outletflow.plans import forecast, rejection
 
 
-def test_forecast_is_weekday_mean_of_recent_weeks(spark):
+def test_forecast_weighs_all_weeks_and_months(spark):
     rng = random.Random(1)
     origin = dt.date(2021, 3, 31)
     rows = []
     for vsp in ["A", "B", ""]:
-        for i in range(120):
+        for i in range(400):
             d = origin - dt.timedelta(days=i)
             if rng.random() < 0.7:
                 rows.append((d, "1", vsp, 0, "g", rng.randint(0, 9)))
+    rows.append((dt.date(2019, 12, 4), "1", "Old", 0, "g", 5))  # an outlet without recent sales
     rows.append((origin + dt.timedelta(days=3), "1", "A", 0, "g", 100))  # after the origin: ignored
     expense = spark.createDataFrame(rows, schemas.EXPENSE)
-    got = {(r.vsp, r.dt): r.forecast for r in forecast.daily_sales_forecast(expense, origin, horizon=28, weeks=8).collect()}
-    totals = defaultdict(float)
-    for d, _, vsp, _, _, q in rows:
-        if origin - dt.timedelta(days=55) <= d <= origin:
-            totals[(vsp, d.isoweekday() % 7)] += q
-    for vsp in ["A", "B", ""]:
+    got = {(r.vsp, r.dt): r.forecast for r in forecast.daily_sales_forecast(expense, origin, half_life=8).collect()}
+
+    sold, network = defaultdict(float), defaultdict(float)
+    for d, _, vsp, _, _, q in rows[:-1]:
+        sold[vsp, d] += q
+        network[d] += q
+    mean = sum(network.values()) / len(network)
+    months = defaultdict(list)
+    for d, q in network.items():
+        months[d.month].append(q)
+    factor = {m: sum(q) / len(q) / mean for m, q in months.items()}
+    for vsp in ["A", "B", "", "Old"]:
+        weeks = 1 + max((origin - d).days // 7 for v, d in sold if v == vsp)
+        weights = sum(0.5 ** (k / 8) for k in range(weeks))
         for k in range(1, 29):
             day = origin + dt.timedelta(days=k)
-            assert abs(got[(vsp, day)] - totals[(vsp, day.isoweekday() % 7)] / 8) < 1e-9
-    assert len(got) == 3 * 28
+            own = sum(q / factor[d.month] * 0.5 ** ((origin - d).days // 7 / 8) for (v, d), q in sold.items() if v == vsp and d.weekday() == day.weekday())
+            assert abs(got[vsp, day] - own / weights * factor[day.month]) < 1e-9
+    assert max(f for (v, _), f in got.items() if v == "Old") > 0
+
 
 
 def test_rejection_model_separates_held_out_orders(spark):

@@ -1,5 +1,6 @@
 """Approximate aggregates against exact ones, and invariants of the reports."""
 
+import datetime as dt
 import math
 import os
 from collections import defaultdict
@@ -79,3 +80,20 @@ def test_reconciliation_keeps_every_plan_row(spark, odd_dir):
     assert recon.count() >= inp.table("branch_plan").count()
     assert sum(r.n for r in cases.collect()) == recon.count()
     assert recon.where(F.col("vsp_mod").isNull() | F.col("adr_equal").isNull()).count() == 0
+
+
+def test_distinct_employees_of_many_small_groups(spark):
+    """Thousands of groups of 2 to 10 employees stay within 5% of the exact count."""
+    rows = spark.range(4000).select(
+        F.format_string("038_12_%05d", F.col("id")).alias("urf_code_uni"), F.explode(F.sequence(F.lit(0), F.col("id") % 9 + 1)).alias("k"), "id"
+    )
+    operations = rows.select(
+        F.lit(dt.date(2021, 3, 1)).alias("date_report"), F.lit(dt.date(2021, 3, 1)).alias("date_month"), (F.col("id") * 1009 + F.col("k")).alias("employee_id"),
+        F.lit("name").alias("employee_fio"), F.lit("group").alias("employee_position_gr"), "urf_code_uni",
+        F.lit(435).alias("product_id"), F.lit(118).alias("operation_id"), F.lit(1).cast("bigint").alias("quantity"),
+    )
+    found = sales.approx_distinct_employees(operations)
+    exact = operations.select(F.concat(F.lit("0012_"), F.substring("urf_code_uni", 8, 5)).alias("vsp"), "employee_id").groupBy("vsp").count()
+    joined = found.join(exact, "vsp")
+    assert joined.count() == 4000
+    assert joined.where(F.abs(F.col("n_employees") - F.col("count")) > 0.05 * F.col("count")).isEmpty()
