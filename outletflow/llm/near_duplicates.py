@@ -16,7 +16,6 @@ from xxhash import xxh3_128_digest
 
 from outletflow.llm.scratch import numbered, written
 from outletflow.llm.words import mixed, per_batch, run_hashes, word_hashes
-from outletflow.operators.components import connected_components
 
 SHINGLE = 5
 #: At a similarity of 0.8 a pair shares one of the bands with a probability of 0.9999.
@@ -147,8 +146,7 @@ def near_duplicate_classes(docs: DataFrame, id: str = "doc_id", text: str = "tex
     bags = written(texts.join(members, "row").mapInArrow(per_batch(_bags), "row bigint, bag binary"))
     links = _links(places, bags, similarity)
 
-    linked = links.select(F.explode(F.array("src", "dst")).alias("node"))
-    merged = connected_components(linked, links).where("node != component")
+    merged = _components(links)
     classes = copies.join(merged.select(F.col("node").alias("first"), "component"), "first", "left")
     classes = classes.select("row", F.coalesce("component", "first").alias("class_row"))
     ids = data.select("row", "id")
@@ -168,6 +166,24 @@ def _alike(pairs: DataFrame, bags: DataFrame, similarity: float) -> DataFrame:
     return both.select("src", "dst", "a", "b").mapInArrow(per_batch(compare), "src bigint, dst bigint")
 
 
+def _components(links: DataFrame) -> DataFrame:
+    """``node, component`` for the linked nodes that aren't the smallest of their component.
+
+    A node takes the smallest label around it and then that label's own label.  Rounds are written once
+    each and say themselves whether anything changed."""
+    both = links.select("src", "dst").union(links.select("dst", "src")).distinct()
+    labels = written(both.groupBy(F.col("src").alias("node")).agg(F.least("node", F.min("dst")).alias("component"), F.lit(True).alias("changed")))
+    both = written(both)
+    while not labels.where("changed").isEmpty():
+        near = both.join(labels.select(F.col("node").alias("dst"), "component"), "dst").select(F.col("src").alias("node"), "component", F.lit(None).cast("bigint").alias("before"))
+        own = labels.select("node", "component", F.col("component").alias("before"))
+        least = near.union(own).groupBy("node").agg(F.min("component").alias("component"), F.max("before").alias("before"))
+        roots = labels.select(F.col("node").alias("component"), F.col("component").alias("root"))
+        jumped = least.join(roots, "component", "left").withColumn("component", F.least("component", "root"))
+        labels = written(jumped.select("node", "component", (F.col("component") < F.col("before")).alias("changed")))
+    return labels.where("node != component").select("node", "component")
+
+
 def _links(places: DataFrame, bags: DataFrame, similarity: float) -> DataFrame:
     """Enough links between alike documents to join all that are connected.
 
