@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -21,7 +21,6 @@ SHINGLE = 5
 #: At a similarity of 0.8 a pair shares one of the bands with a probability of 0.9999.
 BANDS, ROWS = 24, 5
 PARTNERS = 3
-MAX_ROUNDS = 6
 FEW_PAIRS = 100_000
 ELEMENTS_AT_ONCE = 400_000
 
@@ -140,15 +139,14 @@ def near_duplicate_classes(docs: DataFrame, id: str = "doc_id", text: str = "tex
 
     distinct = signed.join(first.select(F.col("first").alias("row")), "row")
     places = distinct.select("row", F.explode("bands").alias("bucket"))
-    shared = places.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
+    shared = places.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     places = written(places.join(shared, "bucket"))
     members = places.select("row").distinct()
     bags = written(texts.join(members, "row").mapInArrow(per_batch(_bags), "row bigint, bag binary"))
-    links = _links(places, bags, similarity)
+    linked = _linked_classes(places, bags, similarity)
 
-    merged = _components(links)
-    classes = copies.join(merged.select(F.col("node").alias("first"), "component"), "first", "left")
-    classes = classes.select("row", F.coalesce("component", "first").alias("class_row"))
+    classes = copies.join(linked.select(F.col("row").alias("first"), "label"), "first", "left")
+    classes = classes.select("row", F.coalesce("label", "first").alias("class_row"))
     ids = data.select("row", "id")
     rows = ids.join(classes, "row", "left").withColumn("class_row", F.coalesce("class_row", "row"))
     return rows.join(ids.select(F.col("row").alias("class_row"), F.col("id").alias("class_id")), "class_row").select(F.col("id").alias(id), "class_id", "row", "class_row")
@@ -171,9 +169,9 @@ def _components(links: DataFrame) -> DataFrame:
 
     A node takes the smallest label around it and then that label's own label.  Rounds are written once
     each and say themselves whether anything changed."""
-    both = links.select("src", "dst").union(links.select("dst", "src")).distinct()
+    links = written(links.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct())
+    both = links.union(links.select("dst", "src"))
     labels = written(both.groupBy(F.col("src").alias("node")).agg(F.least("node", F.min("dst")).alias("component"), F.lit(True).alias("changed")))
-    both = written(both)
     while not labels.where("changed").isEmpty():
         near = both.join(labels.select(F.col("node").alias("dst"), "component"), "dst").select(F.col("src").alias("node"), "component", F.lit(None).cast("bigint").alias("before"))
         own = labels.select("node", "component", F.col("component").alias("before"))
@@ -184,16 +182,49 @@ def _components(links: DataFrame) -> DataFrame:
     return labels.where("node != component").select("node", "component")
 
 
-def _links(places: DataFrame, bags: DataFrame, similarity: float) -> DataFrame:
-    """Enough links between alike documents to join all that are connected.
+def _elements(batch: pa.RecordBatch) -> pa.RecordBatch:
+    bags = [_numbered_copies(b) for b in batch["bag"].to_pylist()]
+    at = np.repeat(np.arange(len(bags)), [len(b) for b in bags])
+    kept = batch.select(["row", "label"]).take(pa.array(at))
+    sizes = np.array([len(b) for b in bags], np.int64)[at]
+    return pa.RecordBatch.from_arrays([*kept.columns, pa.array(sizes), pa.array(np.concatenate(bags))], ["row", "label", "size", "element"])
+
+
+def _pairs_by_rare_runs(labelled: DataFrame, bags: DataFrame, similarity: float) -> DataFrame:
+    """``src, dst`` of different labels, among them all that are alike.
+
+    If the runs of all documents are ordered from rare to frequent, two alike documents share a run near
+    their start: within the first ``1 - similarity`` of the longer one.  Edited copies of one text start
+    with the runs that only their own edits have, so they meet few others."""
+    runs = labelled.join(bags, "row").mapInArrow(per_batch(_elements), "row bigint, label bigint, size bigint, element bigint")
+    runs = written(runs)
+    counts = runs.groupBy("element").agg(F.count("*").alias("n")).where("n > 1")
+    of_row = Window.partitionBy("row")
+    alone = F.col("size") - F.count("*").over(of_row)
+    ranked = runs.join(counts, "element").withColumn("place", alone + F.row_number().over(of_row.orderBy("n", "element")))
+
+    def within(share: float) -> Column:
+        return F.col("place") <= F.col("size") - F.ceil(F.col("size") * share - 1e-6) + 1
+
+    longer = written(ranked.where(within(similarity)).withColumn("early", within(2 * similarity / (1 + similarity))))
+    shorter = longer.where("early").select("element", F.col("row").alias("src"), F.col("label").alias("other"), F.col("size").alias("length"))
+    order = F.struct("length", "src") < F.struct("size", "row")
+    near = order & (F.col("label") != F.col("other")) & (F.col("length") >= F.col("size") * similarity - 1e-6)
+    return longer.join(shorter, "element").where(near).select("src", F.col("row").alias("dst")).distinct()
+
+
+def _linked_classes(places: DataFrame, bags: DataFrame, similarity: float) -> DataFrame:
+    """``row, label`` for all rows with a bucket; connected documents have the same label, their smallest row.
 
     Comparing all pairs of a bucket would take the square of its size.  In each round every document
-    is compared with a few that stand for its buckets, and takes over the label of one that is alike.
-    Equal labels are connected and need no more comparisons.  When few pairs with different labels are
-    left, all of them are compared."""
-    links, labels = None, written(places.select("row").distinct().withColumn("label", F.col("row")))
-    budget = max(FEW_PAIRS, 5 * places.count())
-    for turn in range(MAX_ROUNDS + 1):
+    is compared with a few that stand for its buckets, and all labels that alike documents connect
+    become one.  Documents with much company in their buckets, such as the original among its edited
+    copies, are likelier to stand for a bucket.  Equal labels need no more comparisons.  When few pairs
+    with different labels are left, all of them are compared.  When many are left and rounds no longer
+    help, those that share a rare run are."""
+    labels = written(places.groupBy("row").agg(F.col("row").alias("label"), F.sum("size").cast("double").alias("company")))
+    budget, before, last, turn = max(FEW_PAIRS, places.count()), float("inf"), False, 0
+    while not last:
         labelled = places.join(labels, "row")
         sizes = labelled.groupBy("bucket", "label").agg(F.count("*").alias("n"))
         open_buckets = sizes.groupBy("bucket").agg(F.count("*").alias("labels"), ((F.sum("n") ** 2 - F.sum(F.col("n") ** 2)) / 2).alias("pairs")).where("labels > 1")
@@ -201,21 +232,22 @@ def _links(places: DataFrame, bags: DataFrame, similarity: float) -> DataFrame:
         if not left:
             break
         open_ = labelled.join(open_buckets.select("bucket"), "bucket")
-        last = left <= budget or turn == MAX_ROUNDS
-        if last:
+        last = left <= budget or left > before / 2
+        if left <= budget:
             other = open_.select("bucket", F.col("row").alias("dst"), F.col("label").alias("other"))
             pairs = open_.join(other, "bucket").where("label < other").select(F.col("row").alias("src"), "dst").distinct()
+        elif last:
+            pairs = _pairs_by_rare_runs(open_.select("row", "label").distinct(), bags, similarity)
         else:
-            order = F.xxhash64(F.lit(turn), "row")
-            centres = open_.groupBy("bucket").agg(F.min_by(F.struct("row", "label"), order).alias("centre"))
+            chance = F.pmod(F.xxhash64(F.lit(turn), "row"), F.lit(1 << 20)) / (1 << 20) if turn else F.lit(1.0)
+            centres = open_.groupBy("bucket").agg(F.max_by(F.struct("row", "label"), F.struct(F.col("company") * chance, "row")).alias("centre"))
             near = open_.join(centres, "bucket").where("label != centre.label").groupBy(F.col("row").alias("src"), F.col("centre.row").alias("dst")).count()
             best = F.row_number().over(Window.partitionBy("src").orderBy(F.desc("count"), "dst"))
             pairs = near.withColumn("best", best).where(F.col("best") <= PARTNERS).select("src", "dst")
-        found = written(_alike(pairs, bags, similarity))
-        links = found if links is None else links.union(found)
-        if last:
-            break
-        taken = found.join(labels.select(F.col("row").alias("dst"), "label"), "dst").groupBy("src").agg(F.min_by("label", F.xxhash64(F.lit(turn), "label")).alias("new"))
-        labels = labels.join(taken.withColumnRenamed("src", "row"), "row", "left").select("row", F.coalesce("new", "label").alias("label"))
-        labels = written(labels)
-    return links if links is not None else bags.select(F.col("row").alias("src"), F.col("row").alias("dst")).limit(0)
+        ends = _alike(pairs, bags, similarity)
+        for end, label in (("src", "one"), ("dst", "two")):
+            ends = ends.join(labels.select(F.col("row").alias(end), F.col("label").alias(label)), end)
+        merged = _components(ends.select(F.col("one").alias("src"), F.col("two").alias("dst")))
+        labels = labels.join(merged.withColumnRenamed("node", "label"), "label", "left").select("row", F.coalesce("component", "label").alias("label"), "company")
+        labels, before, turn = written(labels), left, turn + 1
+    return labels

@@ -92,6 +92,35 @@ def test_signatures_estimate_the_weighted_similarity():
     assert abs(np.mean(errors)) < 0.015
 
 
+def test_many_edited_copies_of_one_text(spark, monkeypatch):
+    """Classes equal those of a comparison of all pairs when buckets hold far more pairs than are compared."""
+    monkeypatch.setattr(near_duplicates, "FEW_PAIRS", 0)
+    rng = random.Random(5)
+    original = [f"w{i}" for i in range(150)]
+    texts = []
+    for _ in range(250):
+        words = list(original)
+        for place in rng.sample(range(150), rng.randint(0, 9)):
+            words[place] = f"x{rng.randrange(40)}"
+        texts.append(" ".join(words))
+    bags = [near_duplicates.packed_bag(t.encode()) for t in texts]
+    parent = list(range(len(texts)))
+
+    def root(i: int) -> int:
+        while parent[i] != i:
+            i = parent[i]
+        return i
+
+    for j in range(len(texts)):
+        for i in range(j):
+            if texts[i] == texts[j] or near_duplicates.bag_similarity(bags[i], bags[j]) >= 0.8:
+                low, high = sorted((root(i), root(j)))
+                parent[high] = low
+    found = near_duplicates.near_duplicate_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"))
+    assert {r.doc_id: r.class_id for r in found.collect()} == {i: root(i) for i in range(len(texts))}
+    assert 20 < len({root(i) for i in range(len(texts))}) < 240
+
+
 def test_near_duplicate_classes(spark):
     """A chain whose ends are less alike than its links, exact copies, and many near copies of one text."""
     rng = random.Random(2)
