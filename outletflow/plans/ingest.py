@@ -8,6 +8,7 @@ the stored table (upsert by key, or a windowed reload for sales).
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,8 +36,8 @@ def latest_tickets(tickets: DataFrame) -> DataFrame:
     )
 
 
-def parse_tickets(tickets: DataFrame) -> DataFrame:
-    """Parse raw ticket rows (already one per ticket) into the orders shape.
+def parse_tickets(tickets: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Parse raw ticket rows (already one per ticket) into the orders shape, with the raw columns ``keep`` after it.
 
     The regex fields are extracted in a first projection and derived in a
     second, so each pattern runs once per row even where a field is used
@@ -44,7 +45,7 @@ def parse_tickets(tickets: DataFrame) -> DataFrame:
     """
     f = text.ticket_fields("description")
     fields = tickets.select(
-        "ticket_id", "registered", "dep_id", "short_desc", "status", "client",
+        "ticket_id", "registered", "dep_id", "short_desc", "status", "client", *keep,
         *[c.alias(name) for name, c in f.items() if name != "reason"],
     )
     return fields.select(
@@ -59,6 +60,7 @@ def parse_tickets(tickets: DataFrame) -> DataFrame:
         F.col("address"),
         text.client_short_name("client").alias("client_short"),
         F.col("phone"),
+        *keep,
     )
 
 
@@ -163,6 +165,14 @@ def load_sales(expense: DataFrame, operations: DataFrame, days: int = SALES_RELO
     return reload_if_nonempty(expense, batch, "dt", cutoff)
 
 
+def reload_stored_sales(store, operations: DataFrame, days: int = SALES_RELOAD_DAYS) -> DataFrame:
+    """``load_sales`` on the stored ``expense`` table; only the days from the cutoff on are written."""
+    cutoff = sales_cutoff(store.read("expense"), days)
+    if not sim_sales_rows(operations).where(F.col("date_report") >= F.lit(cutoff)).isEmpty():
+        store.replace_days("expense", expense_batch(operations, since=cutoff), cutoff)
+    return store.read("expense")
+
+
 def sales_by_employee_named(operations: DataFrame) -> DataFrame:
     """SIM sales per day, employee, name, raw outlet code and position group, all dates."""
     ops = sim_sales_rows(operations)

@@ -193,13 +193,6 @@ def closing_balance_snapshot(orders, deliveries, expense, end=None) -> DataFrame
     return closing_balances(stock_ledger(orders, deliveries, expense, end=end), end)
 
 
-def replace_snapshot(balances: DataFrame, snapshot: DataFrame, snapshot_date) -> DataFrame:
-    """The balances table with the rows of ``snapshot_date`` replaced by ``snapshot``."""
-    day = F.lit(snapshot_date).cast("date")
-    kept = balances.where(~F.coalesce(F.col("dt") == day, F.lit(False)))
-    return kept.unionByName(snapshot.select(*balances.columns))
-
-
 def balance_asof(ledger: DataFrame, asof) -> DataFrame:
     """Stock of every outlet as of ``asof``: its latest ledger row on or before that day."""
     return (
@@ -214,7 +207,8 @@ def save_closing_snapshot(store, orders: DataFrame, deliveries: DataFrame, expen
     """Store the ledger-end closing balances in ``balances``, replacing earlier rows of that date."""
     end = default_end(orders, deliveries, expense, end)
     snapshot = closing_balance_snapshot(orders, deliveries, expense, end)
-    store.write("balances", replace_snapshot(store.read("balances"), snapshot, end))
+    if end is not None:
+        store.replace_days("balances", snapshot, end, end)
     return store.read("balances").where(F.col("dt") == F.lit(end))
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from .. import schemas
 from ..functions import dates, keys, text
 from ..functions.keys import py_strip
+from ..operators.latest import latest_per_key
 from ..operators.median import lower_median
 from ..operators.nearby import predecessor
 from . import ingest
@@ -284,3 +285,23 @@ def delivery_lead_times(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
     return agg.join(med, on="vsp", how="left").select(
         "vsp", "n_urgent", "n_delivered", F.col("lead_days_median").cast("int"), "lead_days_max"
     )
+
+
+def order_versions(tickets: DataFrame) -> DataFrame:
+    """Every state of each order with the time span in which it was current.
+
+    The versions current at a moment are the orders table as loaded from the exports up to that moment.
+    An export that repeats the state before it continues that version."""
+    state = schemas.ORDERS.fieldNames()
+    per_export = latest_per_key(tickets, ["ticket_id", "exported_at"], ["status", "description", "registered"])
+    parsed = ingest.parse_tickets(per_export, keep=["exported_at"])
+    by_export = Window.partitionBy("id").orderBy("exported_at")
+    whole = F.struct(*state)
+    changed = parsed.withColumn("_same", whole.eqNullSafe(F.lag(whole).over(by_export))).where(~F.col("_same"))
+    return changed.select(
+        "id",
+        F.row_number().over(by_export).alias("version"),
+        F.col("exported_at").alias("valid_from"),
+        F.lead("exported_at").over(by_export).alias("valid_to"),
+        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.ORDERS.fields if f.name != "id"],
+    )

@@ -78,7 +78,9 @@ def run_stock_ledger_from_snapshot(spark: SparkSession, tables_dir: str) -> Data
 
 def run_closing_balance_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     inp = Inputs(spark, tables_dir)
-    return ledger.closing_balance_snapshot(inp.orders, inp.deliveries, inp.expense)
+    store = new_store(spark, "snapshot")
+    store.write("balances", inp.balances)
+    return ledger.save_closing_snapshot(store, inp.orders, inp.deliveries, inp.expense)
 
 
 def run_balance_asof(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -193,7 +195,9 @@ def run_reload_sales_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     ops = Inputs(spark, tables_dir).table("retail_operations")
     last = ops.agg(F.max("date_report")).first()[0]
     stored = ingest.expense_batch(ops.where(F.col("date_report") < F.lit(last - dt.timedelta(days=45))), since=ingest.DEFAULT_SALES_START)
-    return ingest.load_sales(stored, ops)
+    store = new_store(spark, "reload")
+    store.write("expense", stored)
+    return ingest.reload_stored_sales(store, ops)
 
 
 # -- orders and deliveries ---------------------------------------------------------
@@ -205,6 +209,12 @@ def run_ticket_export_history(spark: SparkSession, tables_dir: str) -> DataFrame
     return orders.ticket_export_history(Inputs(spark, tables_dir).table("order_tickets"))
 
 
+def run_order_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    store = new_store(spark, "versions")
+    store.write("order_versions", orders.order_versions(Inputs(spark, tables_dir).table("order_tickets")))
+    return store.read("order_versions")
+
+
 def run_ticket_status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return orders.ticket_status_transitions(Inputs(spark, tables_dir).table("order_tickets"))
 

@@ -5,19 +5,30 @@ from a plan that reads it.  Every write therefore goes to a fresh directory
 ``<root>/<table>/v=<n>`` and a table reads as its newest version whose
 ``_SUCCESS`` marker exists.  A write that stops midway leaves an uncommitted
 version that readers ignore, so a job can simply be rerun from the start.
+
+A load that changes only some days writes only those: ``v=<n>_<first>_<last>``
+replaces the rows of these days, and the files of all other days stay as they
+are.  Readers take each row from the newest version that covers its day; the
+next full write merges everything again.
 Old versions are kept (one writer per table is assumed).
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import threading
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from .. import schemas
 
 
+LAST_DAY = dt.date(9999, 12, 31)
+
+
 class TableStore:
     """Named tables under one root folder (any Hadoop-compatible path)."""
 
@@ -36,7 +47,8 @@ class TableStore:
     def _table_dir(self, name: str) -> str:
         return f"{self.root}/{name.lower()}"
 
-    def _versions(self, name: str) -> list[tuple[int, bool]]:
+    def _versions(self, name: str) -> list[tuple[str, bool]]:
+        """Folder names of all versions, oldest first, and whether each is complete."""
         p = self._Path(self._table_dir(name))
         if not self._fs.exists(p):
             return []
@@ -45,14 +57,24 @@ class TableStore:
             n = st.getPath().getName()
             if st.isDirectory() and n.startswith("v="):
                 committed = self._fs.exists(self._Path(st.getPath(), "_SUCCESS"))
-                out.append((int(n[2:]), committed))
+                out.append((n, committed))
         return sorted(out)
 
-    def current_path(self, name: str) -> str | None:
+    def _current(self, name: str) -> list[str]:
+        """The newest full version and the replaced days since, oldest first."""
         committed = [v for v, ok in self._versions(name) if ok]
-        if not committed:
-            return None
-        return f"{self._table_dir(name)}/v={committed[-1]:08d}"
+        full = [i for i, v in enumerate(committed) if "_" not in v]
+        return committed[full[-1] :] if full else []
+
+    def current_path(self, name: str) -> str | None:
+        """Folder of the newest full version."""
+        current = self._current(name)
+        return f"{self._table_dir(name)}/{current[0]}" if current else None
+
+    def _next(self, name: str) -> str:
+        versions = self._versions(name)
+        number = int(versions[-1][0][2:].split("_")[0]) + 1 if versions else 1
+        return f"{self._table_dir(name)}/v={number:08d}"
 
     def exists(self, name: str) -> bool:
         return self.current_path(name) is not None
@@ -67,8 +89,8 @@ class TableStore:
     # -- read / write -----------------------------------------------------
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         """Current version of ``name``; an absent table reads as empty with the given or declared schema."""
-        path = self.current_path(name)
-        if path is None:
+        current = self._current(name)
+        if not current:
             schema = schema or schemas.STORED.get(name.lower())
             if schema is None:
                 raise FileNotFoundError(f"table {name!r} does not exist under {self.root}")
@@ -76,13 +98,18 @@ class TableStore:
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(path)
+        parts: list[DataFrame] = []
+        for version in current:
+            if "_" in version:
+                first, last = map(dt.date.fromisoformat, version.split("_")[1:])
+                other = F.col("dt").isNull() | (F.col("dt") < F.lit(first)) | (F.col("dt") > F.lit(last))
+                parts = [part.where(other) for part in parts]
+            parts.append(reader.parquet(f"{self._table_dir(name)}/{version}"))
+        return reduce(DataFrame.unionByName, parts)
 
     def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
         """Write ``df`` as the next version of ``name`` and return its path."""
-        versions = self._versions(name)
-        nxt = (versions[-1][0] + 1) if versions else 1
-        path = f"{self._table_dir(name)}/v={nxt:08d}"
+        path = self._next(name)
         schema = schemas.STORED.get(name.lower())
         if schema is not None and set(df.columns) == set(schema.fieldNames()):
             # the declared column order and types of a known table
@@ -92,3 +119,15 @@ class TableStore:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         return path
+
+    def replace_days(self, name: str, df: DataFrame, first: dt.date, last: dt.date = LAST_DAY) -> str:
+        """Replace the rows of ``name`` with ``dt`` from ``first`` to ``last`` by those of ``df``; return the new path.
+
+        Days in the range that ``df`` lacks become empty.  Rows of ``df`` outside the range, or without
+        a day, are left out.  The range is part of the folder's name, so a stopped write leaves no trace of it."""
+        if not self.exists(name):
+            self.write(name, self.read(name))
+        path = f"{self._next(name)}_{first.isoformat()}_{last.isoformat()}"
+        rows = df.where(F.col("dt").between(F.lit(first), F.lit(last)))
+        schemas.conform(rows, self.read(name).schema).write.mode("errorifexists").parquet(path)
+        return path

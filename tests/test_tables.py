@@ -3,12 +3,13 @@
 import datetime as dt
 import os
 from decimal import Decimal
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from outletflow import schemas
 from outletflow.operators import upsert
-from outletflow.plans import adhoc, ingest, replenishment
+from outletflow.plans import adhoc, ingest, orders, replenishment
 from outletflow.sources.inputs import Inputs
 from outletflow.sources.tables import TableStore
 
@@ -104,3 +105,52 @@ def test_add_columns(spark, scratch_dir):
     store.write("notes", store.read("balances"))
     out = adhoc.add_columns(store, "notes", {"comment": "string", "checked": "boolean"})
     assert out.columns == ["vsp", "dt", "balance", "comment", "checked"] and out.first().comment is None
+
+
+def test_replaced_days_leave_other_files_alone(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    day = dt.date(2021, 6, 1)
+    rows = [("a", day + dt.timedelta(days=i), Decimal(i)) for i in range(5)] + [("b", None, Decimal(9))]
+    store.write("balances", spark.createDataFrame(rows, schemas.BALANCES))
+    before = {p: p.stat().st_mtime_ns for p in tmp_path.rglob("*.parquet")}
+
+    cutoff = day + dt.timedelta(days=2)
+    batch = spark.createDataFrame([("a", cutoff, Decimal(20)), ("c", day, Decimal(1))], schemas.BALANCES)
+    expected = {("a", day, 0), ("a", day + dt.timedelta(days=1), 1), ("b", None, 9), ("a", cutoff, 20)}
+    stopped = store.replace_days("balances", batch, cutoff)
+    assert {(r.vsp, r.dt, int(r.balance)) for r in store.read("balances").collect()} == expected
+    (Path(stopped) / "_SUCCESS").unlink()  # as a stopped write leaves it
+    assert store.read("balances").count() == 6
+    for _ in range(2):
+        store.replace_days("balances", batch, cutoff)
+        assert {(r.vsp, r.dt, int(r.balance)) for r in store.read("balances").collect()} == expected
+    assert all(p.stat().st_mtime_ns == at for p, at in before.items())
+
+    store.replace_days("balances", batch.where("vsp = 'c'"), day, day)
+    assert {(r.vsp, r.dt) for r in store.read("balances").where("balance < 9").collect()} == {("c", day), ("a", day + dt.timedelta(days=1))}
+    store.write("balances", store.read("balances"))
+    assert store.read("balances").count() == 4
+
+
+def test_stored_sales_reload_equals_reload_in_memory(spark, data_dir, tmp_path):
+    ops = Inputs(spark, os.path.join(data_dir, "sf0.001")).table("retail_operations")
+    last = ops.agg({"date_report": "max"}).first()[0]
+    partial = ingest.expense_batch(ops.where(ops.date_report < last - dt.timedelta(days=5)), since=ingest.DEFAULT_SALES_START)
+    store = TableStore(spark, str(tmp_path))
+    store.write("expense", partial)
+    expected = _rows(ingest.load_sales(partial, ops))
+    assert _rows(ingest.reload_stored_sales(store, ops)) == expected
+    assert _rows(ingest.reload_stored_sales(store, ops)) == expected
+
+
+def test_order_versions_restore_past_tables(spark, data_dir):
+    tickets = Inputs(spark, os.path.join(data_dir, "sf0.001")).table("order_tickets").cache()
+    versions = orders.order_versions(tickets.union(tickets.limit(50))).cache()
+    first, last = tickets.agg(F.min("exported_at"), F.max("exported_at")).first()
+    for moment in (first, first + (last - first) / 2, last):
+        current = versions.where((F.col("valid_from") <= F.lit(moment)) & (F.col("valid_to").isNull() | (F.col("valid_to") > F.lit(moment))))
+        loaded = ingest.order_tickets_batch(tickets.where(F.col("exported_at") <= F.lit(moment)))
+        assert _rows(current.select(loaded.columns)) == _rows(loaded)
+    assert versions.where("version > 1").count() > 0
+    tickets.unpersist()
+    versions.unpersist()
