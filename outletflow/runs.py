@@ -46,19 +46,19 @@ def _store_with_feeds(spark: SparkSession, inp: Inputs, job: str) -> TableStore:
 
 # -- ingest ------------------------------------------------------------------
 def run_ingest_order_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Inputs(spark, tables_dir).orders
+    return Inputs(spark, tables_dir, reuse=False).orders
 
 
 def run_ingest_auto_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Inputs(spark, tables_dir).auto_batch
+    return Inputs(spark, tables_dir, reuse=False).auto_batch
 
 
 def run_ingest_urgent_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Inputs(spark, tables_dir).urgent_batch
+    return Inputs(spark, tables_dir, reuse=False).urgent_batch
 
 
 def run_ingest_sales_operations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Inputs(spark, tables_dir).expense
+    return Inputs(spark, tables_dir, reuse=False).expense
 
 
 def run_sales_by_employee_named(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -169,7 +169,7 @@ def run_sales_yoy(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_top_outlets_by_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sales.top_outlets_by_sales(Inputs(spark, tables_dir).expense)
+    return sales.top_outlets_by_sales(Inputs(spark, tables_dir, reuse=False).expense)
 
 
 def run_approx_distinct_employees(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -225,7 +225,7 @@ def run_quarantine_bad_tickets(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def run_reorder_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return orders.reorder_intervals(Inputs(spark, tables_dir).orders)
+    return orders.reorder_intervals(Inputs(spark, tables_dir, reuse=False).orders)
 
 
 def run_urgent_fulfilment(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -234,7 +234,7 @@ def run_urgent_fulfilment(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_ticket_links(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return orders.ticket_links(Inputs(spark, tables_dir).orders, DEFAULT_TICKET_LINK)
+    return orders.ticket_links(Inputs(spark, tables_dir, reuse=False).orders, DEFAULT_TICKET_LINK)
 
 
 def run_delivery_fulfilment_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
