@@ -121,6 +121,26 @@ def test_many_edited_copies_of_one_text(spark, monkeypatch):
     assert 20 < len({root(i) for i in range(len(texts))}) < 240
 
 
+def test_rare_runs_find_all_alike_pairs(spark):
+    """No alike pair is missed among texts of different lengths with repeated words, and equal labels are left out."""
+    rng = random.Random(8)
+    base = [f"w{i % 70}" for i in range(120)]
+    texts = []
+    for _ in range(120):
+        words = list(base[: rng.randint(95, 120)])
+        for place in rng.sample(range(95), rng.randint(0, 6)):
+            words[place] = f"x{rng.randrange(9)}"
+        texts.append(" ".join(words))
+    bags = [near_duplicates.packed_bag(t.encode()) for t in texts]
+    labels = [i // 2 for i in range(len(texts))]
+    alike = {(i, j) for j in range(len(texts)) for i in range(j) if labels[i] != labels[j] and near_duplicates.bag_similarity(bags[i], bags[j]) >= 0.8}
+    labelled = spark.createDataFrame(list(enumerate(labels)), "row bigint, label bigint")
+    stored = spark.createDataFrame([(i, bytearray(b)) for i, b in enumerate(bags)], "row bigint, bag binary")
+    pairs = {tuple(sorted((r.src, r.dst))) for r in near_duplicates._pairs_by_rare_runs(labelled, stored, 0.8).collect()}
+    assert alike and alike <= pairs
+    assert all(labels[i] != labels[j] for i, j in pairs)
+
+
 def test_near_duplicate_classes(spark):
     """A chain whose ends are less alike than its links, exact copies, and many near copies of one text."""
     rng = random.Random(2)
