@@ -8,6 +8,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -268,6 +269,21 @@ def test_nearest_vectors_match_a_full_search(spark):
     assert nearest_vectors.nearest_vectors(few, few).count() == 20
 
 
+def test_nearest_vectors_among_hundreds_of_lists(spark):
+    """Vectors without clusters, whose neighbours are spread over many lists."""
+    vectors = np.random.default_rng(4).normal(size=(16_400, 64))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    data = spark.createDataFrame(pa.table({"vec_id": np.arange(len(vectors)), "embedding": list(vectors)}))
+    found = defaultdict(set)
+    for r in nearest_vectors.nearest_vectors(data, data.where("vec_id % 164 = 0"), list_size=8).collect():
+        found[r.query_id].add(r.vec_id)
+    hits = 0
+    for q in range(0, len(vectors), 164):
+        best = np.argsort(-(vectors @ vectors[q]), kind="stable")
+        hits += len(found[q] & set(best[best != q][:20].tolist()))
+    assert hits >= 0.9 * 20 * 100
+
+
 def test_pipeline_stages_keep_the_columns(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
     docs = spark.read.parquet(os.path.join(folder, "documents.parquet"))
