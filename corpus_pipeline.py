@@ -23,8 +23,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of each class of near duplicates."""
-    classes = near_duplicates.near_duplicate_classes(docs)
-    return docs.join(classes.where("row != class_row").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return near_duplicates.drop_near_duplicates(docs)
 
 
 def hide_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from outletflow.llm.scratch import numbered, written
+from outletflow.llm.scratch import has_unique_ids, numbered, written
 from outletflow.llm.words import mixed, per_batch, run_hashes, word_hashes
 
 SHINGLE = 5
@@ -152,6 +152,19 @@ def near_duplicate_classes(docs: DataFrame, id: str = "doc_id", text: str = "tex
     return rows.join(ids.select(F.col("row").alias("class_row"), F.col("id").alias("class_id")), "class_row").select(F.col("id").alias(id), "class_id", "row", "class_row")
 
 
+def drop_near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", similarity: float = 0.8) -> DataFrame:
+    """One row of each class of ``near_duplicate_classes``, the one with the smallest id, with all its columns.
+
+    Rows are told apart by a number of their own where ids repeat or are missing, so exactly one row of
+    each class stays."""
+    rows, own = docs, id
+    if not has_unique_ids(docs, id):
+        own = "__row"
+        rows = written(docs.orderBy(F.asc_nulls_last(id), text).withColumn(own, F.monotonically_increasing_id()))
+    surplus = near_duplicate_classes(rows, own, text, similarity).where("row != class_row").select(own)
+    return rows.join(surplus, own, "left_anti").select(docs.columns)
+
+
 def _alike(pairs: DataFrame, bags: DataFrame, similarity: float) -> DataFrame:
     """Those of the pairs ``src, dst`` whose bags are alike."""
 

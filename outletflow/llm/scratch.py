@@ -40,15 +40,21 @@ def _delete(spark: SparkSession, path: str) -> None:
         target.getFileSystem(context._jsc.hadoopConfiguration()).delete(target, True)
 
 
+def has_unique_ids(rows: DataFrame, id: str) -> bool:
+    """Whether the column ``id`` holds whole numbers, each once and none missing."""
+    if rows.schema[id].dataType.typeName() not in ("long", "integer", "short", "byte"):
+        return False
+    return rows.groupBy(F.col(id).alias("id")).count().where("count > 1 or id is null").isEmpty()
+
+
 def numbered(docs: DataFrame, id: str, text: str) -> tuple[DataFrame, bool]:
     """``row, id, text`` with a whole number per row that is unique and rises with the id.
 
     Unique integer ids serve as they are, which the flag says.  Otherwise rows are numbered by id (null
     last) and text."""
     rows = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
-    if rows.schema["id"].dataType.typeName() in ("long", "integer", "short", "byte"):
-        if rows.groupBy("id").count().where("count > 1 or id is null").isEmpty():
-            return rows.select(F.col("id").cast("bigint").alias("row"), "id", "text"), True
+    if has_unique_ids(rows, "id"):
+        return rows.select(F.col("id").cast("bigint").alias("row"), "id", "text"), True
     return written(rows.orderBy(F.asc_nulls_last("id"), "text").select(F.monotonically_increasing_id().alias("row"), "id", "text")), False
 
 

@@ -163,6 +163,18 @@ def test_near_duplicate_classes(spark):
     assert mine == {i: min(members) for members in classes.values() for i in members}
 
 
+def test_one_row_of_each_class_stays(spark):
+    """Rows that occur twice, different texts with one id, and rows without an id."""
+    rng = random.Random(6)
+    a, b, c, d, e = (sentence(rng, 60) for _ in range(5))
+    rows = [(1, a), (1, a), (2, b), (3, b), (3, c), (None, d), (None, d), (None, e), (4, e), (None, None), (None, None)]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in rows], "doc_id bigint, text string, lang string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    expected = [(1, a), (2, b), (3, c), (None, d), (4, e), (None, None), (None, None)]
+    assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter(expected)
+    assert kept.columns == docs.columns
+
+
 def test_mix_takes_the_target_of_each_source(docs):
     rows = mixing.mix_sources(docs).collect()
     assert rows and sorted(rows) == sorted(mixing.mix_sources(docs).collect())
