@@ -26,6 +26,9 @@ ENDS = {
     "tr": ({"tr", "caption"}, {"table"}), "body": ({"head"}, set()),
 } | dict.fromkeys(("thead", "tbody", "tfoot"), ({"thead", "tbody", "tfoot", "caption"}, {"table"}))
 ENDS |= {tag: ({"p"}, {"table", "td", "th", "li", "button", "object"}) for tag in BLOCKS if tag not in ENDS and tag not in ("html", "body")}
+#: Any other start tag, and any text, ends an open head.
+IN_HEAD = set("base basefont bgsound head html link meta noframes noscript script style template title".split())
+SPACE = " \t\n\f\r"
 _INVISIBLE = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.I)
 
 
@@ -47,7 +50,13 @@ class _Tree(HTMLParser):
             if self.open[depth][0] in limits:
                 return
 
+    def _end_head(self) -> None:
+        while self.open[-1][0] == "head":
+            self.open.pop()
+
     def handle_starttag(self, tag, attrs):
+        if tag not in IN_HEAD:
+            self._end_head()
         if tag in ENDS:
             self._close(*ENDS[tag])
         node = [tag, dict(attrs), []]
@@ -59,6 +68,8 @@ class _Tree(HTMLParser):
         self._close({tag}, {"td", "th"} if tag not in ("tr", "thead", "tbody", "tfoot", "table", "body", "html") else {"table"} - {tag})
 
     def handle_data(self, data):
+        if data.strip(SPACE):
+            self._end_head()
         self.open[-1][2].append(data)
 
 

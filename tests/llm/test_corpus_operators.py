@@ -246,6 +246,13 @@ def test_page_layout():
     assert "deep" in page_text.page_text("<div>" * 5000 + "deep")
 
 
+def test_pages_without_head_end_or_body_tags():
+    for start in ("<html><head><title>T</title>", "<head>\n<meta charset=utf-8><style>p {}</style>\n", "<head><title>T</title></head>", "<head><script>1</script><body>"):
+        assert page_text.page_text(start + "<p>Text<p>More") == "Text\n\nMore"
+        assert page_text.page_text(start + "Text <b>more</b>") == "Text more"
+    assert page_text.page_text("<head><title>T</title><noscript><p>no</noscript><link rel=x></head><body>Text") == "Text"
+
+
 def test_language_and_toxicity_on_held_out_rows(spark):
     """Two made-up languages, and made-up insults."""
     rng = random.Random(3)
