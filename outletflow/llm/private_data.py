@@ -21,19 +21,30 @@ from outletflow.llm.words import per_batch
 ROUNDS = 8
 FIRST_DAY, LAST_DAY = dt.date(1900, 1, 1).toordinal(), dt.date(2099, 12, 31).toordinal()
 
-_FOUND = re.compile(
-    r"""
-    (?P<email>[\w.%+-]+@[\w-]+(?:\.[\w-]+)+)
-  | (?P<iban>\b[A-Z]{2}\d{2}(?:[ ]?[A-Z0-9]{4}){2,7}(?:[ ]?[A-Z0-9]{1,3})?\b)
-  | (?P<secret>(?<![\w/])(?=[A-Za-z_-]*\d)(?=[\d_-]*[A-Za-z])[A-Za-z0-9_-]{20,}(?![\w/]))
+_EMAIL = r"(?P<email>[\w.%+-]+@[\w-]+(?:\.[\w-]+)+)"
+#: Words and digits that follow the number match too; ``account_number`` cuts them off.
+_IBAN = r"(?P<iban>\b[A-Z]{2}\d{2}(?:[ ]?[A-Z0-9]{4}){2,7}(?:[ ]?[A-Z0-9]{1,3})?\b)"
+_OTHERS = r"""
+    (?P<secret>(?<![\w/])(?=[A-Za-z_-]*\d)(?=[\d_-]*[A-Za-z])[A-Za-z0-9_-]{20,}(?![\w/]))
   | (?P<address>(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d))
   | (?P<date>(?<![\d.-])(?:\d{4}-\d\d-\d\d|\d\d?[./]\d\d?[./]\d{4})(?![\d-]|\.\d))
   | (?P<phone>(?<![\w+])(?:\+\d{1,3}[ .-]?)?\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?!\d)|(?<![\w+])\+\d(?:[ ().-]{0,2}\d){7,13}(?!\d))
   | (?P<ssn>(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-]))
   | (?P<card>(?<![\d-])\d(?:[ -]?\d){12,18}(?![\d-]))
-    """,
-    re.VERBOSE,
-)
+    """
+_FOUND = re.compile(f"{_EMAIL} | {_IBAN} | {_OTHERS}", re.VERBOSE)
+_NO_IBAN = re.compile(f"{_EMAIL} | {_OTHERS}", re.VERBOSE)
+#: Characters of a bank account number by country; those of other countries may have any length.
+IBAN_LENGTHS = {
+    country: length
+    for length, countries in {
+        15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+        26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA",
+        30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+    }.items()
+    for country in countries.split()
+}
 _ALPHABETS = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
 _HEX = {"[0-9a-f]+": ("0123456789abcdef",), "[0-9A-F]+": ("0123456789ABCDEF",)}
 
@@ -83,6 +94,16 @@ def passes_iban(value: str) -> bool:
     return int("".join(str(int(c, 36)) for c in compact[4:] + compact[:4])) % 97 == 1
 
 
+def account_number(value: str) -> str | None:
+    """The valid bank account number that ``value`` starts with, the longest if its country sets no length."""
+    length = IBAN_LENGTHS.get(value[:2])
+    for end in [m.end() for m in re.finditer("[^ ]+", value)][::-1]:
+        size = end - value.count(" ", 0, end)
+        if size == (length or size) and size >= 12 and passes_iban(value[:end]):
+            return value[:end]
+    return None
+
+
 def _date(value: str, key: bytes) -> str | None:
     a, mark, b, c = re.fullmatch(r"(\d+)([-./])(\d+)[-./](\d+)", value).groups()
     for year, month, day in ((a, b, c),) if mark == "-" else ((c, b, a), (c, a, b)):
@@ -129,15 +150,23 @@ def hide_values(text: str, key: bytes) -> tuple[str, int]:
     """``text`` with pseudonyms for the personal data in it, and their number."""
     if "@" not in text and not re.search(r"\d", text):
         return text, 0
-    count = 0
-
-    def replace(match: re.Match) -> str:
-        nonlocal count
-        new = pseudonym(match.lastgroup, match[0], key)
-        count += new is not None
-        return match[0] if new is None else new
-
-    return _FOUND.sub(replace, text), count
+    parts, done, at, count = [], 0, 0, 0
+    while match := _FOUND.search(text, at):
+        start, value = match.start(), match[0]
+        if match.lastgroup == "iban":
+            value = account_number(value)
+            if value is None:  # another rule may hold here, and any rule further on
+                match = _NO_IBAN.match(text, start)
+                if match is None:
+                    at = start + 1
+                    continue
+                value = match[0]
+        at = start + len(value)
+        new = pseudonym(match.lastgroup, value, key)
+        if new is not None:
+            parts += [text[done:start], new]
+            done, count = at, count + 1
+    return "".join(parts) + text[done:], count
 
 
 def pseudonymise(docs: DataFrame, key: bytes, text: str = "text", count: str | None = None) -> DataFrame:

@@ -238,6 +238,20 @@ def test_pseudonyms_keep_format_and_links():
     assert private_data.hide_values("version 2.0, 99.99.2020 and 300.1.1.1", b"key")[1] == 0
 
 
+def test_account_numbers_before_other_words():
+    """Made-up and sample account numbers, followed by words and other numbers."""
+    for number in ("AT61 1904 3002 3457 3201", "BE68 5390 0754 7034", "SE45 5000 0000 0583 9825 7466", "DE89 3704 0044 0532 0130 00", "NO93 8601 1117 947"):
+        for form in (number, number.replace(" ", "")):
+            for before, after in (("", " BIC GIBAATWW"), ("PO12 ", " 2024"), ("", " ABCD 1234 X"), ("", "")):
+                hidden, count = private_data.hide_values(before + form + after, b"key")
+                changed = hidden[len(before) : len(hidden) - len(after)]
+                assert count == 1 and hidden == before + changed + after and changed != form
+                assert len(changed) == len(form) and private_data.passes_iban(changed)
+    card = "4111 1111 1111 1111"
+    assert card not in private_data.hide_values(f"AB12 {card}", b"key")[0]
+    assert private_data.hide_values("AT61 1904 3002 3457 3201 ann@shop.example.org", b"key")[1] == 2
+
+
 def test_page_layout():
     html = """<title>no</title><p>Some <b>bold</b> text<p hidden>no<p>A&amp;B<br>next<ul><li>one<li>two</ul><script>no</script>
     <table><tr><th>name<th>n<tr><td>apple<td>3</table><div style="display: none">no</div>"""
