@@ -2,7 +2,8 @@
 
 The measures of every document feed quantile sketches per language and source.  Sketches merge, so
 those of a small source give way to the merged sketch of its language.  A document fails where a
-measure lies far outside the usual range of its group.
+measure lies far outside the usual range of its group.  How wide that range may be is bounded by the
+other sources, so that a source full of junk doesn't set its own standard.
 """
 
 from __future__ import annotations
@@ -81,14 +82,16 @@ def measure_quality(docs: DataFrame, id: str = "doc_id", text: str = "text", gro
 
 def adaptive_quality(
     docs: DataFrame, id: str = "doc_id", text: str = "text", lang: str = "lang", source: str = "source",
-    spread: float = 8.0, min_docs: int = 200, accuracy: int = 400,
+    spread: float = 8.0, min_docs: int = 200, accuracy: int = 400, widest: float = 3.0,
 ) -> DataFrame:
     """``id``, language, source, ``COUNTS``, ``base_failed``, ``kept`` and the measures for each row of ``docs``.
 
     ``base_failed``: under 50 words, or over half of the words in repeated 3-word windows.  Other
     documents are kept while each measure is at most ``spread`` times the distance from the median to
     the upper quartile of its group above the median (and never less than the distance in ``MEASURES``).
-    Groups of under ``min_docs`` documents use their language's quantiles.  A null language or source is
+    Groups of under ``min_docs`` documents use their language's quantiles.  No distance may exceed
+    ``widest`` times the median one of the language's larger groups, or of all languages where it has fewer
+    than two; where all documents share one range, nothing else bounds it.  A null language or source is
     a group of its own; null texts have no words and fail."""
     counts = measure_quality(docs.select(F.col(id).alias("id"), F.col(text).alias("text"), F.col(lang).alias("lang"), F.col(source).alias("source")), "id", "text")
     failed = "n_words < 50 or 100 * n_repeat_words > 50 * n_words"
@@ -104,8 +107,22 @@ def adaptive_quality(
         middle, upper = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.5, 0.75))
         return [middle.alias(f"{m}_middle"), F.greatest(F.lit(MEASURES[m][1]), spread * (upper - middle)).alias(f"{m}_reach")]
 
-    thresholds = sketches.join(by_lang, F.col("lang").eqNullSafe(F.col("l"))).select(
-        F.col("lang").alias("t_lang"), F.col("source").alias("t_source"), *(c for m in MEASURES for c in limits(m))
+    own = written(sketches.join(by_lang, F.col("lang").eqNullSafe(F.col("l"))).select(
+        F.col("lang").alias("t_lang"), F.col("source").alias("t_source"), "docs", *(c for m in MEASURES for c in limits(m))
+    ))
+    # Small groups have the range of their language, which counts once.
+    large = F.when(F.col("docs") >= min_docs, F.struct("t_source"))
+    ranges = own.groupBy("t_lang", large.alias("large")).agg(*(F.max(f"{m}_reach").alias(f"{m}_reach") for m in MEASURES))
+    usual_reach = [F.percentile_approx(f"{m}_reach", 0.5, 10_000).alias(f"{m}_usual") for m in MEASURES]
+    overall = ranges.agg(*usual_reach).first()
+    of_lang = ranges.where("large is not null").groupBy(F.col("t_lang").alias("l")).agg(F.count("*").alias("groups"), *usual_reach).where("groups > 1")
+
+    def bounded(m: str) -> Column:
+        usual = F.coalesce(F.col(f"{m}_usual"), F.lit(overall[f"{m}_usual"]).cast("double"))
+        return F.least(F.col(f"{m}_reach"), widest * usual).alias(f"{m}_reach")
+
+    thresholds = own.join(of_lang, F.col("t_lang").eqNullSafe(F.col("l")), "left").select(
+        "t_lang", "t_source", *(f"{m}_middle" for m in MEASURES), *map(bounded, MEASURES)
     )
     usual = F.lit(True)
     for m, (_, _, both) in MEASURES.items():

@@ -227,6 +227,20 @@ def test_quality_counts(docs):
         assert r.base_failed == (len(words) < 50 or 2 * len(inside) > len(words)) and not (r.base_failed and r.kept)
 
 
+@pytest.mark.parametrize("share", [0.3, 0.4])
+def test_junk_does_not_set_the_standard_of_its_source(spark, share):
+    """Made-up documents; a part of one source is full of symbols."""
+    rng = random.Random(9)
+    rows = []
+    for i in range(900):
+        source, words = f"s{i % 3}", sentence(rng, 60)
+        junk = source == "s1" and i // 3 < 300 * share
+        rows.append((i, words.replace(" ", " $#* ") if junk else words, "en", source, junk))
+    docs = spark.createDataFrame(rows, "doc_id int, text string, lang string, source string, junk boolean")
+    kept = quality.adaptive_quality(docs).where("kept").join(docs.select("doc_id", "junk"), "doc_id")
+    assert Counter(r.junk for r in kept.collect()) == {False: 900 - int(300 * share)}
+
+
 def test_pseudonyms_keep_format_and_links():
     # Made-up personal data.
     text = "mail ann.lee7@shop.example.org or +1 (017) 555-7713, card 4111 1111 1111 1111, 10.0.3.255, 2020-02-29, 1.2.2021, DE89 3704 0044 0532 0130 00"
