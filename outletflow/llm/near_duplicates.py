@@ -203,6 +203,19 @@ def _elements(batch: pa.RecordBatch) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([*kept.columns, pa.array(sizes), pa.array(np.concatenate(bags))], ["row", "label", "size", "element"])
 
 
+def _across_labels(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """``rows`` joined with ``others`` on ``key``, with all pairs whose ``label`` and ``other`` differ.
+
+    Of a key's rows, those with its most frequent label aren't joined with each other, so that a large
+    class costs no more than about its number of pairs with outsiders.  Some pairs of equal labels remain."""
+    sizes = rows.groupBy(key, "label").agg(F.count("*").alias("n"))
+    largest = sizes.groupBy(key).agg(F.max_by("label", F.struct("n", "label")).alias("largest"))
+    partners = F.when(F.col("label") == F.col("largest"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))
+    rows = rows.join(largest, key).withColumn("in_largest", F.explode(partners)).drop("largest")
+    others = others.join(largest, key).withColumn("in_largest", F.col("other") == F.col("largest")).drop("largest")
+    return rows.join(others, [key, "in_largest"]).drop("in_largest")
+
+
 def _pairs_by_rare_runs(labelled: DataFrame, bags: DataFrame, similarity: float) -> DataFrame:
     """``src, dst`` of different labels, among them all that are alike.
 
@@ -223,7 +236,7 @@ def _pairs_by_rare_runs(labelled: DataFrame, bags: DataFrame, similarity: float)
     shorter = longer.where("early").select("element", F.col("row").alias("src"), F.col("label").alias("other"), F.col("size").alias("length"))
     order = F.struct("length", "src") < F.struct("size", "row")
     near = order & (F.col("label") != F.col("other")) & (F.col("length") >= F.col("size") * similarity - 1e-6)
-    return longer.join(shorter, "element").where(near).select("src", F.col("row").alias("dst")).distinct()
+    return _across_labels(longer, shorter, "element").where(near).select("src", F.col("row").alias("dst")).distinct()
 
 
 def _linked_classes(places: DataFrame, bags: DataFrame, similarity: float) -> DataFrame:
@@ -248,7 +261,7 @@ def _linked_classes(places: DataFrame, bags: DataFrame, similarity: float) -> Da
         last = left <= budget or left > before / 2
         if left <= budget:
             other = open_.select("bucket", F.col("row").alias("dst"), F.col("label").alias("other"))
-            pairs = open_.join(other, "bucket").where("label < other").select(F.col("row").alias("src"), "dst").distinct()
+            pairs = _across_labels(open_.select("bucket", "row", "label"), other, "bucket").where("label < other").select(F.col("row").alias("src"), "dst").distinct()
         elif last:
             pairs = _pairs_by_rare_runs(open_.select("row", "label").distinct(), bags, similarity)
         else:

@@ -142,6 +142,15 @@ def test_rare_runs_find_all_alike_pairs(spark):
     assert all(labels[i] != labels[j] for i, j in pairs)
 
 
+def test_a_large_class_is_not_joined_with_itself(spark):
+    labels = [0] * 400 + [1, 1, 2]
+    rows = spark.createDataFrame([(7, i, label) for i, label in enumerate(labels)], "bucket int, row int, label int")
+    others = rows.select("bucket", F.col("row").alias("dst"), F.col("label").alias("other"))
+    joined = [(r.row, r.dst) for r in near_duplicates._across_labels(rows, others, "bucket").collect()]
+    across = {(i, j) for i, a in enumerate(labels) for j, b in enumerate(labels) if a != b}
+    assert across <= set(joined) and len(joined) <= 1.1 * len(across)
+
+
 def test_near_duplicate_classes(spark):
     """A chain whose ends are less alike than its links, exact copies, and many near copies of one text."""
     rng = random.Random(2)
