@@ -304,6 +304,18 @@ def test_language_and_toxicity_on_held_out_rows(spark):
     assert scored.where("(score >= 0.3) != (toxic = 1)").isEmpty()
 
 
+def test_languages_are_learned_behind_a_common_header(spark):
+    """Two made-up languages; all texts start with the same words of the first, and half of them are copies."""
+    rng = random.Random(4)
+    kinds = {"aa": ("schon", "wieder", "nicht", "immer"), "bb": ("toujours", "encore", "jamais", "souvent")}
+    header = " ".join(rng.choices(kinds["aa"], k=200))
+    texts = {k: [" ".join(rng.choices(words, k=2000)) for _ in range(20)] for k, words in kinds.items()}
+    rows = [(f"{header} {t}", k) for k in kinds for t in texts[k] + texts[k][:1] * 20]
+    learned = language.learn_dictionaries(spark.createDataFrame(rows, "text string, lang string"), samples=10)
+    assert learned["bb"].count(b"jamais") > 100 and learned["aa"].count(b"jamais") == 0
+    assert len(learned["bb"]) > 9_000
+
+
 def test_nearest_vectors_match_a_full_search(spark):
     rng = np.random.default_rng(1)
     vectors = rng.normal(size=(600, 8)) * rng.uniform(0.5, 2, (600, 1))
