@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from outletflow.llm import language, mixing, near_duplicates, nearest_vectors, packing, page_text, private_data, quality, repeated_passages, toxicity
+from outletflow.llm import (
+    hard_negatives, language, mixing, near_duplicates, nearest_vectors, packing, page_text, periodic_runs, private_data, quality, repeated_passages, top_products, toxicity,
+)
 
 PSEUDONYM_KEY = b"corpus pseudonyms, first key"
 MAX_LABELLED = 20_000
@@ -87,3 +89,27 @@ def search_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one."""
     vectors = read_table(spark, tables_dir, "embeddings")
     return nearest_vectors.nearest_vectors(vectors, vectors.where(F.col("vec_id") % 20 == 0))
+
+
+def search_exactly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 vectors with the largest whole-number inner product for every twentieth one."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    return top_products.top_products(vectors, vectors.where(F.col("vec_id") % 20 == 0))
+
+
+def mine_hard_negatives(vectors: DataFrame) -> DataFrame:
+    """Hard negatives for every hundredth vector."""
+    return hard_negatives.hard_negatives(vectors, vectors.where(F.col("vec_id") % 100 == 0))
+
+
+def describe_runs(docs: DataFrame) -> DataFrame:
+    """The number of periodic runs of every document, its longest one, and digests of all runs and of the text without repeats."""
+    found = periodic_runs.collapse_runs(docs)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    rows = found.select("doc_id", "collapsed", F.size("runs").cast("bigint").alias("n_runs"), longest.alias("longest"), F.array_join(lines, "").alias("listed"))
+    return rows.select(
+        "doc_id", "n_runs", (-F.col("longest.start")).alias("start"), "longest.length", (-F.col("longest.period")).alias("period"),
+        F.expr("1000 * longest.length div -longest.period").alias("exponent_milli"),
+        F.sha2(F.col("listed").cast("binary"), 256).alias("runs_sha256"), F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )
