@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _ensure_checkpoint_dir(df: DataFrame, checkpoint_dir: str | None) -> None:
+def ensure_checkpoint_dir(df: DataFrame, checkpoint_dir: str | None) -> None:
     """Use the session's checkpoint folder; fall back to ``checkpoint_dir`` only when none is set."""
     sc = df.sparkSession.sparkContext
     if sc.getCheckpointDir() is not None:
@@ -28,7 +28,7 @@ def _ensure_checkpoint_dir(df: DataFrame, checkpoint_dir: str | None) -> None:
 
 def connected_components(nodes: DataFrame, edges: DataFrame, checkpoint_dir: str | None = None) -> DataFrame:
     """``nodes(node)`` and ``edges(src, dst)`` -> ``(node, component)`` with component = smallest node key."""
-    _ensure_checkpoint_dir(nodes, checkpoint_dir)
+    ensure_checkpoint_dir(nodes, checkpoint_dir)
     und = (
         edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
         .unionByName(edges.select(F.col("dst").alias("a"), F.col("src").alias("b")))

@@ -26,15 +26,19 @@ def stockout_days(ledger: DataFrame) -> DataFrame:
     )
 
 
-def days_of_cover(ledger: DataFrame, end: dt.date, window_days: int = COVER_WINDOW_DAYS) -> DataFrame:
-    """Closing stock divided by the average daily sales of the last ``window_days`` days to ``end``."""
+def closing_and_recent_sales(ledger: DataFrame, end: dt.date, window_days: int = COVER_WINDOW_DAYS) -> DataFrame:
+    """``vsp, balance, recent_sales``: closing stock at ``end`` and the sales of the last ``window_days`` days (NULL without a row)."""
     lo = end - dt.timedelta(days=window_days - 1)
     recent = ledger.where((F.col("dt") >= F.lit(lo)) & (F.col("dt") <= F.lit(end))).groupBy("vsp").agg(
-        F.sum("sales").alias("_s")
+        F.sum("sales").alias("recent_sales")
     )
-    closing = closing_balances(ledger, end).select("vsp", "balance")
-    avg = F.coalesce(F.col("_s"), F.lit(0)).cast("double") / F.lit(float(window_days))
-    return closing.join(recent, on="vsp", how="left").select(
+    return closing_balances(ledger, end).select("vsp", "balance").join(recent, on="vsp", how="left")
+
+
+def days_of_cover(ledger: DataFrame, end: dt.date, window_days: int = COVER_WINDOW_DAYS) -> DataFrame:
+    """Closing stock divided by the average daily sales of the last ``window_days`` days to ``end``."""
+    avg = F.coalesce(F.col("recent_sales"), F.lit(0)).cast("double") / F.lit(float(window_days))
+    return closing_and_recent_sales(ledger, end, window_days).select(
         "vsp",
         "balance",
         avg.alias("avg_sales"),

@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .plans import adhoc, branches, forecast, hours, ingest, ledger, orders, rejection, replenishment, sales, stock, triage
+from .plans import adhoc, branches, forecast, hours, ingest, ledger, network, orders, rejection, replenishment, sales, stock, triage
 from .sources.inputs import Inputs
 from .sources.tables import TableStore
 
@@ -293,7 +293,7 @@ def run_nearest_outlet_links(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_branch_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, _, reg = _branch_inputs(spark, tables_dir)
-    return branches.branch_clusters(reg, checkpoint_dir=f"{store_root(spark)}/outletflow/checkpoints")
+    return branches.branch_clusters(reg, checkpoint_dir=_checkpoints(spark))
 
 
 def run_division_branch_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -317,6 +317,26 @@ def run_address_check_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
     return branches.address_check_cases(plan, reg)
 
 
+def _checkpoints(spark: SparkSession) -> str:
+    return f"{store_root(spark)}/outletflow/checkpoints"
+
+
+def run_branch_address_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _, plan, reg = _branch_inputs(spark, tables_dir)
+    return network.branch_address_matches(plan, reg)
+
+
+def run_nearest_open_outlet(spark: SparkSession, tables_dir: str) -> DataFrame:
+    inp, _, reg = _branch_inputs(spark, tables_dir)
+    return network.nearest_open_outlet(inp.table("hours_schedule"), reg, checkpoint_dir=_checkpoints(spark))
+
+
+def run_restocking_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    inp, _, reg = _branch_inputs(spark, tables_dir)
+    book, end = _default_ledger(inp)
+    return network.restocking_plan(book, reg, end, checkpoint_dir=_checkpoints(spark))
+
+
 # -- opening hours -------------------------------------------------------------------
 def run_regional_hours_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hours.regional_hours_report(Inputs(spark, tables_dir).table("hours_schedule"))
