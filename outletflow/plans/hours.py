@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from ..functions import dates, keys
 from ..functions.keys import py_strip
+from ..sources.export import export_by_region
+from ..sources.tables import TableStore
 
 # Service category of outlets that serve companies only.
 CORPORATE_CATEGORY = "обслуживание юридических лиц"
@@ -141,15 +143,19 @@ def hours_conflicts(schedule: DataFrame, hours_raw: DataFrame) -> DataFrame:
 
 def publish_regional_reports(
     schedule: DataFrame,
+    store: TableStore,
     path: str,
     regions: Sequence[tuple[str, str]] = DEFAULT_REGIONS,
     metro_region: str = DEFAULT_METRO_REGION,
     with_vip: bool = True,
     with_ul: bool = True,
-) -> str:
-    """Write one ordered CSV report per region slug, captioned with the whole schedule's period."""
-    from ..sources.export import export_by_region
+) -> DataFrame:
+    """Store the numbered report as ``hours_report`` and write it as ordered CSV files per region slug.
 
+    Each file is captioned with the period of the whole schedule.  Returns the stored report.
+    """
     caption = hours_report_period(schedule).first()["caption"]
-    report = regional_hours_report(schedule, regions, metro_region, with_vip, with_ul)
-    return export_by_region(report, path, caption=caption)
+    store.write("hours_report", regional_hours_report(schedule, regions, metro_region, with_vip, with_ul))
+    report = store.read("hours_report")
+    export_by_region(report, path, caption=caption)
+    return report

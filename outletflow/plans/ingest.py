@@ -17,6 +17,7 @@ from .. import schemas
 from ..functions import dates, keys, numbers, text
 from ..operators.latest import latest_per_key
 from ..operators.upsert import reload_if_nonempty, upsert_by_key
+from ..sources.tables import TableStore
 
 # Warehouse product and operation codes that make up SIM-card sales.
 SIM_PRODUCT_IDS = [435, 557, 558, 559, 613, 635]
@@ -72,9 +73,10 @@ def order_tickets_batch(tickets: DataFrame, registered_since=None) -> DataFrame:
     return schemas.conform(orders, schemas.ORDERS)
 
 
-def load_order_tickets(orders: DataFrame, tickets: DataFrame, registered_since=None) -> DataFrame:
-    """The orders table after upserting a ticket export by id."""
-    return upsert_by_key(orders, order_tickets_batch(tickets, registered_since), ["id"])
+def store_order_tickets(store: TableStore, tickets: DataFrame, registered_since=None) -> DataFrame:
+    """Upsert a ticket export into the stored ``orders`` by id; returns the table."""
+    store.upsert("orders", order_tickets_batch(tickets, registered_since), ["id"])
+    return store.read("orders")
 
 
 # -- automatic deliveries ---------------------------------------------------------
@@ -95,6 +97,13 @@ def auto_deliveries_batch(auto: DataFrame) -> DataFrame:
     return schemas.conform(out, schemas.DELIVERIES)
 
 
+def store_auto_deliveries(store: TableStore, auto: DataFrame) -> DataFrame:
+    """Upsert an automatic-delivery export into the stored ``deliveries``; ids of stored urgent deliveries keep those."""
+    urgent = store.read("deliveries").where(F.col("delivery_type") == 1).select("id")
+    store.upsert("deliveries", auto_deliveries_batch(auto).join(urgent, on="id", how="left_anti"), ["id"])
+    return store.read("deliveries")
+
+
 # -- urgent deliveries ------------------------------------------------------------
 def urgent_deliveries_batch(urgent: DataFrame, orders: DataFrame) -> DataFrame:
     """Deliveries rows (type 1) from a courier export; outlet and department come from ``orders``."""
@@ -113,6 +122,12 @@ def urgent_deliveries_batch(urgent: DataFrame, orders: DataFrame) -> DataFrame:
     return schemas.conform(out, schemas.DELIVERIES)
 
 
+def store_urgent_deliveries(store: TableStore, urgent: DataFrame) -> DataFrame:
+    """Upsert a courier export into the stored ``deliveries``; the orders have to be stored before."""
+    store.upsert("deliveries", urgent_deliveries_batch(urgent, store.read("orders")), ["id"])
+    return store.read("deliveries")
+
+
 def deliveries_table(auto_batch: DataFrame, urgent_batch: DataFrame) -> DataFrame:
     """Automatic and urgent deliveries keyed by id; an id in both keeps the urgent row."""
     return upsert_by_key(auto_batch, urgent_batch, ["id"])
@@ -165,7 +180,7 @@ def load_sales(expense: DataFrame, operations: DataFrame, days: int = SALES_RELO
     return reload_if_nonempty(expense, batch, "dt", cutoff)
 
 
-def reload_stored_sales(store, operations: DataFrame, days: int = SALES_RELOAD_DAYS) -> DataFrame:
+def reload_stored_sales(store: TableStore, operations: DataFrame, days: int = SALES_RELOAD_DAYS) -> DataFrame:
     """``load_sales`` on the stored ``expense`` table; only the days from the cutoff on are written."""
     cutoff = sales_cutoff(store.read("expense"), days)
     if not sim_sales_rows(operations).where(F.col("date_report") >= F.lit(cutoff)).isEmpty():

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .plans import adhoc, branches, forecast, hours, ingest, ledger, network, orders, rejection, replenishment, sales, stock, triage
+from .sources.export import export_report
 from .sources.inputs import Inputs
 from .sources.tables import TableStore
 
@@ -44,21 +45,29 @@ def _store_with_feeds(spark: SparkSession, inp: Inputs, job: str) -> TableStore:
     return store
 
 
+def _published(spark: SparkSession, report: DataFrame, job: str) -> DataFrame:
+    """Export ``report`` with its columns in order; returns it as exported."""
+    path = export_report(report, f"{store_root(spark)}/outletflow/reports/{job}-{uuid.uuid4().hex[:12]}", fmt="parquet")
+    return spark.read.schema(report.schema).parquet(path)
+
+
 # -- ingest ------------------------------------------------------------------
 def run_ingest_order_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Inputs(spark, tables_dir, reuse=False).orders
+    return ingest.store_order_tickets(new_store(spark, "orders"), Inputs(spark, tables_dir).table("order_tickets"))
 
 
 def run_ingest_auto_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Inputs(spark, tables_dir, reuse=False).auto_batch
+    return ingest.store_auto_deliveries(new_store(spark, "auto-deliveries"), Inputs(spark, tables_dir).table("auto_deliveries"))
 
 
 def run_ingest_urgent_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Inputs(spark, tables_dir, reuse=False).urgent_batch
+    store, inp = new_store(spark, "urgent-deliveries"), Inputs(spark, tables_dir)
+    ingest.store_order_tickets(store, inp.table("order_tickets"))
+    return ingest.store_urgent_deliveries(store, inp.table("urgent_deliveries"))
 
 
 def run_ingest_sales_operations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Inputs(spark, tables_dir, reuse=False).expense
+    return ingest.reload_stored_sales(new_store(spark, "sales"), Inputs(spark, tables_dir).table("retail_operations"))
 
 
 def run_sales_by_employee_named(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -68,7 +77,7 @@ def run_sales_by_employee_named(spark: SparkSession, tables_dir: str) -> DataFra
 # -- ledger --------------------------------------------------------------------
 def run_stock_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     inp = Inputs(spark, tables_dir)
-    return ledger.stock_ledger(inp.orders, inp.deliveries, inp.expense)
+    return _published(spark, ledger.stock_ledger(inp.orders, inp.deliveries, inp.expense), "ledger")
 
 
 def run_stock_ledger_from_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -99,7 +108,8 @@ def _triage(spark, tables_dir, per_order):
     inp = Inputs(spark, tables_dir)
     end = _horizon(inp)
     book = ledger.stock_ledger_from_snapshot(inp.orders, inp.deliveries, inp.expense, inp.balances, end=end)
-    return triage.order_triage(inp.orders, inp.deliveries, inp.expense, book, as_of=end, per_order=per_order)
+    report = triage.order_triage(inp.orders, inp.deliveries, inp.expense, book, as_of=end, per_order=per_order)
+    return _published(spark, report, "triage")
 
 
 def run_order_triage(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -220,8 +230,7 @@ def run_ticket_status_transitions(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def run_quarantine_bad_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, bad = orders.split_tickets(Inputs(spark, tables_dir).table("order_tickets"))
-    return bad
+    return orders.quarantine_tickets(Inputs(spark, tables_dir).table("order_tickets"), new_store(spark, "tickets"))
 
 
 def run_reorder_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -273,7 +282,7 @@ def _branch_inputs(spark, tables_dir):
 
 def run_branch_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     inp, plan, reg = _branch_inputs(spark, tables_dir)
-    return branches.branch_reconciliation(plan, reg, inp.table("divisions"))
+    return _published(spark, branches.branch_reconciliation(plan, reg, inp.table("divisions")), "reconciliation")
 
 
 def run_registry_plan_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -339,7 +348,8 @@ def run_restocking_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- opening hours -------------------------------------------------------------------
 def run_regional_hours_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return hours.regional_hours_report(Inputs(spark, tables_dir).table("hours_schedule"))
+    store = new_store(spark, "hours")
+    return hours.publish_regional_reports(Inputs(spark, tables_dir).table("hours_schedule"), store, f"{store.root}/reports/hours")
 
 
 def run_hours_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:

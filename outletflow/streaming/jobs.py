@@ -4,7 +4,8 @@ Each stream reads export files as they land in a folder.  A stateful
 streaming aggregation (no watermark: late rows of any age still count)
 keeps the newest export per key, or the running sum per group, in Spark's
 checkpointed state store; ``foreachBatch`` upserts the keys a micro-batch
-touched into the stored table.  Upserts replace rows by key, so replaying
+touched into the stored table.  An upsert writes only the batch's rows; the
+store merges them from time to time.  Upserts replace rows by key, so replaying
 a micro-batch after a failure gives the same table: together with the
 checkpoint this is exactly-once.
 
@@ -19,9 +20,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from .. import schemas
-from ..operators.upsert import upsert_by_key
 from ..plans import ingest, ledger, orders, triage
 from ..sources.tables import TableStore
 
@@ -41,35 +42,34 @@ def _latest_rows(stream: DataFrame, key: str, order: list[str]) -> DataFrame:
     return stream.groupBy(key).agg(F.max_by(payload, ordering).alias("_row")).select(key, "_row.*")
 
 
-def _start(df: DataFrame, name: str, checkpoint: str, handler: Callable[[DataFrame, int], None], trigger: dict,
-           store: TableStore | None = None) -> StreamingQuery:
-    if store is not None:
-        inner = handler
-
-        def handler(batch: DataFrame, batch_id: int) -> None:
-            with store.lock:
-                inner(batch, batch_id)
+def _start(df: DataFrame, name: str, checkpoint: str, handler: Callable[[DataFrame], None], trigger: dict, store: TableStore) -> StreamingQuery:
+    def locked(batch: DataFrame, batch_id: int) -> None:
+        with store.lock:
+            handler(batch)
 
     return (
         df.writeStream.outputMode("update")
         .queryName(name)
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(handler)
+        .foreachBatch(locked)
         .trigger(**trigger)
         .start()
     )
 
 
+def _stored(store: TableStore, name: str, batch: DataFrame, schema: StructType, keys: list[str]) -> DataFrame:
+    """Upsert ``batch`` and return its rows as stored, so that the state behind the stream is read only once."""
+    return store.spark.read.schema(schema).parquet(store.upsert(name, schemas.conform(batch, schema), keys))
+
+
 # -- tickets -> orders ---------------------------------------------------------------
 def start_ticket_upsert(store: TableStore, tickets: DataFrame, checkpoint: str, trigger: dict, after=None) -> StreamingQuery:
     """Keep ``ticket_latest`` (newest export per ticket) and the parsed ``orders`` table current."""
     latest = _latest_rows(tickets, "ticket_id", ["exported_at", "status", "description", "registered"])
 
-    def handler(batch: DataFrame, batch_id: int) -> None:
-        raw_schema = schemas.ORDER_TICKETS
-        store.write("ticket_latest", upsert_by_key(store.read("ticket_latest", raw_schema), batch.select(*raw_schema.fieldNames()), ["ticket_id"]))
-        parsed = schemas.conform(ingest.parse_tickets(batch), schemas.ORDERS)
-        store.write("orders", upsert_by_key(store.read("orders"), parsed, ["id"]))
+    def handler(batch: DataFrame) -> None:
+        newest = _stored(store, "ticket_latest", batch, schemas.ORDER_TICKETS, ["ticket_id"])
+        parsed = _stored(store, "orders", ingest.parse_tickets(newest), schemas.ORDERS, ["id"])
         if after is not None:
             after(store, parsed)
 
@@ -97,7 +97,7 @@ def refresh_deliveries(store: TableStore, ids: DataFrame | None = None) -> None:
     if ids is None:
         store.write("deliveries", rows)
     else:
-        store.write("deliveries", upsert_by_key(store.read("deliveries"), rows, ["id"]))
+        store.upsert("deliveries", rows, ["id"])
 
 
 def start_delivery_upsert(store: TableStore, auto: DataFrame, urgent: DataFrame, checkpoint: str, trigger: dict) -> list[StreamingQuery]:
@@ -105,15 +105,13 @@ def start_delivery_upsert(store: TableStore, auto: DataFrame, urgent: DataFrame,
     a = _latest_rows(auto, "request_id", ["exported_at", "status", "delivery_date", "vsp"])
     u = _latest_rows(urgent, "order_no", ["exported_at", "state", "order_status", "delivery_date"])
 
-    def on_auto(batch: DataFrame, batch_id: int) -> None:
-        cols = schemas.AUTO_DELIVERIES.fieldNames()
-        store.write("auto_latest", upsert_by_key(store.read("auto_latest", schemas.AUTO_DELIVERIES), batch.select(*cols), ["request_id"]))
-        refresh_deliveries(store, batch.select("request_id"))
+    def on_auto(batch: DataFrame) -> None:
+        newest = _stored(store, "auto_latest", batch, schemas.AUTO_DELIVERIES, ["request_id"])
+        refresh_deliveries(store, newest.select("request_id"))
 
-    def on_urgent(batch: DataFrame, batch_id: int) -> None:
-        cols = schemas.URGENT_DELIVERIES.fieldNames()
-        store.write("urgent_latest", upsert_by_key(store.read("urgent_latest", schemas.URGENT_DELIVERIES), batch.select(*cols), ["order_no"]))
-        refresh_deliveries(store, batch.select("order_no"))
+    def on_urgent(batch: DataFrame) -> None:
+        newest = _stored(store, "urgent_latest", batch, schemas.URGENT_DELIVERIES, ["order_no"])
+        refresh_deliveries(store, newest.select("order_no"))
 
     return [
         _start(a, "auto_delivery_upsert", f"{checkpoint}/auto", on_auto, trigger, store),
@@ -141,9 +139,8 @@ def start_expense_table(store: TableStore, operations: DataFrame, checkpoint: st
         .withColumn("expense_type", F.lit(0))
     )
 
-    def handler(batch: DataFrame, batch_id: int) -> None:
-        rows = schemas.conform(batch, schemas.EXPENSE)
-        store.write("expense", upsert_by_key(store.read("expense"), rows, keys))
+    def handler(batch: DataFrame) -> None:
+        store.upsert("expense", schemas.conform(batch, schemas.EXPENSE), keys)
 
     return _start(sums, "expense_table", checkpoint, handler, trigger, store)
 
@@ -165,15 +162,14 @@ def start_daily_outlet_sales(store: TableStore, operations: DataFrame, checkpoin
         .agg(F.sum("quantity").alias("sales"))
     )
 
-    def handler(batch: DataFrame, batch_id: int) -> None:
-        rows = schemas.conform(batch, DAILY_EMPLOYEE_SALES)
-        store.write("daily_employee_sales", upsert_by_key(store.read("daily_employee_sales", DAILY_EMPLOYEE_SALES), rows, ["vsp", "dt", "employee_id"]))
+    def handler(batch: DataFrame) -> None:
+        rows = _stored(store, "daily_employee_sales", batch, DAILY_EMPLOYEE_SALES, ["vsp", "dt", "employee_id"])
         touched = rows.select("vsp", "dt").distinct()
         detail = store.read("daily_employee_sales", DAILY_EMPLOYEE_SALES).join(touched, on=["vsp", "dt"], how="left_semi")
         fresh = detail.groupBy("vsp", "dt").agg(
             F.sum("sales").cast("bigint").alias("sales"), F.count("employee_id").cast("bigint").alias("n_employees")
         )
-        store.write("daily_outlet_sales", upsert_by_key(store.read("daily_outlet_sales", DAILY_SALES), fresh, ["vsp", "dt"]))
+        store.upsert("daily_outlet_sales", fresh, ["vsp", "dt"])
 
     return _start(per_emp, "daily_outlet_sales", checkpoint, handler, trigger, store)
 
@@ -205,7 +201,7 @@ def refresh_alerts(store: TableStore, changed: DataFrame | None = None) -> None:
     Only orders that share an outlet or department with a changed order, or
     whose stored alert names one, can change their answer.  Their answers are
     recomputed over every order that shares a key with them, which holds all
-    their candidates, and replace the earlier alerts of those orders.  Nothing
+    their candidates, and replace the earlier answers of those orders.  Nothing
     depends on the orders as they were, so a replayed batch mends what a stop
     between the two tables left.
     """
@@ -222,9 +218,13 @@ def refresh_alerts(store: TableStore, changed: DataFrame | None = None) -> None:
     scope = _sharing(current, affected.select("vsp").where(F.col("vsp").isNotNull()).distinct(),
                      affected.select("dep_id").where(F.col("dep_id").isNotNull()).distinct())
     scope = scope.unionByName(affected).distinct()
-    fresh = repeat_order_alerts(scope).join(affected.select("id"), on="id", how="left_semi")
-    kept = store.read("repeat_order_alerts", ALERTS).join(affected.select("id"), on="id", how="left_anti")
-    store.write("repeat_order_alerts", kept.unionByName(fresh))
+    fresh = affected.select("id").join(repeat_order_alerts(scope), on="id", how="left")
+    store.upsert("repeat_order_alerts", schemas.conform(fresh, ALERTS), ["id"])
+
+
+def current_alerts(store: TableStore) -> DataFrame:
+    """The stored alerts; rows without ``id_prev`` are orders that have none any more."""
+    return store.read("repeat_order_alerts", ALERTS).where(F.col("id_prev").isNotNull())
 
 
 def refresh_kpis(store: TableStore, as_of) -> None:
@@ -285,7 +285,7 @@ def maintain_repeat_order_alerts(spark: SparkSession, folder: str, store: TableS
     trigger = trigger or {"availableNow": True}
     q = start_ticket_upsert(store, read_stream(spark, folder, "order_tickets", max_files), f"{checkpoint}/tickets", trigger, after=refresh_alerts)
     run_until_caught_up([q])
-    return store.read("repeat_order_alerts", ALERTS)
+    return current_alerts(store)
 
 
 def maintain_supply_kpis(spark: SparkSession, folder: str, store: TableStore, checkpoint: str, as_of=None, trigger=None, max_files=None) -> DataFrame:

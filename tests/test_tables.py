@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from outletflow import schemas
 from outletflow.operators import upsert
 from outletflow.plans import adhoc, ingest, orders, replenishment
+from outletflow.sources import tables
 from outletflow.sources.inputs import Inputs
 from outletflow.sources.tables import TableStore
 
@@ -154,3 +155,74 @@ def test_order_versions_restore_past_tables(spark, data_dir):
     assert versions.where("version > 1").count() > 0
     tickets.unpersist()
     versions.unpersist()
+
+
+def _files(folder, part=""):
+    return {p: p.stat().st_mtime_ns for p in Path(folder).rglob("*.parquet") if part in str(p)}
+
+
+def test_upserts_write_only_their_rows_and_merge_only_touched_buckets(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path), buckets=8)
+    schema = "id string, part int, v int"
+    expected = {}
+
+    def upsert_rows(rows):
+        expected.update({(r[0], r[1]): r[2] for r in rows})
+        before = _files(tmp_path)
+        path = store.upsert("stock", spark.createDataFrame(rows, schema).coalesce(1), ["id", "part"])
+        assert {p: at for p, at in _files(tmp_path).items() if not str(p).startswith(path)} == before
+        assert {(r.id, r.part): r.v for r in store.read("stock").collect()} == expected
+        assert store.read("stock").count() == len(expected)
+
+    upsert_rows([(f"k{i}", i % 3, i) for i in range(100)] + [(None, 1, 7)])
+    upsert_rows([("k1", 1, -1), ("new", None, 5), (None, 1, 8)])
+    store.merge("stock")
+    merged = _files(tmp_path, "_bucket=")
+    assert len(merged) == 8 and len(_files(tmp_path)) == 8
+    upsert_rows([("k1", 1, -2), ("k1", 1, -2)][:1])
+    stopped = store.upsert("stock", spark.createDataFrame([("k5", 2, 99)], schema), ["id", "part"])
+    (Path(stopped) / "_SUCCESS").unlink()  # as a stopped write leaves it
+    assert {(r.id, r.part): r.v for r in store.read("stock").collect()} == expected
+    upsert_rows([("k5", 2, 99)])
+    store.merge("stock")
+    after = _files(tmp_path, "_bucket=")
+    assert len(after) == 8 and 6 <= len(merged.items() & after.items()) < 8
+    store.merge("stock")
+    assert _files(tmp_path, "_bucket=") == after
+    assert {(r.id, r.part): r.v for r in store.read("stock").collect()} == expected
+
+
+def test_many_loads_leave_few_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_CHANGES", 4)
+    store = TableStore(spark, str(tmp_path), buckets=2)
+    store.write("stock", spark.createDataFrame([(i, 0) for i in range(10)], "id int, v int"))
+    for n in range(15):
+        store.upsert("stock", spark.createDataFrame([(n % 12, n)], "id int, v int").coalesce(1), ["id"])
+    assert {r.id: r.v for r in store.read("stock").collect()} == {i: i + 12 if i < 3 else i for i in range(12)}
+    assert len(list((tmp_path / "stock").iterdir())) <= 7
+    day = dt.date(2021, 1, 1)
+    for n in range(12):
+        store.replace_days("balances", spark.createDataFrame([(str(n), day, Decimal(n))], schemas.BALANCES).coalesce(1), day)
+    assert _rows(store.read("balances")) == [("11", day, Decimal(11))]
+    assert len(list((tmp_path / "balances").iterdir())) <= 6
+
+
+def test_merged_reloads_leave_one_part(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    day = dt.date(2021, 1, 1)
+    for n in range(9):
+        rows = [(str(n), day + dt.timedelta(days=n + i), Decimal(n)) for i in range(3)]
+        store.replace_days("balances", spark.createDataFrame(rows, schemas.BALANCES).coalesce(1), day + dt.timedelta(days=n))
+    before = _rows(store.read("balances"))
+    assert len(before) == 11 and len(list((tmp_path / "balances").iterdir())) == 10
+    other = TableStore(spark, str(tmp_path))  # a later process, which didn't write these folders
+    other.merge("balances")
+    assert len(list((tmp_path / "balances").iterdir())) == 11
+    assert _rows(other.read("balances")) == before
+    store.replace_days("balances", store.read("balances").where("vsp = '8'"), day + dt.timedelta(days=8))
+    store.merge("balances")
+    assert _rows(store.read("balances")) == before
+    assert len(list((tmp_path / "balances").iterdir())) == 2  # its own result, and that of the other process
+    store.upsert("balances", spark.createDataFrame([("x", day, Decimal(1))], schemas.BALANCES), ["vsp", "dt"])
+    store.replace_days("balances", spark.createDataFrame([], schemas.BALANCES), day, day)
+    assert store.read("balances").count() == 10
