@@ -12,13 +12,15 @@ from ..functions.keys import py_strip
 from ..operators.follow import first_stop
 from ..operators.running import total_before
 from ..operators.similar import most_similar, text_words
-from .branches import nearest_outlet_links, plan_keyed
+from .branches import NEW_OUTLET_SUFFIX, nearest_outlet_links, plan_keyed
 from .hours import DAY_OFF
 from .ledger import DEC
 from .stock import COVER_WINDOW_DAYS, closing_and_recent_sales
 
 # Addresses with this share of common words are taken to be the same place.
 ADDRESS_SIMILARITY = 0.7
+# Planned action of an outlet that closes for good.
+CLOSING = "закрытие"
 # SIM cards of one delivered pack.
 PACK = 100
 
@@ -103,3 +105,27 @@ def restocking_plan(
         (F.ceil((F.col("short") - F.col("moved")) / F.lit(pack)) * pack).cast("bigint").alias("to_deliver"),
         F.coalesce("in_registry", F.lit(False)).alias("in_registry"),
     )
+
+
+def closure_impact(plan: DataFrame, registry: DataFrame, expense: DataFrame, days: int = 365, checkpoint_dir: str | None = None) -> DataFrame:
+    """Which outlets take over the customers of outlets planned to close, and the SIM sales that come with them.
+
+    Customers go to the first outlet along the declared nearest-outlet links that stays open.  Outlets with
+    no such neighbour are listed in a row without ``vsp``.  Sales are those of the last ``days`` days.
+    """
+    action = F.lower(py_strip("actions"))
+    closing = plan_keyed(plan).where((action == CLOSING) & ~F.col("vsp_mod").endswith(NEW_OUTLET_SUFFIX)).select("vsp_mod").distinct()
+    last = expense.agg(F.max("dt")).first()[0] or dt.date.max
+    recent = expense.where(F.col("dt") > F.lit(last - dt.timedelta(days=days))).groupBy("vsp").agg(F.sum("expense_cnt").alias("sales"))
+    links = nearest_links(registry).join(closing, "vsp_mod")
+    open_ = links.select(F.col("near_mod").alias("vsp_mod")).distinct().join(closing, "vsp_mod", "left_anti")
+    taken = first_stop(
+        links.select(F.col("vsp_mod").alias("node"), F.col("near_mod").alias("next"), F.col("dist").alias("length")),
+        open_.select(F.col("vsp_mod").alias("node"), F.lit(last).alias("dt")), [last], checkpoint_dir,
+    ).select(F.col("node").alias("vsp_mod"), F.col("stop").alias("taker"))
+    moved = closing.join(taken, "vsp_mod", "left").join(recent.withColumnRenamed("vsp", "vsp_mod"), "vsp_mod", "left")
+    totals = moved.groupBy(F.col("taker").alias("vsp")).agg(
+        F.array_sort(F.collect_list("vsp_mod")).alias("closing"), F.coalesce(F.sum("sales"), F.lit(0)).cast("bigint").alias("sales_added")
+    )
+    own = F.when(F.col("vsp").isNotNull(), F.coalesce("sales", F.lit(0))).cast("bigint").alias("sales")
+    return totals.join(recent, "vsp", "left").select("vsp", "closing", own, "sales_added")

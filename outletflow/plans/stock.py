@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -82,3 +84,66 @@ def reported_vs_computed_stock(ledger: DataFrame) -> DataFrame:
         F.max(diff).cast(DEC).alias("max_abs_diff"),
         F.count_if(F.col("order_balance") == 0).cast("bigint").alias("n_zero_reports"),
     )
+
+
+def stock_age(ledger: DataFrame, end: dt.date) -> DataFrame:
+    """The deliveries that each outlet's stock at ``end`` came from, if the oldest units are sold first.
+
+    What the deliveries don't cover is a row without a date.
+    """
+    closing = closing_balances(ledger, end).where(F.col("balance") > 0).select("vsp", "balance")
+    newest_first = Window.partitionBy("vsp").orderBy(F.desc("dt")).rowsBetween(Window.unboundedPreceding, -1)
+    arrived = ledger.where((F.col("delivery") > 0) & (F.col("dt") <= F.lit(end))).select("vsp", "dt", "delivery")
+    arrived = arrived.withColumn("newer", F.coalesce(F.sum("delivery").over(newest_first), F.lit(0)))
+    traced = arrived.join(closing, "vsp").where(F.col("newer") < F.col("balance")).select(
+        "vsp", "dt", F.least("delivery", F.col("balance") - F.col("newer")).cast(DEC).alias("units"), F.datediff(F.lit(end), "dt").alias("age_days")
+    )
+    covered = traced.groupBy("vsp").agg(F.sum("units").alias("covered"))
+    left = (F.col("balance") - F.coalesce("covered", F.lit(0))).cast(DEC)
+    untraced = closing.join(covered, "vsp", "left").select("vsp", F.lit(None).cast("date").alias("dt"), left.alias("units"), F.lit(None).cast("int").alias("age_days"))
+    return traced.unionByName(untraced.where(F.col("units") > 0))
+
+
+def _replayed(sales: np.ndarray, levels: np.ndarray, lead_days: int, pack: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Short days, ordered packs and summed stock for each reorder level, over consecutive days of ``sales``."""
+    stock, coming = levels + pack, np.zeros((lead_days, len(levels)), np.int64)
+    on_order, short, packs, held = (np.zeros(len(levels), np.int64) for _ in range(4))
+    for day, sold in enumerate(sales.tolist()):
+        arriving = coming[day % lead_days]
+        stock = stock + arriving - sold
+        on_order = on_order - arriving
+        missing = levels - stock - on_order
+        ordered = np.where(missing >= 0, missing // pack + 1, 0)
+        coming[day % lead_days] = ordered * pack
+        on_order = on_order + ordered * pack
+        short += stock < 0
+        packs += ordered
+        held += np.maximum(stock, 0)
+    return short, packs, held
+
+
+def reorder_levels(daily_sales: DataFrame, lead_days: int = 7, pack: int = 100, short_percent: int = 5) -> DataFrame:
+    """The lowest stock level at which reordering keeps an outlet short on at most ``short_percent`` of its days.
+
+    Each outlet's days (``vsp, dt, sales``; a few hundred at most, however large the outlet) are replayed at
+    many levels at once, from 0 up, until one is good enough.
+    """
+
+    def lowest(table: pa.Table) -> pa.Table:
+        days = table["dt"].cast(pa.int32()).to_numpy()
+        sales = np.zeros(days.max() - days.min() + 1, np.int64)
+        np.add.at(sales, days - days.min(), table["sales"].to_numpy())
+        start, width = 0, 256
+        while True:
+            levels = np.arange(start, start + width)
+            short, packs, held = _replayed(sales, levels, lead_days, pack)
+            enough = np.flatnonzero(100 * short <= short_percent * len(sales))
+            if len(enough):
+                break
+            start, width = start + width, min(2 * width, 1 << 14)
+        i = enough[0]
+        row = {"vsp": table["vsp"][0].as_py(), "n_days": len(sales), "reorder_level": int(levels[i]), "short_days": int(short[i]), "packs": int(packs[i])}
+        return pa.Table.from_pylist([row | {"mean_stock": float(held[i] / len(sales))}])
+
+    rows = daily_sales.where((F.col("vsp") != "") & F.col("dt").isNotNull()).select("vsp", "dt", F.coalesce("sales", F.lit(0)).cast("bigint").alias("sales"))
+    return rows.groupBy("vsp").applyInArrow(lowest, "vsp string, n_days bigint, reorder_level bigint, short_days bigint, packs bigint, mean_stock double")

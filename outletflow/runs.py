@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .plans import adhoc, branches, forecast, hours, ingest, ledger, network, orders, rejection, replenishment, sales, stock, triage
+from .plans import adhoc, branches, forecast, hours, ingest, ledger, network, orders, rejection, repair, replenishment, sales, stock, triage
 from .sources.export import export_report
 from .sources.inputs import Inputs
 from .sources.tables import TableStore
@@ -138,6 +138,20 @@ def run_outlet_sales_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return triage.outlet_sales_buckets(inp.expense, as_of=_horizon(inp))
 
 
+def run_triage_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    inp = Inputs(spark, tables_dir)
+    book = ledger.stock_ledger(inp.orders, inp.deliveries, inp.expense, end=dt.date.max)
+    return triage.triage_backtest(inp.orders, inp.deliveries, book)
+
+
+def run_outlet_key_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    store, inp = new_store(spark, "repair"), Inputs(spark, tables_dir)
+    ingest.store_order_tickets(store, inp.table("order_tickets"))
+    ingest.store_auto_deliveries(store, inp.table("auto_deliveries"))
+    ingest.store_urgent_deliveries(store, inp.table("urgent_deliveries"))
+    return repair.repair_outlet_keys(store)
+
+
 # -- ledger analytics ------------------------------------------------------------
 def _default_ledger(inp: Inputs):
     end = _horizon(inp)
@@ -154,6 +168,15 @@ def run_days_of_cover(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stock.days_of_cover(book, end)
 
 
+def run_stock_age(spark: SparkSession, tables_dir: str) -> DataFrame:
+    book, end = _default_ledger(Inputs(spark, tables_dir))
+    return stock.stock_age(book, end)
+
+
+def run_reorder_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stock.reorder_levels(sales.daily_outlet_sales(Inputs(spark, tables_dir).table("retail_operations")))
+
+
 def run_monthly_outlet_movements(spark: SparkSession, tables_dir: str) -> DataFrame:
     inp = Inputs(spark, tables_dir)
     book, _ = _default_ledger(inp)
@@ -346,6 +369,11 @@ def run_restocking_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return network.restocking_plan(book, reg, end, checkpoint_dir=_checkpoints(spark))
 
 
+def run_closure_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    inp, plan, reg = _branch_inputs(spark, tables_dir)
+    return network.closure_impact(plan, reg, inp.expense, checkpoint_dir=_checkpoints(spark))
+
+
 # -- opening hours -------------------------------------------------------------------
 def run_regional_hours_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = new_store(spark, "hours")

@@ -32,6 +32,8 @@ def _norm(v):
         return round(float(v), 6)
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 6)
+    if isinstance(v, list):
+        return tuple(_norm(x) for x in v)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     return v
