@@ -3,7 +3,8 @@
 The space is split into lists of about equal size.  A vector near a border is in several lists.  The
 lists' centroids form a graph that each worker searches in memory, and a query reads the lists with the
 nearest centroids.  How many it takes depends on the data and grows with the table, so it is measured: a
-few queries are compared with all vectors.
+few queries are compared with all vectors.  The nearest lists are read first: the last of the best found
+there is the least that vectors of the other lists have to reach, so most of those return nothing.
 """
 
 from __future__ import annotations
@@ -83,7 +84,7 @@ class Lists:
         return rows, near[rows, places]
 
     def read_by(self, queries: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a query's place and one of the ``width`` lists that it reads."""
+        """Pairs of a query's place and one of the ``width`` lists that it reads, nearest first."""
         near = self.search(self.lifted(queries, True), max(width, 32))[0][:, :width]
         return np.repeat(np.arange(len(near)), near.shape[1]), near.reshape(-1)
 
@@ -153,31 +154,50 @@ def nearest_vectors(
     width = max(_lists_to_read(lists, data, asked, k, replicas, border, recall, probes), -(-8 * k * count // total))
     shared = data.sparkSession.sparkContext.broadcast(lists)
 
-    def assign(batch: pa.RecordBatch, queries: bool) -> pa.RecordBatch:
+    first = int(np.ceil(width**0.5))
+
+    def assign(batch: pa.RecordBatch, turn: int | None) -> pa.RecordBatch:
+        """Vectors with the lists that hold them, or queries with those they read in their first or second turn."""
         values = _matrix(batch["vector"])
         chosen_rows, chosen = [], []
         for start in range(0, len(values), 1024):
             part = values[start : start + 1024]
-            rows, near = shared.value.read_by(part, width) if queries else shared.value.holding(part, replicas, border)
+            if turn is None:
+                rows, near = shared.value.holding(part, replicas, border)
+            else:
+                rows, near = shared.value.read_by(part, width)
+                place = np.arange(len(rows)) % (len(rows) // len(part))
+                rows, near = (x[(place >= first) == bool(turn)] for x in (rows, near))
             chosen_rows.append(rows + start)
             chosen.append(near)
         rows = pa.array(np.concatenate(chosen_rows))
-        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(chosen), pa.int64()), batch["id"].take(rows), batch["vector"].take(rows)], ["list", "id", "vector"])
+        others = [batch[c].take(rows) for c in batch.schema.names]
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(chosen), pa.int64()), *others], ["list", *batch.schema.names])
 
     def compare(asked, held):
         ids, sources = held["id"].to_numpy(), asked["id"].to_numpy()
         out = [np.empty(0, np.int64)] * 2 + [np.empty(0)]
         if len(ids) and len(sources):
             query, at, scores = _best_of_each(sources, _matrix(asked["vector"]), ids, _matrix(held["vector"]), k)
-            out = [sources[query], ids[at], scores]
+            enough = scores >= asked["least"].to_numpy()[query]
+            out = [sources[query[enough]], ids[at[enough]], scores[enough]]
         return pa.table(dict(zip(("query_id", "vec_id", "score"), out, strict=True)))
 
+    def best(found: DataFrame) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+        return found.distinct().withColumn("rank", rank).where(F.col("rank") <= k)
+
     schema = "list bigint, id bigint, vector array<double>"
-    postings = data.mapInArrow(per_batch(lambda batch: assign(batch, False)), schema)
-    reads = asked.mapInArrow(per_batch(lambda batch: assign(batch, True)), schema)
-    found = reads.groupBy("list").cogroup(postings.groupBy("list")).applyInArrow(compare, "query_id bigint, vec_id bigint, score double")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.distinct().withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    postings = data.mapInArrow(per_batch(lambda batch: assign(batch, None)), schema)
+
+    def search(asked: DataFrame, turn: int) -> DataFrame:
+        reads = asked.mapInArrow(per_batch(lambda batch: assign(batch, turn)), f"{schema}, least double")
+        return reads.groupBy("list").cogroup(postings.groupBy("list")).applyInArrow(compare, "query_id bigint, vec_id bigint, score double")
+
+    found = written(best(search(asked.withColumn("least", F.lit(float("-inf"))), 0)))
+    least = found.where(F.col("rank") == k).select(F.col("query_id").alias("id"), F.col("score").alias("least"))
+    asked = asked.join(least, "id", "left").withColumn("least", F.coalesce("least", F.lit(float("-inf"))))
+    return best(found.drop("rank").unionByName(search(asked, 1))).select("query_id", "rank", "vec_id", "score")
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
