@@ -4,25 +4,31 @@ A document is the multiset of its runs of five words.  BagMinHash signatures est
 Jaccard similarity: each element starts Poisson processes over a hierarchy of weight intervals, and a
 signature value is the earliest point that falls within the element's weight.  Documents that agree in
 a band of values are candidates, whose multisets are then compared.
+
+Comparing all pairs of candidates would take the square of a group's size.  So bands that the same documents
+share count once, and each document is first compared with a few that stand for its candidates.  What is
+left is compared within tasks, which return only links that join two classes.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from outletflow.llm.scratch import has_unique_ids, numbered, written
+from outletflow.llm.scratch import discard, has_unique_ids, numbered, written
 from outletflow.llm.words import mixed, per_batch, run_hashes, word_hashes
 
 SHINGLE = 5
 #: At a similarity of 0.8 a pair shares one of the bands with a probability of 0.9999.
 BANDS, ROWS = 24, 5
-PARTNERS = 3
-FEW_PAIRS = 100_000
+#: How often each open candidate is compared with one that stands for its bucket, before tasks compare the rest.
+CENTRE_ROUNDS = 3
 ELEMENTS_AT_ONCE = 400_000
+#: Runs of words that one task compares with each other.
+ELEMENTS_PER_CELL = 2_000_000
 
 _UNIT = 2.0**-53
 
@@ -139,7 +145,10 @@ def near_duplicate_classes(docs: DataFrame, id: str = "doc_id", text: str = "tex
 
     distinct = signed.join(first.select(F.col("first").alias("row")), "row")
     places = distinct.select("row", F.explode("bands").alias("bucket"))
-    shared = places.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    # Close copies share most bands, and only with each other: one of the buckets with the same members will do.
+    members = [F.count("*").alias("size"), F.bit_xor(F.xxhash64("row")).alias("all"), F.min("row").alias("first"), F.max("row").alias("last")]
+    shared = places.groupBy("bucket").agg(*members).where("size > 1")
+    shared = shared.groupBy("size", "all", "first", "last").agg(F.min("bucket").alias("bucket")).select("bucket", "size")
     places = written(places.join(shared, "bucket"))
     members = places.select("row").distinct()
     bags = written(texts.join(members, "row").mapInArrow(per_batch(_bags), "row bigint, bag binary"))
@@ -195,85 +204,106 @@ def _components(links: DataFrame) -> DataFrame:
     return labels.where("node != component").select("node", "component")
 
 
-def _elements(batch: pa.RecordBatch) -> pa.RecordBatch:
-    bags = [_numbered_copies(b) for b in batch["bag"].to_pylist()]
-    at = np.repeat(np.arange(len(bags)), [len(b) for b in bags])
-    kept = batch.select(["row", "label"]).take(pa.array(at))
-    sizes = np.array([len(b) for b in bags], np.int64)[at]
-    return pa.RecordBatch.from_arrays([*kept.columns, pa.array(sizes), pa.array(np.concatenate(bags))], ["row", "label", "size", "element"])
-
-
-def _across_labels(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
-    """``rows`` joined with ``others`` on ``key``, with all pairs whose ``label`` and ``other`` differ.
-
-    Of a key's rows, those with its most frequent label aren't joined with each other, so that a large
-    class costs no more than about its number of pairs with outsiders.  Some pairs of equal labels remain."""
-    sizes = rows.groupBy(key, "label").agg(F.count("*").alias("n"))
-    largest = sizes.groupBy(key).agg(F.max_by("label", F.struct("n", "label")).alias("largest"))
-    partners = F.when(F.col("label") == F.col("largest"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))
-    rows = rows.join(largest, key).withColumn("in_largest", F.explode(partners)).drop("largest")
-    others = others.join(largest, key).withColumn("in_largest", F.col("other") == F.col("largest")).drop("largest")
-    return rows.join(others, [key, "in_largest"]).drop("in_largest")
-
-
-def _pairs_by_rare_runs(labelled: DataFrame, bags: DataFrame, similarity: float) -> DataFrame:
-    """``src, dst`` of different labels, among them all that are alike.
-
-    If the runs of all documents are ordered from rare to frequent, two alike documents share a run near
-    their start: within the first ``1 - similarity`` of the longer one.  Edited copies of one text start
-    with the runs that only their own edits have, so they meet few others."""
-    runs = labelled.join(bags, "row").mapInArrow(per_batch(_elements), "row bigint, label bigint, size bigint, element bigint")
-    runs = written(runs)
-    counts = runs.groupBy("element").agg(F.count("*").alias("n")).where("n > 1")
-    of_row = Window.partitionBy("row")
-    alone = F.col("size") - F.count("*").over(of_row)
-    ranked = runs.join(counts, "element").withColumn("place", alone + F.row_number().over(of_row.orderBy("n", "element")))
-
-    def within(share: float) -> Column:
-        return F.col("place") <= F.col("size") - F.ceil(F.col("size") * share - 1e-6) + 1
-
-    longer = written(ranked.where(within(similarity)).withColumn("early", within(2 * similarity / (1 + similarity))))
-    shorter = longer.where("early").select("element", F.col("row").alias("src"), F.col("label").alias("other"), F.col("size").alias("length"))
-    order = F.struct("length", "src") < F.struct("size", "row")
-    near = order & (F.col("label") != F.col("other")) & (F.col("length") >= F.col("size") * similarity - 1e-6)
-    return _across_labels(longer, shorter, "element").where(near).select("src", F.col("row").alias("dst")).distinct()
+def _links_in_cell(cell: pa.Table, similarity: float) -> pa.Table:
+    """``src, dst``: labels of a cell's documents that alike documents connect, as few as it takes.
+
+    If the runs of all documents are ordered from rare to frequent, two alike documents share one within the
+    first ``1 - similarity`` of each.  So a document is compared only with those it meets there."""
+    bags = [_numbered_copies(b) for b in cell["bag"].to_pylist()]
+    sizes = np.array([len(b) for b in bags])
+    owner = np.repeat(np.arange(len(bags)), sizes)
+    _, element, counts = np.unique(np.concatenate(bags), return_inverse=True, return_counts=True)
+    rank = np.empty(len(counts), np.int64)
+    rank[np.argsort(counts, kind="stable")] = np.arange(len(counts))
+    order = np.lexsort((rank[element], owner))
+    element, begins = element[order], np.cumsum(sizes) - sizes
+    early = np.arange(len(element)) - begins[owner] <= (sizes - np.ceil(sizes * similarity - 1e-6))[owner]
+
+    def holders(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The documents at these places by element, and where each element's begin."""
+        return owner[places][np.argsort(element[places], kind="stable")], np.append(0, np.cumsum(np.bincount(element[places], minlength=len(counts))))
+
+    def meeting(elements: np.ndarray, found: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+        documents, edges = found
+        lengths = edges[elements + 1] - edges[elements]
+        ends = np.cumsum(lengths)
+        return documents[np.arange(ends[-1]) + np.repeat(edges[elements] - (ends - lengths), lengths)]
+
+    everywhere, at_start = holders(np.arange(len(element))), holders(np.flatnonzero(early))
+    labels, links = cell["label"].to_numpy().copy(), []
+    for i, begin in enumerate(begins.tolist()):
+        own = element[begin : begin + sizes[i]]
+        near = np.unique(meeting(own[early[begin : begin + sizes[i]]], at_start))
+        near = near[labels[near] != labels[i]]
+        if not len(near):
+            continue
+        shared = np.bincount(meeting(own, everywhere), minlength=len(bags))[near]
+        for label in np.unique(labels[near[shared / (sizes[i] + sizes[near] - shared) >= similarity]]).tolist():
+            links.append((labels[i], label))
+            labels[labels == label] = labels[i]
+    return pa.table({"src": pa.array([a for a, _ in links], pa.int64()), "dst": pa.array([b for _, b in links], pa.int64())})
+
+
+def _in_cells(rows: DataFrame) -> DataFrame:
+    """``rows(bucket, row, label, bag)`` dealt to cells, so that any two of a bucket with different labels meet.
+
+    A small bucket is one cell.  In a large one the documents of its most frequent label needn't meet each
+    other: blocks of the others meet each other and the blocks of that label."""
+    length = F.length("bag") / 4
+    sizes = rows.groupBy("bucket", "label").agg(F.sum(length).alias("n"))
+    largest = sizes.groupBy("bucket").agg(F.max_by("label", F.struct("n", "label")).alias("largest"), F.max("n").alias("most"), F.sum("n").alias("all"))
+
+    def blocks(total: Column) -> Column:
+        return F.greatest(F.ceil(total / (ELEMENTS_PER_CELL / 2)), F.lit(1)).cast("int")
+
+    small = F.col("all") <= ELEMENTS_PER_CELL
+    rows = rows.join(largest, "bucket").withColumns({"others": blocks(F.col("all") - F.col("most")), "alike": blocks(F.col("most"))})
+    is_largest = F.col("label") == F.col("largest")
+    block = F.pmod(F.xxhash64("row"), F.when(is_largest, F.col("alike")).otherwise(F.col("others"))).cast("int")
+    rows = rows.withColumn("block", block)
+    with_others = F.transform(F.sequence(F.lit(0), F.col("others") - 1), lambda i: F.struct(F.least(i, "block").alias("i"), F.greatest(i, "block").alias("j")))
+    with_largest = F.transform(F.sequence(F.lit(0), F.col("alike") - 1), lambda j: F.struct(F.col("block").alias("i"), (j + F.col("others")).alias("j")))
+    from_largest = F.transform(F.sequence(F.lit(0), F.col("others") - 1), lambda i: F.struct(i.alias("i"), (F.col("block") + F.col("others")).alias("j")))
+    whole = F.array(F.struct(F.lit(0).alias("i"), F.lit(0).alias("j")))
+    cells = F.when(small, whole).when(is_largest, from_largest).otherwise(F.concat(with_others, with_largest))
+    return rows.select("bucket", "row", "label", "bag", F.explode(cells).alias("cell")).select("bucket", "cell.i", "cell.j", "row", "label", "bag")
+
+
+def _open(places: DataFrame, labels: DataFrame) -> DataFrame:
+    """``bucket, row, label, company`` of the buckets that still hold different labels."""
+    labelled = places.select("bucket", "row").join(labels, "row")
+    mixed_ = labelled.groupBy("bucket").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least != most").select("bucket")
+    return written(labelled.join(mixed_, "bucket"))
 
 
 def _linked_classes(places: DataFrame, bags: DataFrame, similarity: float) -> DataFrame:
     """``row, label`` for all rows with a bucket; connected documents have the same label, their smallest row.
 
-    Comparing all pairs of a bucket would take the square of its size.  In each round every document
-    is compared with a few that stand for its buckets, and all labels that alike documents connect
-    become one.  Documents with much company in their buckets, such as the original among its edited
-    copies, are likelier to stand for a bucket.  Equal labels need no more comparisons.  When few pairs
-    with different labels are left, all of them are compared.  When many are left and rounds no longer
-    help, those that share a rare run are."""
-    labels = written(places.groupBy("row").agg(F.col("row").alias("label"), F.sum("size").cast("double").alias("company")))
-    budget, before, last, turn = max(FEW_PAIRS, places.count()), float("inf"), False, 0
-    while not last:
-        labelled = places.join(labels, "row")
-        sizes = labelled.groupBy("bucket", "label").agg(F.count("*").alias("n"))
-        open_buckets = sizes.groupBy("bucket").agg(F.count("*").alias("labels"), ((F.sum("n") ** 2 - F.sum(F.col("n") ** 2)) / 2).alias("pairs")).where("labels > 1")
-        left = open_buckets.agg(F.sum("pairs")).first()[0] or 0
-        if not left:
-            break
-        open_ = labelled.join(open_buckets.select("bucket"), "bucket")
-        last = left <= budget or left > before / 2
-        if left <= budget:
-            other = open_.select("bucket", F.col("row").alias("dst"), F.col("label").alias("other"))
-            pairs = _across_labels(open_.select("bucket", "row", "label"), other, "bucket").where("label < other").select(F.col("row").alias("src"), "dst").distinct()
-        elif last:
-            pairs = _pairs_by_rare_runs(open_.select("row", "label").distinct(), bags, similarity)
-        else:
-            chance = F.pmod(F.xxhash64(F.lit(turn), "row"), F.lit(1 << 20)) / (1 << 20) if turn else F.lit(1.0)
-            centres = open_.groupBy("bucket").agg(F.max_by(F.struct("row", "label"), F.struct(F.col("company") * chance, "row")).alias("centre"))
-            near = open_.join(centres, "bucket").where("label != centre.label").groupBy(F.col("row").alias("src"), F.col("centre.row").alias("dst")).count()
-            best = F.row_number().over(Window.partitionBy("src").orderBy(F.desc("count"), "dst"))
-            pairs = near.withColumn("best", best).where(F.col("best") <= PARTNERS).select("src", "dst")
+    Any two documents of a bucket are compared, unless others connect them already.  In the first rounds
+    all are compared with one document that stands for the bucket, which then leaves it: the one with most
+    company in its buckets, such as the original among its edited copies.  That settles small buckets and
+    most copies.  Tasks compare what is left."""
+    labels = written(places.groupBy("row").agg(F.col("row").alias("label"), F.sum("size").alias("company")))
+
+    def merged(links: DataFrame) -> DataFrame:
+        joined = _components(links).withColumnRenamed("node", "label")
+        return written(labels.join(joined, "label", "left").select("row", F.coalesce("component", "label").alias("label"), "company"))
+
+    open_ = _open(places, labels)
+    for _ in range(CENTRE_ROUNDS):
+        if open_.isEmpty():
+            return labels
+        centres = open_.groupBy("bucket").agg(F.max_by(F.struct("row", "label"), F.struct("company", "row")).alias("centre"))
+        around = written(open_.join(centres, "bucket").where("row != centre.row").select("bucket", "row", "label", "centre"))
+        pairs = around.where("label != centre.label").select(F.col("row").alias("src"), F.col("centre.row").alias("dst")).distinct()
         ends = _alike(pairs, bags, similarity)
         for end, label in (("src", "one"), ("dst", "two")):
             ends = ends.join(labels.select(F.col("row").alias(end), F.col("label").alias(label)), end)
-        merged = _components(ends.select(F.col("one").alias("src"), F.col("two").alias("dst")))
-        labels = labels.join(merged.withColumnRenamed("node", "label"), "label", "left").select("row", F.coalesce("component", "label").alias("label"), "company")
-        labels, before, turn = written(labels), left, turn + 1
-    return labels
+        before, labels = labels, merged(ends.select(F.col("one").alias("src"), F.col("two").alias("dst")))
+        discard(before, open_)
+        open_ = _open(around, labels)
+        discard(around)
+    if open_.isEmpty():
+        return labels
+    cells = _in_cells(open_.join(bags, "row")).groupBy("bucket", "i", "j")
+    return merged(cells.applyInArrow(lambda cell: _links_in_cell(cell, similarity), "src bigint, dst bigint"))

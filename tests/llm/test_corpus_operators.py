@@ -93,9 +93,11 @@ def test_signatures_estimate_the_weighted_similarity():
     assert abs(np.mean(errors)) < 0.015
 
 
-def test_many_edited_copies_of_one_text(spark, monkeypatch):
-    """Classes equal those of a comparison of all pairs when buckets hold far more pairs than are compared."""
-    monkeypatch.setattr(near_duplicates, "FEW_PAIRS", 0)
+@pytest.mark.parametrize("rounds, elements", [(3, 2_000_000), (0, 2_000_000), (1, 3_000)])
+def test_many_edited_copies_of_one_text(spark, monkeypatch, rounds, elements):
+    """Classes equal those of a comparison of all pairs, with and without rounds before, and in one or many cells."""
+    monkeypatch.setattr(near_duplicates, "CENTRE_ROUNDS", rounds)
+    monkeypatch.setattr(near_duplicates, "ELEMENTS_PER_CELL", elements)
     rng = random.Random(5)
     original = [f"w{i}" for i in range(150)]
     texts = []
@@ -122,33 +124,42 @@ def test_many_edited_copies_of_one_text(spark, monkeypatch):
     assert 20 < len({root(i) for i in range(len(texts))}) < 240
 
 
-def test_rare_runs_find_all_alike_pairs(spark):
-    """No alike pair is missed among texts of different lengths with repeated words, and equal labels are left out."""
+def test_links_of_a_cell_connect_what_is_alike():
+    """Texts of different lengths with repeated words; some labels are shared from the start."""
     rng = random.Random(8)
     base = [f"w{i % 70}" for i in range(120)]
     texts = []
     for _ in range(120):
-        words = list(base[: rng.randint(95, 120)])
-        for place in rng.sample(range(95), rng.randint(0, 6)):
+        words = list(base[: rng.randint(80, 120)])
+        for place in rng.sample(range(80), rng.randint(0, 8)):
             words[place] = f"x{rng.randrange(9)}"
         texts.append(" ".join(words))
     bags = [near_duplicates.packed_bag(t.encode()) for t in texts]
-    labels = [i // 2 for i in range(len(texts))]
-    alike = {(i, j) for j in range(len(texts)) for i in range(j) if labels[i] != labels[j] and near_duplicates.bag_similarity(bags[i], bags[j]) >= 0.8}
-    labelled = spark.createDataFrame(list(enumerate(labels)), "row bigint, label bigint")
-    stored = spark.createDataFrame([(i, bytearray(b)) for i, b in enumerate(bags)], "row bigint, bag binary")
-    pairs = {tuple(sorted((r.src, r.dst))) for r in near_duplicates._pairs_by_rare_runs(labelled, stored, 0.8).collect()}
-    assert alike and alike <= pairs
-    assert all(labels[i] != labels[j] for i, j in pairs)
-
-
-def test_a_large_class_is_not_joined_with_itself(spark):
-    labels = [0] * 400 + [1, 1, 2]
-    rows = spark.createDataFrame([(7, i, label) for i, label in enumerate(labels)], "bucket int, row int, label int")
-    others = rows.select("bucket", F.col("row").alias("dst"), F.col("label").alias("other"))
-    joined = [(r.row, r.dst) for r in near_duplicates._across_labels(rows, others, "bucket").collect()]
-    across = {(i, j) for i, a in enumerate(labels) for j, b in enumerate(labels) if a != b}
-    assert across <= set(joined) and len(joined) <= 1.1 * len(across)
+    labels = np.arange(120) // 2
+    links = near_duplicates._links_in_cell(pa.table({"label": labels, "bag": pa.array(bags, pa.binary())}), 0.8).to_pylist()
+    expected, found = labels.copy(), labels.copy()
+    for j in range(120):
+        for i in range(j):
+            if near_duplicates.bag_similarity(bags[i], bags[j]) >= 0.8:
+                expected[expected == expected[j]] = expected[i]
+    for link in links:
+        found[found == found[link["src"] * 2]] = found[link["dst"] * 2]
+    assert {tuple(np.flatnonzero(expected == x)) for x in expected} == {tuple(np.flatnonzero(found == x)) for x in found}
+    assert len(links) == 60 - len(set(expected.tolist())) and 1 < len(set(expected.tolist())) < 50
+
+
+def test_different_labels_meet_in_a_cell(spark, monkeypatch):
+    """A class much larger than a cell isn't compared with itself, so its rows go to few cells."""
+    monkeypatch.setattr(near_duplicates, "ELEMENTS_PER_CELL", 200)
+    labels = [0] * 400 + [1, 1, 2] + list(range(3, 60))
+    rows = [(7, i, label, bytearray(20)) for i, label in enumerate(labels)] + [(8, i, i, bytearray(4)) for i in range(5)]
+    cells = defaultdict(set)
+    for r in near_duplicates._in_cells(spark.createDataFrame(rows, "bucket int, row int, label int, bag binary")).collect():
+        cells[r.bucket, r.i, r.j].add(r.row)
+    met = {(a, b) for (bucket, _, _), found in cells.items() if bucket == 7 for a in found for b in found}
+    assert all((a, b) in met for a, x in enumerate(labels) for b, y in enumerate(labels) if x != y)
+    assert max(map(len, cells.values())) < 80 and sum(1 for found in cells.values() if 0 in found) <= 4
+    assert [found for (bucket, _, _), found in cells.items() if bucket == 8] == [set(range(5))]
 
 
 def test_near_duplicate_classes(spark):
