@@ -150,7 +150,8 @@ def near_duplicate_classes(docs: DataFrame, id: str = "doc_id", text: str = "tex
     shared = places.groupBy("bucket").agg(*members).where("size > 1")
     shared = shared.groupBy("size", "all", "first", "last").agg(F.min("bucket").alias("bucket")).select("bucket", "size")
     places = written(places.join(shared, "bucket"))
-    members = places.select("row").distinct()
+    # Written first, so that Spark knows how few they are and needn't shuffle the texts for them.
+    members = written(places.select("row").distinct())
     bags = written(texts.join(members, "row").mapInArrow(per_batch(_bags), "row bigint, bag binary"))
     linked = _linked_classes(places, bags, similarity)
 
@@ -170,7 +171,7 @@ def drop_near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text"
     if not has_unique_ids(docs, id):
         own = "__row"
         rows = written(docs.orderBy(F.asc_nulls_last(id), text).withColumn(own, F.monotonically_increasing_id()))
-    surplus = near_duplicate_classes(rows, own, text, similarity).where("row != class_row").select(own)
+    surplus = written(near_duplicate_classes(rows, own, text, similarity).where("row != class_row").select(own))
     return rows.join(surplus, own, "left_anti").select(docs.columns)
 
 
