@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -54,7 +55,10 @@ def plan_mix(sizes: DataFrame, weights: dict | None = None, total_share: float =
     for s in names:
         whole, words = divmod(round(targets[s]), totals[s]) if totals[s] else (0, 0)
         rows.append((s, totals[s], targets[s], whole, words))
-    plan = sizes.sparkSession.createDataFrame(rows, "source string, source_size bigint, target double, whole bigint, words bigint")
+    # An Arrow table needs no Python workers to become rows.
+    columns = {"source": pa.string(), "source_size": pa.int64(), "target": pa.float64(), "whole": pa.int64(), "words": pa.int64()}
+    values = [pa.array([row[i] for row in rows], kind) for i, kind in enumerate(columns.values())]
+    plan = sizes.sparkSession.createDataFrame(pa.Table.from_arrays(values, list(columns)))
 
     # The seeded order is cut into slices; only the slice in which the fractional repetition ends is sorted.
     order = F.col("order")
