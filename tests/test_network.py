@@ -16,6 +16,7 @@ DAYS = [dt.date(2020, 3, 28), dt.date(2020, 3, 29)]
 
 
 def test_words_of_an_address(spark):
+    """The addresses are made up for the test."""
     rows = [("г. Омск, ул. Мира, д. 5/1", ["5", "1", "г", "д", "мира", "омск", "ул"]), ("Ёлка ёлка ЁЛКА", ["ёлка"]), (" ,; ", []), (None, None)]
     df = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(rows)], "i int, t string").select("i", text_words("t").alias("w")).orderBy("i")
     assert [r.w and sorted(r.w) for r in df.collect()] == [w and sorted(w) for _, w in rows]
