@@ -22,7 +22,7 @@ PUNCTUATION = bytes(c for c in range(33, 127) if not chr(c).isalnum())
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_upper", "n_punctuation"]
 
-#: Measure: (its formula, the least distance from the median that counts as unusual, whether low values are unusual too).
+#: Measure: (its formula, the distance from the median that counts as unusual in a group without any spread, whether low values are unusual too).
 MEASURES = {
     "symbols_per_word": ("n_symbols / n_words", 0.1, False),
     "punctuation_per_word": ("n_punctuation / n_words", 0.3, False),
@@ -82,16 +82,16 @@ def measure_quality(docs: DataFrame, id: str = "doc_id", text: str = "text", gro
 
 def adaptive_quality(
     docs: DataFrame, id: str = "doc_id", text: str = "text", lang: str = "lang", source: str = "source",
-    spread: float = 8.0, min_docs: int = 200, accuracy: int = 400, widest: float = 3.0,
+    spread: float = 12.0, min_docs: int = 200, accuracy: int = 400, widest: float = 3.0,
 ) -> DataFrame:
     """``id``, language, source, ``COUNTS``, ``base_failed``, ``kept`` and the measures for each row of ``docs``.
 
     ``base_failed``: under 50 words, or over half of the words in repeated 3-word windows.  Other
     documents are kept while each measure is at most ``spread`` times the distance from the median to
-    the upper quartile of its group above the median (and never less than the distance in ``MEASURES``).
-    Groups of under ``min_docs`` documents use their language's quantiles.  No distance may exceed
-    ``widest`` times the median one of the language's larger groups, or of all languages where it has fewer
-    than two; where all documents share one range, nothing else bounds it.  A null language or source is
+    the upper quartile of its group above the median; where both quantiles are equal, the distance in
+    ``MEASURES`` holds.  Groups of under ``min_docs`` documents use their language's quantiles.  Each distance
+    stays within ``widest`` times and one ``widest``-th of the median one of the language's larger groups, or
+    of all languages where it has fewer than two; where all documents share one range, nothing else bounds it.  A null language or source is
     a group of its own; null texts have no words and fail."""
     counts = measure_quality(docs.select(F.col(id).alias("id"), F.col(text).alias("text"), F.col(lang).alias("lang"), F.col(source).alias("source")), "id", "text")
     failed = "n_words < 50 or 100 * n_repeat_words > 50 * n_words"
@@ -105,7 +105,7 @@ def adaptive_quality(
     def limits(m: str) -> list[Column]:
         sketch = F.when(F.col("docs") >= min_docs, F.col(m)).otherwise(F.col(f"l_{m}"))
         middle, upper = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.5, 0.75))
-        return [middle.alias(f"{m}_middle"), F.greatest(F.lit(MEASURES[m][1]), spread * (upper - middle)).alias(f"{m}_reach")]
+        return [middle.alias(f"{m}_middle"), F.when(upper > middle, spread * (upper - middle)).otherwise(MEASURES[m][1]).alias(f"{m}_reach")]
 
     own = written(sketches.join(by_lang, F.col("lang").eqNullSafe(F.col("l"))).select(
         F.col("lang").alias("t_lang"), F.col("source").alias("t_source"), "docs", *(c for m in MEASURES for c in limits(m))
@@ -119,7 +119,7 @@ def adaptive_quality(
 
     def bounded(m: str) -> Column:
         usual = F.coalesce(F.col(f"{m}_usual"), F.lit(overall[f"{m}_usual"]).cast("double"))
-        return F.least(F.col(f"{m}_reach"), widest * usual).alias(f"{m}_reach")
+        return F.greatest(F.least(F.col(f"{m}_reach"), widest * usual), usual / widest).alias(f"{m}_reach")
 
     thresholds = own.join(of_lang, F.col("t_lang").eqNullSafe(F.col("l")), "left").select(
         "t_lang", "t_source", *(f"{m}_middle" for m in MEASURES), *map(bounded, MEASURES)
