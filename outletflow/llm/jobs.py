@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import secrets
+from functools import cache
+from hashlib import blake2b
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +13,7 @@ from outletflow.llm import (
     hard_negatives, language, mixing, near_duplicates, nearest_vectors, packing, page_text, periodic_runs, private_data, quality, repeated_passages, top_products, toxicity,
 )
 
-PSEUDONYM_KEY = b"corpus pseudonyms, first key"
+KEY_SETTING = "outletflow.pseudonym.key"
 MAX_LABELLED = 20_000
 
 
@@ -17,6 +21,19 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def pseudonym_key(spark: SparkSession) -> bytes:
+    """The key that the session names in ``KEY_SETTING``; without one, a random key that this process keeps.
+
+    Who has the key can reverse the pseudonyms.  Runs share pseudonyms only if they share the key."""
+    setting = spark.conf.get(KEY_SETTING, None)
+    return blake2b(setting.encode()).digest() if setting else _random_key()
+
+
+@cache
+def _random_key() -> bytes:
+    return secrets.token_bytes(64)
+
+
 def held_out(doc_id: Column) -> Column:
     """A quarter of the documents, by a checksum of the id, is never learned from."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2, F.lit(False))
@@ -65,7 +82,7 @@ def pack_all_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pseudonymise_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with pseudonyms for the personal data in it, and their number."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    return private_data.pseudonymise(docs, PSEUDONYM_KEY, count="n_hidden")
+    return private_data.pseudonymise(docs, pseudonym_key(spark), count="n_hidden")
 
 
 def extract_page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,16 +16,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from outletflow.llm.words import per_batch
+from outletflow.llm.words import unused_name
 
 ROUNDS = 8
 FIRST_DAY, LAST_DAY = dt.date(1900, 1, 1).toordinal(), dt.date(2099, 12, 31).toordinal()
 
-_EMAIL = r"(?P<email>[\w.%+-]+@[\w-]+(?:\.[\w-]+)+)"
+#: Patterns for long values start only where no character of theirs stands before, so that long words take linear time.
+_EMAIL = r"(?P<email>(?<![\w.%+-])[\w.%+-]++@[\w-]+(?:\.[\w-]+)+)"
 #: Words and digits that follow the number match too; ``account_number`` cuts them off.
 _IBAN = r"(?P<iban>\b[A-Z]{2}\d{2}(?:[ ]?[A-Z0-9]{4}){2,7}(?:[ ]?[A-Z0-9]{1,3})?\b)"
 _OTHERS = r"""
-    (?P<secret>(?<![\w/])(?=[A-Za-z_-]*\d)(?=[\d_-]*[A-Za-z])[A-Za-z0-9_-]{20,}(?![\w/]))
+    (?P<secret>(?<![\w/-])(?=[A-Za-z_-]*\d)(?=[\d_-]*[A-Za-z])[A-Za-z0-9_-]{20,}(?![\w/]))
   | (?P<address>(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d))
   | (?P<date>(?<![\d.-])(?:\d{4}-\d\d-\d\d|\d\d?[./]\d\d?[./]\d{4})(?![\d-]|\.\d))
   | (?P<phone>(?<![\w+])(?:\+\d{1,3}[ .-]?)?\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?!\d)|(?<![\w+])\+\d(?:[ ().-]{0,2}\d){7,13}(?!\d))
@@ -46,6 +47,9 @@ IBAN_LENGTHS = {
     for country in countries.split()
 }
 _ALPHABETS = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
+PART = 64
+#: First digits of the calling codes with one and two digits; all others have three.
+CALLING_CODE = re.compile("[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3}")
 _HEX = {"[0-9a-f]+": ("0123456789abcdef",), "[0-9A-F]+": ("0123456789ABCDEF",)}
 
 
@@ -84,6 +88,24 @@ def permute_characters(value: str, key: bytes, valid: Callable[[str], bool] = la
     return text(permute(number, size, key, lambda n: valid(text(n)))) if places else value
 
 
+def permute_long(value: str, key: bytes, alphabets: tuple[str, ...] = _ALPHABETS) -> str:
+    """``permute_characters`` in parts of ``PART`` characters; the key of each depends on all parts before it."""
+    out = []
+    for at in range(0, len(value), PART):
+        part = value[at : at + PART]
+        out.append(permute_characters(part, key, alphabets=alphabets))
+        key = blake2b(part.encode("utf-8", "surrogatepass"), key=key, digest_size=32).digest()
+    return "".join(out)
+
+
+def local_number(value: str) -> int:
+    """Where the digits behind the calling code start in a phone number; 0 if it has no code."""
+    if value[0] != "+":
+        return 0
+    digits = [i for i, c in enumerate(value) if c.isdecimal()]
+    return digits[CALLING_CODE.match("".join(str(int(value[i])) for i in digits)).end()]
+
+
 def passes_luhn(value: str) -> bool:
     digits = [int(c) for c in reversed(value) if c.isdecimal()]
     return sum(d if i % 2 == 0 else sum(divmod(2 * d, 10)) for i, d in enumerate(digits)) % 10 == 0
@@ -131,7 +153,7 @@ def pseudonym(kind: str, value: str, key: bytes) -> str | None:
         return ".".join(map(str, permute(int.from_bytes(bytes(octets), "big"), 1 << 32, key).to_bytes(4, "big"))) if max(octets) < 256 else None
     if kind == "email":
         name, _, end = value.rpartition(".")
-        return f"{permute_characters(name, key)}.{end}"
+        return f"{permute_long(name, key)}.{end}"
     if kind == "iban":
         if not passes_iban(value):
             return None
@@ -140,9 +162,10 @@ def pseudonym(kind: str, value: str, key: bytes) -> str | None:
         valid = passes_luhn(value)
         return permute_characters(value, key, lambda other: passes_luhn(other) == valid)
     if kind == "secret":
-        return permute_characters(value, key, alphabets=next((a for form, a in _HEX.items() if re.fullmatch(form, value)), _ALPHABETS))
-    if kind == "phone" and (code := re.match(r"\+\d{1,3}(?=[ .(-])", value)):
-        return code[0] + permute_characters(value[code.end() :], key)
+        return permute_long(value, key, next((a for form, a in _HEX.items() if re.fullmatch(form, value)), _ALPHABETS))
+    if kind == "phone":  # spellings of one number differ only between its digits
+        start = local_number(value)
+        return value[:start] + permute_characters(value[start:], key)
     return permute_characters(value, key)
 
 
@@ -175,7 +198,7 @@ def pseudonymise(docs: DataFrame, key: bytes, text: str = "text", count: str | N
     Hidden are e-mail and IPv4 addresses, phone, card, social security and bank account numbers, dates,
     and secrets (20 or more letters and digits mixed).  The whole text is searched.  Null and empty
     texts stay; all rows, repeated ones too, and other columns stay as they are."""
-    hidden = f"{text}__hidden"
+    hidden = unused_name(docs, "hidden")
 
     def build(values: pa.Array) -> pa.Array:
         found = [(None, 0) if v is None else hide_values(v, key) for v in values.to_pylist()]
