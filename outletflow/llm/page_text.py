@@ -8,14 +8,18 @@ the cells of tables.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
+from collections import defaultdict
 from html.parser import HTMLParser
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from outletflow.llm.words import unused_name
+
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-HIDDEN = set("head script style template noscript iframe object svg math canvas audio video datalist select textarea title".split())
+HIDDEN = set("head script style template noscript iframe object svg math canvas audio video datalist select title".split())
 #: Blocks, by the empty lines around them.
 BLOCKS = dict.fromkeys("address article aside body center dd details dialog div dt fieldset figcaption footer form header html legend li main nav option section summary tr caption".split(), 1)
 BLOCKS |= dict.fromkeys("blockquote dl figure h1 h2 h3 h4 h5 h6 hr menu ol p pre table ul".split(), 2)
@@ -29,6 +33,11 @@ ENDS |= {tag: ({"p"}, {"table", "td", "th", "li", "button", "object"}) for tag i
 #: Any other start tag, and any text, ends an open head.
 IN_HEAD = set("base basefont bgsound head html link meta noframes noscript script style template title".split())
 SPACE = " \t\n\f\r"
+#: HTML's limits for the columns and rows of a cell.
+MOST_COLUMNS, MOST_ROWS = 1000, 65534
+#: Longer lines don't widen their column; what follows in the row moves right.
+WIDEST = 80
+DEEPEST_INDENT = 20
 _INVISIBLE = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.I)
 
 
@@ -39,20 +48,23 @@ class _Tree(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = ["#root", {}, []]
         self.open = [self.root]
+        self.depths = defaultdict(list)  # of the open elements by tag, so that no search goes through all of them
         self.feed(html)
         self.close()
 
     def _close(self, tags: set[str], limits: set[str]) -> None:
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth][0] in tags:
-                del self.open[depth:]
-                return
-            if self.open[depth][0] in limits:
-                return
+        """Closes the innermost open element of ``tags`` and all in it, unless one of ``limits`` is nearer."""
+        at = self._innermost(tags)
+        if at and at >= self._innermost(limits):
+            while len(self.open) > at:
+                self.depths[self.open.pop()[0]].pop()
+
+    def _innermost(self, tags: set[str]) -> int:
+        return max((self.depths[t][-1] for t in tags if self.depths.get(t)), default=0)
 
     def _end_head(self) -> None:
         while self.open[-1][0] == "head":
-            self.open.pop()
+            self._close({"head"}, set())
 
     def handle_starttag(self, tag, attrs):
         if tag not in IN_HEAD:
@@ -62,6 +74,7 @@ class _Tree(HTMLParser):
         node = [tag, dict(attrs), []]
         self.open[-1][2].append(node)
         if tag not in VOID:
+            self.depths[tag].append(len(self.open))
             self.open.append(node)
 
     def handle_endtag(self, tag):
@@ -105,18 +118,54 @@ class _Page:
         return "".join(self.parts).strip("\n")
 
 
-def _aligned(rows: list[list[str]]) -> str:
-    """Cells under each other, two spaces apart; the lines of a cell stay in its column."""
-    widths: list[int] = []
-    split = [[cell.split("\n") for cell in row] for row in rows]
-    for row in split:
-        widths += [0] * (len(row) - len(widths))
-        for k, cell in enumerate(row):
-            widths[k] = max(widths[k], *map(len, cell)) if len(row) > 1 else widths[k]
+def _span(attrs: dict, name: str, most: int) -> int:
+    """How many columns or rows a cell covers; 0 rows mean all that follow."""
+    found = re.match(r"\s*\+?([0-9]{1,9})", attrs.get(name) or "")
+    wanted = int(found[1]) if found else 1
+    return min(wanted or (most if name == "rowspan" else 1), most)
+
+
+def _placed(rows: list[list[tuple[str, int, int]]]) -> list[list[tuple[int, int, list[str]]]]:
+    """First column, end column and lines of each cell, beside the cells that reach down from rows above."""
+    covered: dict[int, int] = {}  # column: the first row that is free again
+    out = []
+    for y, row in enumerate(rows):
+        column, cells = 0, []
+        for text, across, down in row:
+            while covered.get(column, 0) > y:
+                column += 1
+            if across > 1 or down > 1:
+                covered.update(dict.fromkeys(range(column, column + across), y + down))
+            cells.append((column, column + across, text.split("\n")))
+            column += across
+        out.append(cells)
+    return out
+
+
+def _aligned(rows: list[list[tuple[str, int, int]]]) -> str:
+    """Cells under each other, two spaces apart; the lines of a cell stay in its column.
+
+    A cell is its text and the numbers of columns and rows it covers.  Rows of one cell don't widen columns."""
+    placed = _placed(rows)
+    starts = sorted({first for row in placed for first, _, _ in row})  # other columns are empty and take no room
+    widths = [0] * len(starts)
+    cells = [(bisect_left(starts, end) - 1, bisect_left(starts, first), lines) for row in placed if len(row) > 1 for first, end, lines in row]
+    for last, first, lines in sorted(cells, key=lambda cell: cell[0] - cell[1]):
+        needed = max((len(line) for line in lines if len(line) <= WIDEST), default=0)
+        widths[last] += max(0, needed - sum(widths[first : last + 1]) - 2 * (last - first))
+    left = [0]
+    for width in widths:
+        left.append(left[-1] + width + 2)
     out = []
-    for row in split:
-        for n in range(max(map(len, row), default=0)):
-            out.append("  ".join((cell[n] if n < len(cell) else "").ljust(widths[k]) for k, cell in enumerate(row)).rstrip())
+    for row in placed:
+        for n in range(max((len(lines) for _, _, lines in row), default=0)):
+            line, end = [], 0
+            for first, _, lines in row:
+                if n < len(lines) and lines[n]:
+                    space = max(left[bisect_left(starts, first)] - end, 2 if end else 0)
+                    line += [" " * space, lines[n]]
+                    end += space + len(lines[n])
+            out.append("".join(line).rstrip())
     return "\n".join(out)
 
 
@@ -133,6 +182,8 @@ def page_text(html: str | None) -> str:
         if not leaving:
             if not _visible(tag, attrs):
                 continue
+            if tag == "details" and "open" not in attrs:
+                children = [child for child in children if child[0] == "summary"][:1]
             if tag == "br":
                 page.gap, page.space = page.gap + 1, False
             elif tag == "img":
@@ -146,7 +197,7 @@ def page_text(html: str | None) -> str:
             elif tag == "li":
                 own = lists[-1] if lists and lists[-1] != "pre" else [0, False]
                 own[0] += 1
-                page.prefix = "  " * (len(lists) - 1) + (f"{own[0]}. " if own[1] else "- ")
+                page.prefix = "  " * min(len(lists) - 1, DEEPEST_INDENT) + (f"{own[0]}. " if own[1] else "- ")
             elif tag == "table":
                 tables.append([])
             elif tag == "tr" and tables:
@@ -162,7 +213,7 @@ def page_text(html: str | None) -> str:
         elif tag in ("td", "th") and tables:
             cell, (page, lists) = page.done(), pages.pop()
             tables[-1] = tables[-1] or [[]]
-            tables[-1][-1].append(cell)
+            tables[-1][-1].append((cell, _span(attrs, "colspan", MOST_COLUMNS), _span(attrs, "rowspan", MOST_ROWS)))
         elif tag == "table":
             if grid := _aligned(tables.pop()).strip("\n"):
                 page.text(grid, exact=True)
@@ -178,4 +229,5 @@ def extract_pages(pages: DataFrame, html: str = "html", text: str = "text") -> D
 
     Null and empty pages give an empty text.  Rows, repeated ones too, and other columns stay."""
     rendered = F.arrow_udf(lambda values: pa.array([page_text(v) for v in values.to_pylist()], pa.string()), "string")
-    return pages.withColumn("__rendered", rendered(F.col(html))).drop(text).withColumnRenamed("__rendered", text)
+    name = unused_name(pages, "rendered")
+    return pages.withColumn(name, rendered(F.col(html))).drop(text).withColumnRenamed(name, text)
