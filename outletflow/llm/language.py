@@ -23,25 +23,27 @@ _BETWEEN_LETTERS = re.compile(r"[\W\d_]+")
 
 
 def letters(text: str | None) -> str:
-    return _BETWEEN_LETTERS.sub(" ", (text or "").lower()).strip()
+    """The words of ``text``; empty if it has no letter (number signs such as ½ are none)."""
+    words = _BETWEEN_LETTERS.sub(" ", (text or "").lower()).strip()
+    return words if any(map(str.isalpha, words)) else ""
 
 
 def learn_dictionaries(labelled: DataFrame, text: str = "text", lang: str = "lang", samples: int = 200, sample_chars: int = 1000) -> dict[str, bytes]:
     """Sample text per language: ``sample_chars`` characters of ``samples`` different documents chosen by hash.
 
     Each part starts at a hashed position, so that common headers don't stand for the language.  Only
-    letters count, and documents with the same ones count once.  The languages with most documents come
+    letters count, and equal texts count once.  The languages with most documents come
     first.  Rows without a language or a letter are ignored.  The driver holds ``samples * sample_chars``
     characters per language."""
-    words = F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{M}]+", " "))
-    rows = labelled.select(F.col(lang).alias("lang"), words.alias("words")).where(F.col("lang").isNotNull() & F.col("words").rlike(r"\p{L}"))
-    rows = rows.withColumn("hash", F.xxhash64("words"))
+    rows = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text")).where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    rows = rows.withColumn("hash", F.xxhash64("text"))
     known = rows.groupBy("lang", "hash").agg(F.count("*").alias("copies"))
     order = Window.partitionBy("lang").orderBy("hash")
     chosen = known.withColumn("n", F.row_number().over(order)).where(F.col("n") <= samples).select("lang", "hash", "n")
     start = F.pmod(F.xxhash64("hash"), F.greatest(F.length("words") - sample_chars, F.lit(0)) + 1) + 1
     part = F.substring("words", start.cast("int"), sample_chars)
-    found = rows.join(F.broadcast(chosen), ["lang", "hash"]).select("lang", "n", part.alias("part"))
+    words = F.trim(F.regexp_replace(F.lower("text"), r"[^\p{L}\p{M}]+", " "))
+    found = rows.join(F.broadcast(chosen), ["lang", "hash"]).select("lang", "n", "hash", words.alias("words")).select("lang", "n", part.alias("part"))
     chosen = found.groupBy("lang", "n").agg(F.min("part").alias("part")).orderBy("lang", "n").collect()
     common = known.groupBy("lang").agg(F.sum("copies").alias("count")).orderBy(F.desc("count"), "lang").collect()
     parts: dict[str, list[str]] = {row["lang"]: [] for row in common}
