@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from outletflow.llm.scratch import discard, has_unique_ids, numbered, written
-from outletflow.llm.words import mixed, per_batch, run_hashes, word_hashes
+from outletflow.llm.words import mixed, per_batch, run_hashes, unused_name, word_hashes
 
 SHINGLE = 5
 #: At a similarity of 0.8 a pair shares one of the bands with a probability of 0.9999.
@@ -169,7 +169,7 @@ def drop_near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text"
     each class stays."""
     rows, own = docs, id
     if not has_unique_ids(docs, id):
-        own = "__row"
+        own = unused_name(docs, "own_row")
         rows = written(docs.orderBy(F.asc_nulls_last(id), text).withColumn(own, F.monotonically_increasing_id()))
     surplus = written(near_duplicate_classes(rows, own, text, similarity).where("row != class_row").select(own))
     return rows.join(surplus, own, "left_anti").select(docs.columns)
