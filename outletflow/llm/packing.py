@@ -11,12 +11,14 @@ import base64
 import os
 import zlib
 from collections.abc import Callable
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from outletflow.llm.scratch import written
 from outletflow.llm.words import per_batch
 
 END_OF_DOCUMENT = 0
@@ -28,13 +30,29 @@ SPECIAL = {"<|endoftext|>": 50256}
 def document_encoder(ranks_file: str) -> Callable[[str], bytes]:
     """A function from a text to its token ids as little-endian 32-bit numbers.
 
-    ``ranks_file`` holds a byte-level BPE vocabulary, a base64 token and its id per line."""
+    ``ranks_file`` (``<name>.tiktoken``) holds a byte-level BPE vocabulary, a base64 token and its id per line.
+    Texts with about a million spaces in a row are too much for its fast reader; they are encoded by the
+    same vocabulary in ``<name>.json`` beside it."""
     import tiktoken
 
     with open(ranks_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     encoding = tiktoken.Encoding("byte-bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL)
-    return lambda text: np.array(encoding.encode(text, allowed_special="all"), "<u4").tobytes()
+
+    @cache
+    def slower():
+        from tokenizers import Tokenizer
+
+        return Tokenizer.from_file(f"{ranks_file.removesuffix('.tiktoken')}.json")
+
+    def encode(text: str) -> bytes:
+        try:
+            ids = encoding.encode(text, allowed_special="all")
+        except ValueError:
+            ids = slower().encode(text, add_special_tokens=False).ids
+        return np.array(ids, "<u4").tobytes()
+
+    return encode
 
 
 def pack_lengths(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -58,16 +76,21 @@ def pack_lengths(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.nda
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer: str | None = None, id: str = "doc_id", text: str = "text", capacity: int = 1024, group_docs: int = 1000, seed: int = 11
+    docs: DataFrame, tokenizer: str | None = None, id: str = "doc_id", text: str = "text", capacity: int = 1024, group_pieces: int = 2000, seed: int = 11,
+    with_ids: bool = False,
 ) -> DataFrame:
-    """One row per piece: ``id, start, length, ids_crc32, doc_tokens, sequence_id, offset``.
+    """One row per piece: ``id, start, length, ids_crc32, doc_tokens, copy_id, sequence_id, offset``.
+
+    ``copy_id`` differs between rows of ``docs``, also between those that repeat an id.  ``with_ids`` adds the
+    token ids of each piece as ``ids``: all pieces of a ``copy_id`` by ``start`` give its document, all pieces of a
+    ``sequence_id`` by ``offset`` the training sequence.
 
     A document is its token ids and one end id.  It is cut only where it exceeds ``capacity``; the last
     piece shares a sequence with others.  ``tokenizer`` is a ranks file, by default
     ``byte_bpe_50k.tiktoken`` in the folder that TOKENIZER_DIR names.  Null texts count as empty (the end id
     alone); rows that repeat an id are packed like any others."""
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    rows = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
+    rows = docs.select(F.col(id).alias("id"), F.col(text).alias("text"), F.monotonically_increasing_id().alias("copy_id"))
     id_type = rows.schema["id"].dataType.simpleString()
     end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
 
@@ -75,14 +98,21 @@ def pack_documents(
         encode = document_encoder(path)
 
         def build(batch):
-            out = {name: [] for name in ("id", "start", "length", "ids_crc32", "doc_tokens")}
-            for key, value in zip(batch["id"].to_pylist(), batch["text"].to_pylist(), strict=True):
+            out = {name: [] for name in ("id", "start", "length", "ids_crc32", "doc_tokens", "copy_id")}
+            pieces = []
+            for key, value, copy in zip(*(batch[c].to_pylist() for c in ("id", "text", "copy_id")), strict=True):
                 ids = encode(value or "") + end
                 for start in range(0, len(ids), 4 * capacity):
                     piece = ids[start : start + 4 * capacity]
-                    for name, x in zip(out, (key, start // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4), strict=True):
+                    for name, x in zip(out, (key, start // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4, copy), strict=True):
                         out[name].append(x)
-            return pa.RecordBatch.from_arrays([pa.array(out["id"], batch["id"].type), *(pa.array(out[n], pa.int64()) for n in list(out)[1:])], list(out))
+                    if with_ids:
+                        pieces.append(piece)
+            columns = {"id": pa.array(out["id"], batch["id"].type)} | {name: pa.array(out[name], pa.int64()) for name in list(out)[1:]}
+            if with_ids:
+                ends = np.cumsum([0, *out["length"]]).astype(np.int32)
+                columns["ids"] = pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(pieces), "<i4"))
+            return pa.RecordBatch.from_pydict(columns)
 
         return per_batch(build)(batches)
 
@@ -91,8 +121,8 @@ def pack_documents(
         first = key[0].as_py() << 32
         return table.drop_columns("part").append_column("sequence_id", pa.array(first + sequence)).append_column("offset", pa.array(offset))
 
-    groups = max(1, docs.count() // group_docs)
-    part = F.pmod(F.xxhash64(F.lit(seed), "id", "start", "ids_crc32"), F.lit(groups)).cast("bigint").alias("part")
-    schema = f"id {id_type}, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint"
-    pieces = rows.mapInArrow(cut, schema).select("*", part)
-    return pieces.groupBy("part").applyInArrow(pack, f"{schema}, sequence_id bigint, offset bigint").withColumnRenamed("id", id)
+    schema = f"id {id_type}, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, copy_id bigint" + ", ids array<int>" * with_ids
+    pieces = written(rows.mapInArrow(cut, schema))
+    groups = max(1, pieces.count() // group_pieces)
+    part = F.pmod(F.xxhash64(F.lit(seed), "copy_id", "start"), F.lit(groups)).cast("bigint").alias("part")
+    return pieces.select("*", part).groupBy("part").applyInArrow(pack, f"{schema}, sequence_id bigint, offset bigint").withColumnRenamed("id", id)
