@@ -1,9 +1,9 @@
 """The corpus operators against plain computations on small rows that the tests make up."""
 
-import hashlib
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -13,7 +13,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from outletflow.llm import language, mixing, near_duplicates, nearest_vectors, packing, page_text, private_data, quality, repeated_passages, toxicity
+from outletflow.llm import jobs, language, mixing, near_duplicates, nearest_vectors, packing, page_text, private_data, quality, repeated_passages, toxicity
+from outletflow.llm.scratch import written
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, row int, score string"
 ODD_TEXTS = [None, "", "   ", "\n\n", "one", "a b c d", "é ü 你好 <|endoftext|>  x", "word " * 3000]
@@ -261,6 +262,47 @@ def test_junk_does_not_set_the_standard_of_its_source(spark, share):
     assert Counter(r.junk for r in kept.collect()) == {False: 900 - int(300 * share)}
 
 
+def test_sources_have_their_own_standard(spark):
+    """The same text is usual in a source with much punctuation and unusual in others."""
+    rng = random.Random(12)
+    rows = []
+    for i in range(1200):
+        source = i % 4
+        most = (4, 20, 5, 6)[source]  # punctuation marks a document, of 60 words
+        words = sentence(rng, 60).split()
+        for at in rng.sample(range(60), rng.randint(0, most)):
+            words[at] += "!"
+        rows.append((i, " ".join(words), "en", f"s{source}"))
+    same = " ".join(w + "!" * (k < 50) for k, w in enumerate(sentence(rng, 60).split()))
+    rows += [(2000 + source, same, "en", f"s{source}") for source in range(4)]
+    found = {r.doc_id: r.kept for r in quality.adaptive_quality(spark.createDataFrame(rows, "doc_id int, text string, lang string, source string")).collect()}
+    assert [found.pop(2000 + source) for source in range(4)] == [False, True, False, False]
+    assert all(found.values())
+
+
+def test_spellings_of_a_phone_number_stay_linked():
+    # Made-up numbers.
+    for spellings in (("+1 017 555 7713", "+10175557713", "+1 (017) 555-7713"), ("+49 30 1234567", "+49301234567"), ("+420 601 123 456", "+420601123456")):
+        hidden = {re.sub(r"\D", "", private_data.hide_values(s, b"key")[0]) for s in spellings}
+        assert len(hidden) == 1 and hidden != {re.sub(r"\D", "", spellings[0])}
+
+
+def test_long_words_and_deep_pages_take_linear_time():
+    """Quadratic work would take minutes on each of these made-up texts."""
+    begun = time.monotonic()
+    for text in ("a" * 1_000_000 + " 1", "a-" * 500_000 + " 1", "a1B2" * 250_000, "a" * 1_000_000 + "@x.example", " " * 2_000_000 + "1"):
+        assert len(private_data.hide_values(text, b"key")[0]) == len(text)
+    assert page_text.page_text("<div>" * 100_000 + "deep") == "deep"
+    assert page_text.page_text("<p><table><tr><td>" + "<div>" * 50_000 + "deep") == "deep"
+    assert time.monotonic() - begun < 100
+
+
+def test_long_secrets_are_permuted_in_parts():
+    values = {"".join(random.Random(i).choices("abc123", k=150)) for i in range(300)}
+    hidden = {private_data.permute_long(v, b"key") for v in values}
+    assert len(hidden) == len(values) and not hidden & values and {len(h) for h in hidden} == {150}
+
+
 def test_pseudonyms_keep_format_and_links():
     # Made-up personal data.
     text = "mail ann.lee7@shop.example.org or +1 (017) 555-7713, card 4111 1111 1111 1111, 10.0.3.255, 2020-02-29, 1.2.2021, DE89 3704 0044 0532 0130 00"
@@ -294,6 +336,17 @@ def test_page_layout():
     assert "deep" in page_text.page_text("<div>" * 5000 + "deep")
 
 
+def test_merged_cells_keep_the_columns():
+    html = """<table><tr><th rowspan=2>name<th colspan=2>size<th>n<tr><td>w<td>h<td>q<tr><td>apple<td>3<td>44<td>x</table>"""
+    assert page_text.page_text(html) == "name   size   n\n       w  h   q\napple  3  44  x"
+    assert page_text.page_text("<table><tr><td colspan=9999999>a<td>b<tr><td rowspan=0>c<td colspan=x>d</table>") == "a     b\nc  d"
+
+
+def test_closed_details_and_text_fields():
+    html = "<details><summary>More</summary>no<p>no</details><textarea>typed</textarea><details open><summary>Less</summary>shown</details>"
+    assert page_text.page_text(html) == "More\ntyped\nLess\nshown"
+
+
 def test_pages_without_head_end_or_body_tags():
     for start in ("<html><head><title>T</title>", "<head>\n<meta charset=utf-8><style>p {}</style>\n", "<head><title>T</title></head>", "<head><script>1</script><body>"):
         assert page_text.page_text(start + "<p>Text<p>More") == "Text\n\nMore"
@@ -310,7 +363,7 @@ def test_language_and_toxicity_on_held_out_rows(spark):
     fit, test = data.where("doc_id % 4 != 2"), data.where("doc_id % 4 = 2")
     found = language.identify_language(test, language.learn_dictionaries(fit)).join(test.select("doc_id").distinct(), "doc_id").collect()
     assert Counter(r.lang_pred for r in found) == {"aa": 100, "bb": 100}
-    assert [r.lang_pred for r in language.identify_language(spark.createDataFrame([(1, "12 !"), (2, None)], "doc_id int, text string"), {"aa": b"x"}).collect()] == ["und"] * 2
+    assert [r.lang_pred for r in language.identify_language(spark.createDataFrame([(1, "12 !"), (2, None), (3, "½ ²")], "doc_id int, text string"), {"aa": b"x"}).collect()] == ["und"] * 3
     scored = toxicity.score_toxicity(test, toxicity.fit_toxicity(fit))
     assert scored.where("(score >= 0.3) != (toxic = 1)").isEmpty()
 
@@ -369,5 +422,35 @@ def test_pipeline_stages_keep_the_columns(spark, data_dir):
     for name, stage in corpus_pipeline.STAGES[:-1]:
         after = stage(spark, docs, folder)
         assert after.columns == docs.columns, name
-    digest = hashlib.sha256(str(sorted(corpus_pipeline.run(spark, folder).collect())).encode())
-    assert digest.digest_size == 32
+
+
+def test_pipeline_result_holds_every_mixed_text(spark, data_dir):
+    from tokenizers import Tokenizer
+
+    folder = os.path.join(data_dir, "sf0.001")
+    docs = spark.read.parquet(os.path.join(folder, "documents.parquet"))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = written(stage(spark, docs, folder))
+    copies = defaultdict(list)
+    for piece in corpus_pipeline.run(spark, folder).orderBy("copy_id", "start").collect():
+        copies[piece.doc_id, piece.copy_id] += piece.ids
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    rebuilt = Counter((doc_id, tokenizer.decode(ids[:-1], skip_special_tokens=False)) for (doc_id, _), ids in copies.items())
+    assert all(ids[-1] == packing.END_OF_DOCUMENT for ids in copies.values())
+    assert rebuilt == Counter((r.doc_id, r.text or "") for r in docs.collect()) and max(Counter(d for d, _ in copies).values()) == 2
+
+
+def test_long_white_space_is_encoded():
+    encode = packing.document_encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    few, many = (np.frombuffer(encode("a" + " " * n + "b"), "<u4") for n in (1_000, 1_000_000))
+    assert few[0] == many[0] and few[-1] == many[-1] and len(many) > len(few)
+
+
+def test_key_of_the_session(spark):
+    first = jobs.pseudonym_key(spark)
+    assert first == jobs.pseudonym_key(spark)
+    spark.conf.set(jobs.KEY_SETTING, "made up for this test")
+    try:
+        assert first != jobs.pseudonym_key(spark) == jobs.pseudonym_key(spark)
+    finally:
+        spark.conf.unset(jobs.KEY_SETTING)
