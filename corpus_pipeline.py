@@ -11,34 +11,36 @@ from pyspark.sql import functions as F
 
 from outletflow.llm import jobs, mixing, near_duplicates, packing, private_data, toxicity
 from outletflow.llm.scratch import written
+from outletflow.llm.words import unused_name
 
 TOXIC = 0.3
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the documents that score under ``TOXIC``."""
+    """Keeps the documents that score under ``TOXIC``; null and empty texts score like a text without known n-grams."""
     model = jobs.fit_on_labels(docs, jobs.read_table(spark, sf_dir, "labels"))
-    return toxicity.score_toxicity(docs, model, score="toxic_score").where(F.col("toxic_score") < TOXIC).drop("toxic_score")
+    score = unused_name(docs, "toxic_score")
+    return toxicity.score_toxicity(docs, model, score=score).where(F.col(score) < TOXIC).drop(score)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each class of near duplicates."""
+    """Keeps the document with the smallest id of each class of near duplicates; texts without words are in none."""
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def hide_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replaces personal data by pseudonyms."""
-    return private_data.pseudonymise(docs, jobs.PSEUDONYM_KEY)
+    """Replaces personal data by pseudonyms; null and empty texts stay as they are."""
+    return private_data.pseudonymise(docs, jobs.pseudonym_key(spark))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeats or leaves out documents so that sources have their target weights."""
+    """Repeats or leaves out documents so that sources have their target weights; documents without words stay once."""
     return mixing.mixed_documents(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Places every document in sequences of 1024 tokens."""
-    return packing.pack_documents(docs)
+    """Places every document in sequences of 1024 tokens, as pieces with their token ids."""
+    return packing.pack_documents(docs, with_ids=True)
 
 
 STAGES = [
