@@ -238,6 +238,24 @@ def test_packing_is_a_round_trip(docs):
         assert [offset for offset, _ in sorted(parts)] == ends[:-1] and ends[-1] <= 1024
 
 
+def test_copies_are_encoded_once_and_few_rows_at_a_time():
+    encoded = []
+
+    def encode(text):
+        encoded.append(text)
+        return np.arange(1, 1 + len(text), dtype="<u4").tobytes()
+
+    texts = ["abc", "abc", None, "", "abcde"] * 200
+    batch = pa.RecordBatch.from_pydict({"id": range(1000), "text": texts, "copy_id": range(1000)})
+    cut = list(packing.cut_documents([batch], encode, 4, with_ids=True))
+    assert max(len(set(b["id"].to_pylist())) for b in cut) == packing.ROWS_AT_ONCE
+    assert encoded == ["abc", "", "abcde"] * 200
+    rows = pa.Table.from_batches(cut).to_pylist()
+    ids = [np.frombuffer(r["ids"], "<u4").tolist() for r in rows[:6]]
+    assert [(r["id"], r["start"]) for r in rows[:6]] == [(0, 0), (1, 0), (2, 0), (3, 0), (4, 0), (4, 4)]
+    assert ids == [[1, 2, 3, 0], [1, 2, 3, 0], [0], [0], [1, 2, 3, 4], [5, 0]]
+
+
 def test_quality_counts(docs):
     for r in quality.adaptive_quality(docs).join(docs.select("doc_id", "text"), "doc_id").collect():
         text = r.text or ""
