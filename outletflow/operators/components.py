@@ -4,8 +4,8 @@ Every node starts with its own key as label.  Each round a node takes the
 smallest label among itself and its neighbours, then jumps to its label's
 label (pointer jumping halves chain lengths).  Rounds repeat until no label
 changes, so the result is exact whatever the graph's diameter.  The label
-table is checkpointed every round to keep the lineage short; the
-checkpoint folder is the session's ``spark.checkpoint.dir`` unless one is
+table is written every round, which keeps plans short and a lost executor
+cheap; its folder is the session's ``spark.checkpoint.dir`` unless one is
 passed.
 """
 
@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..llm.scratch import written
+
 
 def ensure_checkpoint_dir(df: DataFrame, checkpoint_dir: str | None) -> None:
     """Use the session's checkpoint folder; fall back to ``checkpoint_dir`` only when none is set."""
@@ -35,25 +37,20 @@ def connected_components(nodes: DataFrame, edges: DataFrame, checkpoint_dir: str
         .where(F.col("a").isNotNull() & F.col("b").isNotNull() & (F.col("a") != F.col("b")))
         .distinct()
     )
-    und = und.checkpoint()
-    labels = nodes.select("node").distinct().select("node", F.col("node").alias("label")).checkpoint()
+    und = written(und)
+    labels = nodes.select("node").distinct().select("node", F.col("node").alias("label"))
+    labels = written(labels)
     while True:
-        from_neighbours = und.join(labels.withColumnRenamed("node", "b"), on="b").groupBy("a").agg(
-            F.min("label").alias("nl")
-        )
-        stepped = labels.join(from_neighbours.withColumnRenamed("a", "node"), on="node", how="left").select(
-            "node", F.least("label", F.coalesce("nl", "label")).alias("label")
+        # Sort-merge joins, as the driver would have to hold every round's broadcast tables.
+        near = und.join(labels.select(F.col("node").alias("b"), "label").hint("merge"), on="b").select(
+            F.col("a").alias("node"), "label", F.lit(False).alias("own"), F.lit(None).cast(labels.schema["label"].dataType).alias("before")
         )
-        jumped = stepped.join(
-            stepped.select(F.col("node").alias("label"), F.col("label").alias("ll")), on="label", how="left"
-        ).select("node", F.least("label", F.coalesce("ll", "label")).alias("label"))
-        # A reliable checkpoint per round: the lineage stays one round deep and
-        # a lost executor only costs the current round.
-        jumped = jumped.checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), on="node").where(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = jumped
-        if changed == 0:
+        own = labels.select("node", "label", F.lit(True).alias("own"), F.col("label").alias("before"))
+        stepped = near.unionByName(own).groupBy("node").agg(F.min("label").alias("label"), F.max("own").alias("own"), F.max("before").alias("before"))
+        ahead = labels.select(F.col("node").alias("label"), F.col("label").alias("ll")).hint("merge")
+        jumped = stepped.where("own").join(ahead, on="label", how="left").select("node", F.least("label", "ll").alias("label"), "before")
+        # Tables, as a checkpoint would hand on what the optimizer knows of its columns, which grows from round to round.
+        labels = written(jumped.select("node", "label", (F.col("label") < F.col("before")).alias("changed")))
+        if labels.where("changed").isEmpty():
             break
     return labels.select("node", F.col("label").alias("component"))

@@ -4,6 +4,7 @@ import datetime as dt
 import random
 
 
+from outletflow.operators import components
 from outletflow.operators.components import connected_components
 from outletflow.operators.median import lower_median
 from outletflow.plans import triage
@@ -97,3 +98,17 @@ def test_lower_median(spark):
     df = spark.createDataFrame(rows, "g string, v int")
     got = {r.g: r.median for r in lower_median(df, ["g"], "v").collect()}
     assert got == {"a": 3, "b": 2}
+
+
+def test_component_rounds_broadcast_nothing(spark, monkeypatch):
+    """However many rounds a chain takes, the driver holds no table of any."""
+    plans, write = [], components.written
+    monkeypatch.setattr(components, "written", lambda df: plans.append(df._jdf.queryExecution().toString()) or write(df))
+    chain = list(range(40))
+    random.Random(3).shuffle(chain)
+    nodes = spark.createDataFrame([(i,) for i in chain], "node long")
+    edges = spark.createDataFrame(list(zip(chain, chain[1:])), "src long, dst long")
+    found = components.connected_components(nodes, edges).collect()
+    assert {(r.node, r.component) for r in found} == {(i, 0) for i in chain}
+    assert len(plans) > 3 and not any("Broadcast" in plan for plan in plans)
+    assert len(plans[-1]) < 1.2 * len(plans[3])
