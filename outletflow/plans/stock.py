@@ -104,46 +104,42 @@ def stock_age(ledger: DataFrame, end: dt.date) -> DataFrame:
     return traced.unionByName(untraced.where(F.col("units") > 0))
 
 
-def _replayed(sales: np.ndarray, levels: np.ndarray, lead_days: int, pack: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Short days, ordered packs and summed stock for each reorder level, over consecutive days of ``sales``."""
-    stock, coming = levels + pack, np.zeros((lead_days, len(levels)), np.int64)
-    on_order, short, packs, held = (np.zeros(len(levels), np.int64) for _ in range(4))
+def _replayed(sales: np.ndarray, lead_days: int, pack: int) -> tuple[np.ndarray, int]:
+    """End-of-day stock and ordered packs over consecutive days of ``sales``, for the reorder level 0.
+
+    Another level orders the same packs on the same days, so its stock is higher by that level every day."""
+    stock = available = pack  # what is available is in stock or on order
+    coming, stocks, packs = [0] * lead_days, [], 0
     for day, sold in enumerate(sales.tolist()):
-        arriving = coming[day % lead_days]
-        stock = stock + arriving - sold
-        on_order = on_order - arriving
-        missing = levels - stock - on_order
-        ordered = np.where(missing >= 0, missing // pack + 1, 0)
+        stock += coming[day % lead_days] - sold
+        available -= sold
+        ordered = -available // pack + 1 if available <= 0 else 0
         coming[day % lead_days] = ordered * pack
-        on_order = on_order + ordered * pack
-        short += stock < 0
+        available += ordered * pack
         packs += ordered
-        held += np.maximum(stock, 0)
-    return short, packs, held
+        stocks.append(stock)
+    return np.array(stocks, np.int64), packs
 
 
 def reorder_levels(daily_sales: DataFrame, lead_days: int = 7, pack: int = 100, short_percent: int = 5) -> DataFrame:
     """The lowest stock level at which reordering keeps an outlet short on at most ``short_percent`` of its days.
 
-    Each outlet's days (``vsp, dt, sales``; a few hundred at most, however large the outlet) are replayed at
-    many levels at once, from 0 up, until one is good enough.
+    Each outlet's days (``vsp, dt, sales``; a few hundred at most, however large the outlet) are replayed once;
+    the level then has to make up for the lowest stock outside the days that may be short.
     """
 
     def lowest(table: pa.Table) -> pa.Table:
         days = table["dt"].cast(pa.int32()).to_numpy()
         sales = np.zeros(days.max() - days.min() + 1, np.int64)
         np.add.at(sales, days - days.min(), table["sales"].to_numpy())
-        start, width = 0, 256
-        while True:
-            levels = np.arange(start, start + width)
-            short, packs, held = _replayed(sales, levels, lead_days, pack)
-            enough = np.flatnonzero(100 * short <= short_percent * len(sales))
-            if len(enough):
-                break
-            start, width = start + width, min(2 * width, 1 << 14)
-        i = enough[0]
-        row = {"vsp": table["vsp"][0].as_py(), "n_days": len(sales), "reorder_level": int(levels[i]), "short_days": int(short[i]), "packs": int(packs[i])}
-        return pa.Table.from_pylist([row | {"mean_stock": float(held[i] / len(sales))}])
-
-    rows = daily_sales.where((F.col("vsp") != "") & F.col("dt").isNotNull()).select("vsp", "dt", F.coalesce("sales", F.lit(0)).cast("bigint").alias("sales"))
-    return rows.groupBy("vsp").applyInArrow(lowest, "vsp string, n_days bigint, reorder_level bigint, short_days bigint, packs bigint, mean_stock double")
+        stocks, packs = _replayed(sales, lead_days, pack)
+        may_be_short = short_percent * len(sales) // 100
+        level = max(0, -int(np.sort(stocks)[may_be_short])) if may_be_short < len(sales) else 0
+        stocks = stocks + level
+        row = {"vsp": table["vsp"][0].as_py(), "n_days": len(sales), "reorder_level": level, "short_days": int((stocks < 0).sum()), "packs": packs}
+        return pa.Table.from_pylist([row | {"mean_stock": float(np.maximum(stocks, 0).sum() / len(sales))}])
+
+    rows = daily_sales.where(F.col("dt").isNotNull()).select("vsp", "dt", F.coalesce("sales", F.lit(0)).cast("bigint").alias("sales"))
+    levels = rows.groupBy("vsp").applyInArrow(lowest, "vsp string, n_days bigint, reorder_level bigint, short_days bigint, packs bigint, mean_stock double")
+    # An earlier filter would reach down to the single sales and derive the outlet of each once more.
+    return levels.where("vsp != ''")

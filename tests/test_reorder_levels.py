@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+import time
 
 import pytest
 
@@ -38,3 +39,23 @@ def test_levels_equal_a_plain_replay(spark):
     assert set(got) == set(expected)
     for outlet, row in expected.items():
         assert got[outlet] == pytest.approx(row), outlet
+
+
+def test_high_levels_take_one_replay(spark):
+    """One outlet that sells millions a day needs a level of tens of millions."""
+    day, sales = dt.date(2021, 1, 1), [3_000_000 + 1000 * (i % 7) for i in range(300)]
+    rows = [("huge", day + dt.timedelta(days=i), n) for i, n in enumerate(sales)]
+    began = time.monotonic()
+    (found,) = stock.reorder_levels(spark.createDataFrame(rows, "vsp string, dt date, sales bigint")).collect()
+    assert time.monotonic() - began < 20
+
+    def short(level):
+        level_stock = [level + 100]
+        ordered = []
+        for i, sold in enumerate(sales):
+            level_stock.append(level_stock[-1] - sold + (ordered[i - 7] if i >= 7 else 0))
+            below = level - level_stock[-1] - sum(ordered[-6:] if i else [])
+            ordered.append((below // 100 + 1) * 100 if below >= 0 else 0)
+        return sum(s < 0 for s in level_stock[1:])
+
+    assert found.short_days == short(found.reorder_level) <= 15 < short(found.reorder_level - 1)
