@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..llm.scratch import written
 from ..operators.asof import latest_before
 from .triage import nearby_orders_prior_only
 
@@ -99,7 +100,8 @@ def score_orders(model, features: DataFrame) -> DataFrame:
 
 def order_rejection_model(orders: DataFrame, deliveries: DataFrame, expense: DataFrame) -> DataFrame:
     """Train on finished urgent orders and score every open urgent order."""
-    feats = order_features(orders, deliveries, expense)
+    # Training reads the features several times, and scoring once more.
+    feats = written(order_features(orders, deliveries, expense).select("id", "dttm", "vsp", "status", *FEATURES))
     model = train_rejection_model(feats)
     open_ = feats.where(F.col("status").isNull() | ~F.col("status").isin(*FINISHED))
     return score_orders(model, open_)

@@ -69,3 +69,21 @@ def test_rejection_model_separates_held_out_orders(spark):
     assert correct / len(scored) > 0.9
     open_scores = rejection.order_rejection_model(orders, deliveries, expense).collect()
     assert len(open_scores) == 100 and all(0.0 <= r.p_reject <= 1.0 for r in open_scores)
+
+
+def test_rejection_features_are_computed_once(spark, monkeypatch):
+    """Training and scoring read the stored features instead of deriving them again."""
+    day, plans = dt.datetime(2021, 3, 1), []
+    statuses = [rejection.REJECTED, *rejection.ACCEPTED, None]
+    orders = spark.createDataFrame(
+        [(f"o{i}", day + dt.timedelta(days=i), f"v{i % 5}", "d", 100 * (i % 4), i, 0, statuses[i % 4]) for i in range(40)],
+        "id string, dttm timestamp_ntz, vsp string, dep_id string, order_count long, balance long, order_type int, status string",
+    )
+    deliveries = spark.createDataFrame([("v1", day.date(), 5)], "vsp string, dt date, delivery_cnt int")
+    expense = spark.createDataFrame([("v1", day.date(), 3)], "vsp string, dt date, expense_cnt int")
+    train = rejection.train_rejection_model
+    monkeypatch.setattr(rejection, "train_rejection_model", lambda f: plans.append(f._jdf.queryExecution().toString()) or train(f))
+    scored = rejection.order_rejection_model(orders, deliveries, expense)
+    assert scored.count() == 10
+    plans.append(scored._jdf.queryExecution().toString())
+    assert not any("Window" in plan or "Join" in plan for plan in plans)
