@@ -91,17 +91,19 @@ def stock_age(ledger: DataFrame, end: dt.date) -> DataFrame:
 
     What the deliveries don't cover is a row without a date.
     """
-    closing = closing_balances(ledger, end).where(F.col("balance") > 0).select("vsp", "balance")
-    newest_first = Window.partitionBy("vsp").orderBy(F.desc("dt")).rowsBetween(Window.unboundedPreceding, -1)
-    arrived = ledger.where((F.col("delivery") > 0) & (F.col("dt") <= F.lit(end))).select("vsp", "dt", "delivery")
-    arrived = arrived.withColumn("newer", F.coalesce(F.sum("delivery").over(newest_first), F.lit(0)))
-    traced = arrived.join(closing, "vsp").where(F.col("newer") < F.col("balance")).select(
-        "vsp", "dt", F.least("delivery", F.col("balance") - F.col("newer")).cast(DEC).alias("units"), F.datediff(F.lit(end), "dt").alias("age_days")
+    newest_first = Window.partitionBy("vsp").orderBy(F.desc("dt"))
+    delivery = F.when(F.col("delivery") > 0, F.col("delivery")).otherwise(0)
+    newer = F.coalesce(F.sum(delivery).over(newest_first.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    # One pass over the ledger, which is far larger than the result.
+    days = ledger.where(F.col("dt") <= F.lit(end)).select(
+        "vsp", "dt", delivery.cast(DEC).alias("delivery"), newer.cast(DEC).alias("newer"),
+        F.first("balance").over(newest_first).alias("balance"), F.lead("dt").over(newest_first).isNull().alias("oldest"),
     )
-    covered = traced.groupBy("vsp").agg(F.sum("units").alias("covered"))
-    left = (F.col("balance") - F.coalesce("covered", F.lit(0))).cast(DEC)
-    untraced = closing.join(covered, "vsp", "left").select("vsp", F.lit(None).cast("date").alias("dt"), left.alias("units"), F.lit(None).cast("int").alias("age_days"))
-    return traced.unionByName(untraced.where(F.col("units") > 0))
+    left = F.col("balance") - F.col("newer")
+    traced = F.struct("dt", F.least("delivery", left).cast(DEC).alias("units"))
+    untraced = F.struct(F.lit(None).cast("date").alias("dt"), F.when(F.col("oldest"), left - F.col("delivery")).cast(DEC).alias("units"))
+    parts = days.where(left > 0).select("vsp", F.explode(F.array(traced, untraced)).alias("part")).where("part.units > 0")
+    return parts.select("vsp", "part.dt", "part.units", F.datediff(F.lit(end), "part.dt").alias("age_days"))
 
 
 def _replayed(sales: np.ndarray, lead_days: int, pack: int) -> tuple[np.ndarray, int]:
