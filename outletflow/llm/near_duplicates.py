@@ -6,8 +6,9 @@ signature value is the earliest point that falls within the element's weight.  D
 a band of values are candidates, whose multisets are then compared.
 
 Comparing all pairs of candidates would take the square of a group's size.  So bands that the same documents
-share count once, and each document is first compared with a few that stand for its candidates.  What is
-left is compared within tasks, which return only links that join two classes.
+share count once, bands with mostly the same documents become one, and each document is first compared with
+a few that stand for its candidates.  What is left is compared within tasks, which return only links that
+join two classes.
 """
 
 from __future__ import annotations
@@ -232,7 +233,10 @@ def _links_in_cell(cell: pa.Table, similarity: float) -> pa.Table:
 
     everywhere, at_start = holders(np.arange(len(element))), holders(np.flatnonzero(early))
     labels, links = cell["label"].to_numpy().copy(), []
-    for i, begin in enumerate(begins.tolist()):
+    _, given, members = np.unique(labels, return_inverse=True, return_counts=True)
+    # Documents with the most frequent label needn't search: all others find them.
+    for i in np.flatnonzero(given != members.argmax()).tolist():
+        begin = begins[i]
         own = element[begin : begin + sizes[i]]
         near = np.unique(meeting(own[early[begin : begin + sizes[i]]], at_start))
         near = near[labels[near] != labels[i]]
@@ -277,6 +281,23 @@ def _open(places: DataFrame, labels: DataFrame) -> DataFrame:
     return written(labelled.join(mixed_, "bucket"))
 
 
+def _overlaps_merged(places: DataFrame, company: DataFrame) -> DataFrame:
+    """``bucket, row`` of ``places(bucket, row, size)``, with overlapping buckets made one where that leaves fewer pairs.
+
+    Edited copies of a text share many buckets whose members differ a little, and in most of them the same
+    document has the most company.  Its buckets become one if they hold more pairs apart than together.
+    Documents that share a bucket still do."""
+    centres = places.join(company, "row").groupBy("bucket").agg(F.max(F.struct("company", "row"))["row"].alias("centre"))
+    around = written(places.join(centres, "bucket"))
+    # Each place adds the size of its bucket, which makes the square of the size for the whole bucket.
+    members = around.groupBy("centre", "row").agg(F.sum("size").alias("pairs"), F.min("bucket").alias("bucket"))
+    groups = members.groupBy("centre").agg(F.count("*").alias("size"), F.sum("pairs").alias("pairs"), F.min("bucket").alias("one"))
+    one = groups.where("size * size < pairs").select("centre", "one")
+    merged = written(around.join(one, "centre", "left").select(F.coalesce("one", "bucket").alias("bucket"), "row").distinct())
+    discard(around)
+    return merged
+
+
 def _linked_classes(places: DataFrame, bags: DataFrame, similarity: float) -> DataFrame:
     """``row, label`` for all rows with a bucket; connected documents have the same label, their smallest row.
 
@@ -290,7 +311,7 @@ def _linked_classes(places: DataFrame, bags: DataFrame, similarity: float) -> Da
         joined = _components(links).withColumnRenamed("node", "label")
         return written(labels.join(joined, "label", "left").select("row", F.coalesce("component", "label").alias("label"), "company"))
 
-    open_ = _open(places, labels)
+    open_ = _open(_overlaps_merged(places, labels.select("row", "company")), labels)
     for _ in range(CENTRE_ROUNDS):
         if open_.isEmpty():
             return labels

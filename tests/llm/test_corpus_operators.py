@@ -125,6 +125,28 @@ def test_many_edited_copies_of_one_text(spark, monkeypatch, rounds, elements):
     assert 20 < len({root(i) for i in range(len(texts))}) < 240
 
 
+def test_edited_copies_meet_in_few_buckets(spark, monkeypatch):
+    """Copies share most of their bands, but needn't be compared once for each."""
+    seen, open_ = [], near_duplicates._open
+    monkeypatch.setattr(near_duplicates, "_open", lambda places, labels: seen.append(places.count()) or open_(places, labels))
+    texts = [" ".join(f"x{k}" if i == k else f"w{i}" for i in range(150)) for k in range(150)]
+    found = near_duplicates.near_duplicate_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"))
+    assert {r.class_id for r in found.collect()} == {0}
+    assert 150 <= seen[0] < 600
+
+
+def test_merged_buckets_keep_all_pairs_and_add_few(spark):
+    """Three buckets overlap, three have only the document with the most company in common."""
+    buckets = {1: range(0, 9), 2: range(1, 10), 3: [*range(0, 5), *range(6, 10)], 4: range(20, 25), 5: [20, *range(30, 34)], 6: [20, *range(40, 44)]}
+    rows = [(b, r, len(members)) for b, members in buckets.items() for r in members]
+    places = spark.createDataFrame(rows, "bucket bigint, row bigint, size bigint")
+    merged = near_duplicates._overlaps_merged(places, places.groupBy("row").agg(F.sum("size").alias("company")))
+    found = defaultdict(set)
+    for r in merged.collect():
+        found[r.bucket].add(r.row)
+    assert found == {1: set(range(10)), **{b: set(buckets[b]) for b in (4, 5, 6)}}
+
+
 def test_links_of_a_cell_connect_what_is_alike():
     """Texts of different lengths with repeated words; some labels are shared from the start."""
     rng = random.Random(8)
